@@ -1,0 +1,57 @@
+"""Run a report's DuckDB SQL on raw Parquet tables and compare it with Spark."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+RAW_TABLES = ["telemetry_events", "app_users", "crm_firms", "firm_size_snapshots"]
+
+
+def run_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def normalized(rows) -> list[tuple]:
+    out = [tuple(norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, sql: str, data_dir: str, check_columns: bool = True):
+    cols, expected = run_duckdb(sql, data_dir)
+    if check_columns:
+        assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = normalized(tuple(r) for r in spark_df.select(*cols).collect())
+    exp = normalized(expected)
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    mismatches = [(g, e) for g, e in zip(got, exp) if g != e]
+    assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

@@ -1,0 +1,21 @@
+import pytest
+
+from engagekit.plans import models
+from engagekit.plans.sql import load_sql
+from tests.oracle import assert_same
+
+MODEL_JOBS = {
+    "stage_events": models.stage_events_job,
+    "stage_users": models.stage_users_job,
+    "stage_firms": models.stage_firms_job,
+    "monthly_user_engagement": models.monthly_user_engagement_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MODEL_JOBS))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_matches_sql(spark, name, folder):
+    import os
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = MODEL_JOBS[name](spark, data_dir)
+    assert_same(df, load_sql(name), data_dir)
