@@ -41,6 +41,9 @@ WRITE_GUARDS: dict[str, list[str]] = {
     "power_user_insights": ["activity_month", "firm_id"],
 }
 
+# Keys whose NULL parts are values of their own (an event kind without a name).
+NULL_SAFE_KEYS = {"fact_daily_event_summary"}
+
 PARTITIONS: dict[str, list[str]] = {
     "fact_daily_event_summary": ["summary_month"],
     "fact_monthly_user_engagement": ["activity_month"],
@@ -59,7 +62,8 @@ def publish_model(df: DataFrame, name: str, output_dir: str | None, spark: Spark
     if parts == ["summary_month"]:
         to_write = df.withColumn("summary_month", F.date_format("activity_date", "yyyy-MM"))
     written = publish_table(to_write, path, partition_by=parts,
-                            key=KEYS[name] if check_key else None, not_null=WRITE_GUARDS.get(name))
+                            key=KEYS[name] if check_key else None, not_null=WRITE_GUARDS.get(name),
+                            null_safe_key=name in NULL_SAFE_KEYS)
     return written.select(*columns)
 
 

@@ -18,9 +18,13 @@ class ConstraintError(ValueError):
     """A table violates its key or not-null constraints."""
 
 
-def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[str] | None) -> dict:
+def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[str] | None,
+                          null_safe_key: bool = False) -> dict:
     """Counts of key duplicates (rows whose non-NULL key repeats, plus NULL keys) and NULLs.
 
+    With `null_safe_key`, NULL key parts compare equal and are not
+    violations by themselves.
+
     One shuffle on the key: per-key row counts and NULL counts are
     aggregated together, then summed.
     """
@@ -30,6 +34,8 @@ def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[s
         null_key = None
         for k in key:
             null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
+        if null_safe_key:
+            null_key = F.lit(False)
         per_key = df.groupBy(*key).agg(
             F.count(F.lit(1)).alias("_n"),
             *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)])
@@ -48,10 +54,10 @@ def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[s
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   key: list[str] | None = None, not_null: list[str] | None = None,
-                  mode: str = "overwrite") -> DataFrame:
+                  mode: str = "overwrite", null_safe_key: bool = False) -> DataFrame:
     """Check constraints, then write `df` as Parquet at `path`; return the written table."""
     if key or not_null:
-        violations = constraint_violations(df, key, not_null)
+        violations = constraint_violations(df, key, not_null, null_safe_key)
         failed = {k: v for k, v in violations.items() if v}
         if failed:
             raise ConstraintError(f"not written, constraints violated: {failed}")
