@@ -9,6 +9,11 @@ the tolerance: only the first row of a bucket can have its predecessor
 in another bucket, and then only in the bucket just before (any earlier
 row is more than one bucket width away).  Those predecessors come from a
 small per-(key, bucket) aggregate joined on (key, bucket + 1).
+
+A session id is one interaction.  When the input carries the delivery
+time (`ingested_at`), each session id is first reduced to its earliest
+delivery, so a re-delivery whose payload was altered in transit cannot
+survive as a second row of the same interaction.
 """
 
 from __future__ import annotations
@@ -26,6 +31,9 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
                   key: list[str] | None = None, bucket_seconds: int = 60) -> DataFrame:
     """Staged events without repeats; the columns of the input are kept."""
     key = key or DEDUPE_KEY
+    out_cols = [c for c in events.columns if c != "ingested_at"]
+    if "ingested_at" in events.columns:
+        events = first_delivery(events)
     width_us = int(max(bucket_seconds, tolerance_seconds, 1) * 1_000_000)
     tol_us = int(tolerance_seconds * 1_000_000)
     ts = F.unix_micros(F.col("created_at").cast("timestamp"))
@@ -39,4 +47,12 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
     joined = a.join(b, cond, "left").select("_a.*", F.col("_b._last").alias("_last"))
     prev = F.coalesce(F.col("_prev"), F.col("_last"))
     kept = joined.filter(prev.isNull() | ((F.col("_ts") - prev) > F.lit(tol_us)))
-    return kept.select(*events.columns)
+    return kept.select(*out_cols)
+
+
+def first_delivery(events: DataFrame) -> DataFrame:
+    """One row per session id: the earliest delivery (partial aggregation, no sort)."""
+    others = [c for c in events.columns if c != "session_id"]
+    first = (events.groupBy("session_id")
+             .agg(F.min_by(F.struct(*others), F.col("ingested_at")).alias("_r")))
+    return first.select("session_id", *[F.col(f"_r.{c}").alias(c) for c in others]).select(*events.columns)

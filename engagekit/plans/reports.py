@@ -58,7 +58,7 @@ def true_recency_report(spark: SparkSession, data_dir: str, settings: ReportSett
 
 def deduplicated_events(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
                         tolerance_seconds: float = 3.0) -> DataFrame:
-    return dedupe_events(staged_events(spark, data_dir, settings), tolerance_seconds)
+    return dedupe_events(staged_events(spark, data_dir, settings, keep_ingested_at=True), tolerance_seconds)
 
 
 def dedupe_events_job(spark: SparkSession, data_dir: str, settings: ReportSettings = S,

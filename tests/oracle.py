@@ -33,7 +33,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
