@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import null_safe_join_condition
 
 DEDUPE_KEY = ["user_id", "event_id", "event_type", "event_name", "number_of_documents",
               "feedback_score"]
@@ -29,7 +28,14 @@ DEDUPE_KEY = ["user_id", "event_id", "event_type", "event_name", "number_of_docu
 
 def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
                   key: list[str] | None = None, bucket_seconds: int = 60) -> DataFrame:
-    """Staged events without repeats; the columns of the input are kept."""
+    """Staged events without repeats; the columns of the input are kept.
+
+    The key is packed into one struct column, whose equality treats NULL
+    fields as equal, so grouping, partitioning and ordering all use one
+    plain column.  Each (key, bucket) also receives a carry row holding
+    the last time of the same key's previous bucket; the union is windowed
+    once, so the events are shuffled a single time.
+    """
     key = key or DEDUPE_KEY
     out_cols = [c for c in events.columns if c != "ingested_at"]
     if "ingested_at" in events.columns:
@@ -37,16 +43,17 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
     width_us = int(max(bucket_seconds, tolerance_seconds, 1) * 1_000_000)
     tol_us = int(tolerance_seconds * 1_000_000)
     ts = F.unix_micros(F.col("created_at").cast("timestamp"))
-    rows = events.withColumn("_ts", ts).withColumn("_bucket", F.floor(F.col("_ts") / F.lit(width_us)))
-    w = Window.partitionBy(*key, "_bucket").orderBy("_ts", "session_id")
-    with_prev = rows.withColumn("_prev", F.lag("_ts").over(w))
-    last = (rows.groupBy(*key, "_bucket").agg(F.max("_ts").alias("_last"))
-            .withColumn("_bucket", F.col("_bucket") + 1))
-    a, b = with_prev.alias("_a"), last.alias("_b")
-    cond = null_safe_join_condition(a, b, key + ["_bucket"])
-    joined = a.join(b, cond, "left").select("_a.*", F.col("_b._last").alias("_last"))
-    prev = F.coalesce(F.col("_prev"), F.col("_last"))
-    kept = joined.filter(prev.isNull() | ((F.col("_ts") - prev) > F.lit(tol_us)))
+    rows = (events.select(*out_cols, F.struct(*key).alias("_key"), ts.alias("_ts"))
+            .withColumn("_bucket", F.floor(F.col("_ts") / F.lit(width_us)))
+            .withColumn("_carry", F.lit(False)))
+    carry = (rows.groupBy("_key", "_bucket").agg(F.max("_ts").alias("_ts"))
+             .select("_key", (F.col("_bucket") + 1).alias("_bucket"), "_ts", F.lit(True).alias("_carry")))
+    both = rows.unionByName(carry, allowMissingColumns=True)
+    w = Window.partitionBy("_key", "_bucket").orderBy("_ts", "_carry", "session_id")
+    prev = F.lag("_ts").over(w)
+    marked = both.withColumn("_prev", prev)
+    kept = marked.filter(~F.col("_carry") & (F.col("_prev").isNull()
+                                             | ((F.col("_ts") - F.col("_prev")) > F.lit(tol_us))))
     return kept.select(*out_cols)
 
 

@@ -21,7 +21,7 @@ from engagekit.operators.power_users import power_user_insights
 from engagekit.operators.spines import calendar
 from engagekit.plans.inputs import staged_events, staged_firms, staged_users
 from engagekit.plans.schema_checks import assert_raw_schema
-from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, new_output_dir
+from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
 from engagekit.sources.contracts import KEYS, enforce_contract
 from engagekit.sources.tables import publish_table
 
@@ -126,9 +126,14 @@ def user_cohort_analysis_job(spark: SparkSession, data_dir: str,
 
 def engagement_detail(spark: SparkSession, data_dir: str,
                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Monthly engagement with the detail columns the firm-level rollups need."""
-    return monthly_user_engagement(staged_events(spark, data_dir, settings),
-                                   staged_users(spark, data_dir, settings), settings, detail=True)
+    """Monthly engagement with the detail columns the firm-level rollups need.
+
+    Checkpointed: the reports built on it use it in several branches, and
+    it is the one intermediate that depends on the full event table.
+    """
+    return materialize(monthly_user_engagement(staged_events(spark, data_dir, settings),
+                                               staged_users(spark, data_dir, settings), settings,
+                                               detail=True), "engagement_detail")
 
 
 def firm_usage_summary_job(spark: SparkSession, data_dir: str,

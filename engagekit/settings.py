@@ -93,3 +93,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, name: str = "intermediate"):
+    """Cut lineage: write `df` as Parquet under the shared folder and read it back.
+
+    Used where one expensive intermediate feeds several branches of a
+    plan, so it is computed once; the files live in reliable shared
+    storage, so a lost executor does not force a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 class ConstraintError(ValueError):
@@ -55,16 +56,28 @@ def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[s
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   key: list[str] | None = None, not_null: list[str] | None = None,
                   mode: str = "overwrite", null_safe_key: bool = False) -> DataFrame:
-    """Check constraints, then write `df` as Parquet at `path`; return the written table."""
-    if key or not_null:
-        violations = constraint_violations(df, key, not_null, null_safe_key)
-        failed = {k: v for k, v in violations.items() if v}
-        if failed:
-            raise ConstraintError(f"not written, constraints violated: {failed}")
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Check constraints, then write `df` as Parquet at `path`; return the written table.
+
+    The rows are persisted (memory, spilling to disk) between the check
+    and the write so the plan runs once; a lost executor's blocks are
+    recomputed from lineage.
+    """
+    checked = bool(key or not_null)
+    if checked:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if checked:
+            violations = constraint_violations(df, key, not_null, null_safe_key)
+            failed = {k: v for k, v in violations.items() if v}
+            if failed:
+                raise ConstraintError(f"not written, constraints violated: {failed}")
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        if checked:
+            df.unpersist()
     return df.sparkSession.read.parquet(path)
 
 
