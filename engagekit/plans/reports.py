@@ -364,3 +364,12 @@ def directory_freshness_anomalies_report(spark: SparkSession, data_dir: str,
         r = quality.freshness_anomalies(spark, raw(spark, data_dir, t), FRESHNESS_COLUMNS[t], settings.as_of)
         frames.append(r.select(F.lit(t).alias("table_name"), "*"))
     return _union(frames)
+
+
+# --- account risk -------------------------------------------------------------------
+
+def firm_deactivation_risk_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Risk score of each active firm, learned from firms already inactive in the CRM."""
+    from engagekit.operators.risk import firm_deactivation_risk
+    return firm_deactivation_risk(engagement_detail(spark, data_dir, settings),
+                                  staged_firms(spark, data_dir, settings), settings)
