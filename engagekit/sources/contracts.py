@@ -120,8 +120,9 @@ class ContractError(ValueError):
     """A DataFrame does not satisfy a published contract."""
 
 
-def contract_schema(name: str) -> T.StructType:
-    return T.StructType.fromDDL(CONTRACTS[name])
+def contract_schema(name_or_ddl: str) -> T.StructType:
+    """The schema of a named contract, or of a DDL string."""
+    return T.StructType.fromDDL(CONTRACTS.get(name_or_ddl, name_or_ddl))
 
 
 def _compatible(actual: T.DataType, expected: T.DataType) -> bool:
