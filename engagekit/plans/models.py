@@ -125,15 +125,16 @@ def user_cohort_analysis_job(spark: SparkSession, data_dir: str,
 
 
 def engagement_detail(spark: SparkSession, data_dir: str,
-                      settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+                      settings: ReportSettings = DEFAULT_SETTINGS, written: bool = True) -> DataFrame:
     """Monthly engagement with the detail columns the firm-level rollups need.
 
-    Checkpointed: the reports built on it use it in several branches, and
-    it is the one intermediate that depends on the full event table.
+    Written to the shared folder by default: most reports built on it use
+    it in several branches, and it is the one intermediate that depends on
+    the full event table.  A job that reads it once passes `written=False`.
     """
-    return materialize(monthly_user_engagement(staged_events(spark, data_dir, settings),
-                                               staged_users(spark, data_dir, settings), settings,
-                                               detail=True), "engagement_detail")
+    df = monthly_user_engagement(staged_events(spark, data_dir, settings),
+                                 staged_users(spark, data_dir, settings), settings, detail=True)
+    return materialize(df, "engagement_detail") if written else df
 
 
 def firm_usage_summary_job(spark: SparkSession, data_dir: str,
@@ -141,7 +142,8 @@ def firm_usage_summary_job(spark: SparkSession, data_dir: str,
                            output_dir: str | None = None,
                            engagement: DataFrame | None = None) -> DataFrame:
     """Monthly usage, trends, health and growth per active firm, published by month."""
-    eng = engagement if engagement is not None else engagement_detail(spark, data_dir, settings)
+    eng = engagement if engagement is not None else engagement_detail(spark, data_dir, settings,
+                                                                      written=False)
     df = firm_usage_summary(eng, staged_firms(spark, data_dir, settings), settings)
     return publish_model(df, "firm_usage_summary", output_dir, spark)
 

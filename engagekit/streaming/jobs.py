@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import month_label, whole_number
 from engagekit.operators import validation
 from engagekit.operators.staging import stage_events
-from engagekit.settings import DEFAULT_SETTINGS, ReportSettings
+from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize
 from engagekit.sources.contracts import CONTRACTS
 from engagekit.sources.raw import RAW_SCHEMAS
 from engagekit.sources.tables import overwrite_partitions
-from engagekit.settings import materialize
 from engagekit.streaming.microbatch import (BATCH_COLUMN, check_batch_schema, earlier_batches,
                                             read_event_stream, read_sink, run_available, write_batch)
 
@@ -83,14 +82,13 @@ def stage_events_stream(spark: SparkSession, landing_dir: str, users: DataFrame,
     clean_sink, q_sink, s_sink, cp = _paths(output_dir, "events", "quarantine", "sessions", "_checkpoint")
     user_ids = users.select("user_id")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        staged = materialize(stage_events(batch, settings.run_ts, keep_ingested_at=True), "stream_batch")
+        staged = kept(stage_events(batch, settings.run_ts, keep_ingested_at=True))
         flagged = _first_deliveries(spark, validation.known_user_flag(staged, user_ids),
                                     s_sink, batch_id, horizon_days)
-        classified = materialize(flagged.withColumn(
-            "reason", validation.quarantine_reason(F.col("_known_user"), F.col("_repeat"), settings.as_of)),
-            "stream_classified")
+        classified = kept(flagged.withColumn(
+            "reason", validation.quarantine_reason(F.col("_known_user"), F.col("_repeat"), settings.as_of)))
         write_batch(validation.clean(classified, EVENT_COLUMNS), clean_sink, batch_id)
         write_batch(validation.quarantined(classified), q_sink, batch_id)
         write_batch(classified.select("session_id", "ingested_at"), s_sink, batch_id)
@@ -107,12 +105,11 @@ def session_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str
     sink, s_sink, cp = _paths(output_dir, "sessions_first", "sessions", "_checkpoint")
     raw_ddl = RAW_SCHEMAS["telemetry_events"]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        b = materialize(batch.withColumn("session_id", F.col("sessionid"))
-                        .withColumn("ingested_at", F.col("ingestedat")), "stream_batch")
+        b = kept(batch.withColumn("session_id", F.col("sessionid"))
+                 .withColumn("ingested_at", F.col("ingestedat")))
         firsts = _first_deliveries(spark, b, s_sink, batch_id, horizon_days).filter(~F.col("_repeat"))
-        firsts = materialize(firsts, "stream_firsts")
         write_batch(firsts.select(*RAW_COLUMNS), sink, batch_id)
         write_batch(b.select("session_id", "ingested_at"), s_sink, batch_id)
 
@@ -146,9 +143,9 @@ def daily_event_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
     part_ddl = "event_id string, activity_date date, event_rows long, dropped_late long"
     pair_ddl = "event_id string, activity_date date, userid string"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        b = materialize(_with_closing(batch), "stream_batch")
+        b = kept(_with_closing(batch))
         partial = (b.groupBy(F.col("eventid").alias("event_id"), "activity_date")
                    .agg(F.count_if("_counted").alias("event_rows"),
                         F.count_if(~F.col("_counted")).alias("dropped_late")))
@@ -193,7 +190,7 @@ def daily_active_users_stream(spark: SparkSession, landing_dir: str, output_dir:
     pair_sink, cp = _paths(output_dir, "user_days", "_checkpoint")
     pair_ddl = "activity_date date, userid string"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
         b = _with_closing(batch).filter(F.col("_counted") & F.col("userid").isNotNull())
         write_batch(_new_keys(spark, b.select("activity_date", "userid"), pair_sink, pair_ddl, batch_id,
@@ -215,10 +212,10 @@ def delivery_monitor_stream(spark: SparkSession, landing_dir: str, output_dir: s
     lag = (F.unix_micros(F.col("ingestedat").cast("timestamp"))
            - F.unix_micros(F.col("eventts").cast("timestamp"))) / F.lit(1e6)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        b = materialize(batch.withColumn("hour_start", F.date_trunc("hour", "ingestedat").cast("timestamp_ntz"))
-                        .withColumn("_lag", lag), "stream_batch")
+        b = kept(batch.withColumn("hour_start", F.date_trunc("hour", "ingestedat").cast("timestamp_ntz"))
+                 .withColumn("_lag", lag))
         write_batch(b.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("delivered_rows"), F.max("_lag").alias("max_lag_seconds"),
             F.count_if(F.col("_lag") > late_after_hours * 3600).alias("late_rows")), part_sink, batch_id)
@@ -252,7 +249,7 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
     """
     table, cp = _paths(output_dir, "monthly_user_activity", "_checkpoint")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
         partial = (batch.filter(F.col("userid").isNotNull())
                    .groupBy(F.col("userid").alias("user_id"), month_label("eventts").alias("activity_month"))
@@ -261,7 +258,7 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
                         F.sum(whole_number("numdocs")).alias("p_docs"),
                         F.count("feedbackscore").alias("p_fb_n"),
                         F.sum(whole_number("feedbackscore")).alias("p_fb_sum")))
-        partial = materialize(partial, "stream_partial")
+        partial = kept(partial)
         months = partial.select("activity_month").distinct()
         try:
             current = spark.read.parquet(table).join(months, "activity_month", "left_semi")

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from engagekit.plans.schema_checks import SchemaDriftError, compare_schema
 from engagekit.sources.raw import RAW_SCHEMAS
@@ -81,10 +82,42 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> Dat
         return spark.createDataFrame([], full)
 
 
+class BatchCache:
+    """Intermediates of one micro-batch, persisted while the batch runs and released after.
+
+    A batch can always be recomputed from its landing files, so a lost
+    cached block costs a recomputation, never a wrong result.
+    """
+
+    def __init__(self) -> None:
+        self._frames: list[DataFrame] = []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frames.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._frames:
+            df.unpersist()
+        self._frames.clear()
+
+
 def run_available(stream: DataFrame, checkpoint_dir: str,
-                  process: Callable[[DataFrame, int], None]) -> None:
-    """Process everything currently in the landing folder, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
+                  process: Callable[[DataFrame, int, BatchCache], None]) -> None:
+    """Process everything currently in the landing folder, batch by batch, then stop.
+
+    `process(batch, batch_id, keep)` may persist intermediates with `keep`;
+    they are released when the batch ends.
+    """
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        keep = BatchCache()
+        try:
+            process(batch, batch_id, keep)
+        finally:
+            keep.release()
+
+    query = (stream.writeStream.foreachBatch(run_batch)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

@@ -12,7 +12,7 @@ from engagekit.plans import loads
 from engagekit.plans.inputs import staged_events, staged_users
 from engagekit.plans.sql import load_sql
 from engagekit.settings import ReportSettings, new_output_dir
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from engagekit.plans import models, reports
+from engagekit.plans import loads, models, reports
 from engagekit.plans.sql import available, load_sql
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 JOBS = {
     "stage_events": models.stage_events_job,
@@ -55,6 +55,7 @@ JOBS = {
     "source_freshness": reports.source_freshness_report,
     "freshness_anomalies": reports.freshness_anomalies_report,
     "directory_freshness_anomalies": reports.directory_freshness_anomalies_report,
+    "quarantine_events": loads.quarantine_events_job,
 }
 
 
