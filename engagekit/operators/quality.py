@@ -89,7 +89,9 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
     be on an earlier day) and at the day's end (time since the last
     arrival).  Arrivals after the end of `last_day` are ignored.  Gaps
     inside an hour come from a window per hour; gaps across hours and day
-    ends from the per-hour (first, last) table.
+    ends from the per-hour (first, last) table.  The windows without a
+    partition run over per-hour and per-day tables, whose size is bounded
+    by the time span, not by the number of arrivals.
     """
     end_ts = F.lit(datetime.combine(last_day + timedelta(days=1), datetime.min.time())).cast("timestamp_ntz")
     a = (arrivals.select(F.col(ts_col).alias("t")).filter(F.col("t").isNotNull() & (F.col("t") <= end_ts))
@@ -99,8 +101,7 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
     inside = a.withColumn("gap", F.col("u") - F.lag("u").over(w))
     hours = inside.groupBy("h").agg(F.min("u").alias("first_u"), F.max("u").alias("last_u"),
                                     F.max("gap").alias("inside_gap"))
-    wh = Window.orderBy("h")
-    hours = hours.withColumn("cross_gap", F.col("first_u") - F.lag("last_u").over(wh))
+    hours = hours.withColumn("cross_gap", F.col("first_u") - F.lag("last_u").over(Window.orderBy("h")))
     per_hour = hours.select(
         F.to_date(F.timestamp_micros(F.col("first_u")).cast("timestamp_ntz")).alias("d"),
         F.greatest(F.col("inside_gap"), F.col("cross_gap")).alias("arrival_gap"),
@@ -109,14 +110,13 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
                                         F.max("last_u").alias("day_last_u"))
     n_days = (last_day - first_day).days
     days = spark.range(n_days + 1).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("d"))
-    # Days before the window still matter: the last arrival before it carries into its first days.
-    before = per_day.filter(F.col("d") < F.lit(first_day)).agg(F.max("day_last_u").alias("carry"))
-    j = days.join(per_day, "d", "left").crossJoin(before)
+    # Days before the window stay in the table: their last arrival carries into its first days.
+    j = days.join(per_day, "d", "full")
     wd = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = j.withColumn("last_seen", F.greatest(F.max("day_last_u").over(wd), F.col("carry")))
+    j = (j.withColumn("last_seen", F.max("day_last_u").over(wd))
+         .filter(F.col("d").between(F.lit(first_day), F.lit(last_day))))
     day_end_u = F.unix_micros(F.date_add("d", 1).cast("timestamp"))
-    end_gap = day_end_u - F.col("last_seen")
-    metric = F.greatest(F.col("arrival_gap"), end_gap)
+    metric = F.greatest(F.col("arrival_gap"), day_end_u - F.col("last_seen"))
     return j.select(F.col("d").alias("bucket_date"), (metric / F.lit(float(US))).alias("gap_seconds"))
 
 
@@ -138,11 +138,15 @@ def freshness_anomalies(spark: SparkSession, arrivals: DataFrame, ts_col: str, a
     m = (m - 1) % 12 + 1
     train_first = date(y, m, min(train_last.day, monthrange(y, m)[1])) + timedelta(days=1)
     days = daily_max_gaps(spark, arrivals, ts_col, train_first, as_of)
-    train = (days.filter((F.col("bucket_date") <= F.lit(train_last)) & F.col("gap_seconds").isNotNull())
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("gap_seconds").alias("m"),
-                  F.stddev_samp("gap_seconds").alias("s")))
-    det = days.filter(F.col("bucket_date") >= F.lit(det_first))
-    j = det.crossJoin(train)
+    # Training statistics ride along as window aggregates over the (bounded) day table.
+    in_training = (F.col("bucket_date") <= F.lit(train_last)) & F.col("gap_seconds").isNotNull()
+    training_gap = F.when(in_training, F.col("gap_seconds"))
+    everything = Window.partitionBy()
+    j = (days.select("bucket_date", "gap_seconds",
+                     F.count(training_gap).over(everything).alias("n"),
+                     F.avg(training_gap).over(everything).alias("m"),
+                     F.stddev_samp(training_gap).over(everything).alias("s"))
+         .filter(F.col("bucket_date") >= F.lit(det_first)))
     enough = F.col("n") >= 2
     mean = F.when(enough, F.col("m"))
     std = F.when(enough, F.col("s"))
