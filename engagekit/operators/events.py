@@ -49,12 +49,17 @@ def daily_event_summary(events: DataFrame, settings: ReportSettings = DEFAULT_SE
     """Gap-free daily usage of each event kind from its launch day to as_of.
 
     The spine (identity x day) comes from the launch dates of the daily
-    aggregate, so the raw events are scanned once.  Identity parts may be
-    NULL, so the gap-filling join is NULL-safe.
+    aggregate.  Identity parts may be NULL, so the gap-filling join is
+    NULL-safe.
     """
     daily = daily if daily is not None else daily_event_activity(events, settings.as_of)
     launches = event_launch_dates(daily)
     spine = day_spine(launches, "event_launch_date", settings.as_of, out_col="activity_date")
+    return fill_event_days(spine, daily, settings)
+
+
+def fill_event_days(spine: DataFrame, daily: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Published summary rows for spine keys (identity, day, launch), zero-filled from `daily`."""
     d = daily.alias("d")
     s = spine.alias("s")
     cond = None

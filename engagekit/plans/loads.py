@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import month_label
 from engagekit.operators import validation
 from engagekit.operators.engagement import finish_engagement, fill_user_months, monthly_user_activity
-from engagekit.operators.events import DAILY_SUMMARY_COLUMNS, EVENT_IDENTITY, daily_event_summary
+from engagekit.operators.events import (DAILY_SUMMARY_COLUMNS, EVENT_IDENTITY, daily_event_activity,
+                                         daily_event_summary, fill_event_days)
 from engagekit.operators.firms import firm_usage_summary
 from engagekit.operators.power_users import power_user_insights
-from engagekit.operators.spines import calendar, month_spine
+from engagekit.operators.spines import calendar, day_spine, month_spine
 from engagekit.operators.staging import eligible_users
 from engagekit.plans.inputs import staged_events, staged_firms, staged_users
 from engagekit.plans.models import publish_model
@@ -188,38 +189,59 @@ def _processed_batches(spark: SparkSession, log: str) -> set[int]:
 def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: str,
                       settings: ReportSettings, batch: int, lo: datetime | None,
                       hi: datetime | None) -> None:
+    """Merge one delivery batch into the published daily summary.
+
+    Restated keys are the (identity, day) pairs the batch delivered rows
+    for, plus every day of an identity whose launch day moved earlier (or
+    that is new).  Only events of restated keys are aggregated, from all
+    deliveries up to the batch, and only the months they fall in are
+    rewritten.
+    """
     if batch in _processed_batches(spark, log):
         return
     ing = F.col("ingested_at")
-    delivered = events if hi is None else events.filter(ing < F.lit(hi))
-    in_batch = delivered if lo is None else delivered.filter(ing >= F.lit(lo))
-    summary = daily_event_summary(delivered.drop("ingested_at"), settings)
-    summary = summary.withColumn("summary_month", F.date_format("activity_date", "yyyy-MM"))
+    delivered = (events if hi is None else events.filter(ing < F.lit(hi))).filter(
+        F.col("activity_date") <= F.lit(settings.as_of))
     try:
         current = spark.read.parquet(table)
+        current.limit(0).collect()
     except Exception:
         current = None
     if current is None:
-        publish_table(enforce_contract(summary.drop("summary_month"), "fact_daily_event_summary")
+        summary = daily_event_summary(delivered.drop("ingested_at"), settings)
+        publish_table(enforce_contract(summary, "fact_daily_event_summary")
                       .withColumn("summary_month", F.date_format("activity_date", "yyyy-MM")),
                       table, partition_by=["summary_month"])
     else:
-        ident = F.struct(*EVENT_IDENTITY)
-        b = in_batch.filter(F.col("activity_date") <= F.lit(settings.as_of))
-        touched_days = b.select(ident.alias("_id"), "activity_date").distinct()
-        old_launch = current.select(ident.alias("_id"), "event_launch_date").distinct()
-        new_launch = summary.select(ident.alias("_id"), F.col("event_launch_date").alias("_new")).distinct()
-        moved = (new_launch.join(old_launch, "_id", "left")
-                 .filter(F.col("event_launch_date").isNull() | (F.col("_new") < F.col("event_launch_date")))
-                 .select("_id"))
-        keyed = summary.withColumn("_id", ident)
-        restated = keyed.join(touched_days, ["_id", "activity_date"], "left_semi").unionByName(
-            keyed.join(moved, "_id", "left_semi")).dropDuplicates(["_id", "activity_date"])
+        in_batch = delivered if lo is None else delivered.filter(ing >= F.lit(lo))
+        ident = F.struct(*EVENT_IDENTITY).alias("_id")
+        touched = materialize(in_batch.select(ident, "activity_date").distinct(), "daily_touched")
+        old_launch = current.select(ident, "event_launch_date").distinct()
+        batch_first = touched.groupBy("_id").agg(F.min("activity_date").alias("_first"))
+        launch = (batch_first.join(old_launch, "_id", "left")
+                  .select("_id", F.least("_first", "event_launch_date").alias("event_launch_date"),
+                          (F.col("event_launch_date").isNull()
+                           | (F.col("_first") < F.col("event_launch_date"))).alias("_moved")))
+        launch = materialize(launch, "daily_launch")
+        moved_days = day_spine(launch.filter("_moved"), "event_launch_date", settings.as_of,
+                               out_col="activity_date").select("_id", "activity_date")
+        keys = materialize(touched.unionByName(moved_days).distinct(), "daily_restated_keys")
+        # Unmoved identities keep their launch; moved ones take the new one.
+        all_launch = (old_launch.join(launch.select("_id", F.col("event_launch_date").alias("_new")), "_id", "full")
+                      .select("_id", F.coalesce("_new", "event_launch_date").alias("event_launch_date")))
+        spine = (keys.join(all_launch, "_id", "left")
+                 .select(*[F.col(f"_id.{c}").alias(c) for c in EVENT_IDENTITY], "activity_date",
+                         "event_launch_date"))
+        relevant = delivered.select(ident, *delivered.columns).join(keys, ["_id", "activity_date"], "left_semi")
+        daily = daily_event_activity(relevant.drop("_id", "ingested_at"), settings.as_of)
+        restated = fill_event_days(spine, daily, settings).withColumn(
+            "summary_month", F.date_format("activity_date", "yyyy-MM"))
         restated = materialize(restated, "daily_restated")
         months = restated.select("summary_month").distinct()
-        cur = current.withColumn("_id", ident).join(months, "summary_month", "left_semi")
-        kept = cur.join(restated.select("_id", "activity_date"), ["_id", "activity_date"], "left_anti")
-        merged = materialize(kept.unionByName(restated.select(*kept.columns)).drop("_id"), "daily_merged")
+        cur = current.join(months, "summary_month", "left_semi")
+        kept = (cur.withColumn("_id", F.struct(*EVENT_IDENTITY))
+                .join(keys, ["_id", "activity_date"], "left_anti").drop("_id"))
+        merged = materialize(kept.unionByName(restated.select(*kept.columns)), "daily_merged")
         overwrite_partitions(merged, table, ["summary_month"])
     spark.createDataFrame([(batch,)], "batch long").write.mode("append").json(log)
 
