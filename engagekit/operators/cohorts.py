@@ -102,3 +102,35 @@ def cohort_retention_by_segment(retention: DataFrame, firms: DataFrame) -> DataF
               F.sum("retained_users").cast("long").alias("retained_users")))
     return g.withColumn("retention_rate",
                         (F.col("retained_users") / F.col("users_in_cohort")).cast("double"))
+
+
+ADOPTION_AREAS = ["vault", "workflow"]
+
+
+def feature_adoption_by_cohort(events: DataFrame, users: DataFrame,
+                               settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per activation cohort: how many users adopted each product area, and after how many months.
+
+    A user adopts an area with its first event of that type (exact value)
+    in or after its cohort month.  Events are reduced to each user's first
+    month per area before joining the cohort users.
+    """
+    u = eligible_users(users, settings.as_of).select("user_id", "cohort_month")
+    e = (events_until(events, settings.as_of)
+         .filter(F.col("user_id").isNotNull() & F.col("event_type").isin(*ADOPTION_AREAS))
+         .groupBy("user_id", "event_type", F.trunc("activity_date", "month").alias("month"))
+         .agg(F.count(F.lit(1)).alias("_n")))
+    first = (u.join(e, "user_id", "inner").filter(F.col("month") >= F.col("cohort_month"))
+             .groupBy("user_id", "event_type")
+             .agg(F.min(F.months_between("month", "cohort_month")).alias("_months")))
+    per_user = first.groupBy("user_id").agg(
+        *[F.min(F.when(F.col("event_type") == a, F.col("_months"))).alias(f"_{a}") for a in ADOPTION_AREAS])
+    j = u.join(per_user, "user_id", "left")
+    aggs = [F.count(F.lit(1)).alias("users_in_cohort")]
+    for a in ADOPTION_AREAS:
+        aggs += [F.count(f"_{a}").alias(f"{a}_adopters"),
+                 F.avg(f"_{a}").cast("double").alias(f"avg_months_to_{a}")]
+    return (j.groupBy(day_label("cohort_month").alias("cohort_month")).agg(*aggs)
+            .select("cohort_month", F.col("users_in_cohort").cast("long"),
+                    *[c for a in ADOPTION_AREAS for c in (F.col(f"{a}_adopters").cast("long"),
+                                                          f"avg_months_to_{a}")]))

@@ -146,3 +146,22 @@ def engagement_transitions(engagement: DataFrame) -> DataFrame:
     return (cur.join(prev, ["user_id", "m"], "inner")
             .groupBy("activity_month", "from_level", "to_level")
             .agg(F.count(F.lit(1)).alias("users")))
+
+
+def user_reactivation(engagement_detail: DataFrame, min_idle_months: int = 2) -> DataFrame:
+    """Users active again after at least `min_idle_months` idle months, per month and firm.
+
+    A window per user (one row per month since activation) carries the
+    last active month forward; a user is reactivated in month m when it
+    is active in m, was active before, and the months in between were idle.
+    """
+    from pyspark.sql import Window
+    w = (Window.partitionBy("user_id").orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    active = F.col("total_queries") > 0
+    prior = engagement_detail.withColumn("_last_active", F.max(F.when(active, F.col("month"))).over(w))
+    gap = F.months_between("month", "_last_active") - 1
+    back = prior.filter(active & F.col("_last_active").isNotNull() & (gap >= min_idle_months))
+    return (back.groupBy("activity_month", "firm_id")
+            .agg(F.count(F.lit(1)).alias("reactivated_users"),
+                 F.sum("total_queries").cast("long").alias("returning_queries")))

@@ -149,3 +149,17 @@ def firm_health_with_size(summary: DataFrame, sizes: DataFrame) -> DataFrame:
                     adoption.alias("adoption_rate"), "average_queries_per_user_trend",
                     health_label(F.col("active_users"), size,
                                  F.col("average_queries_per_user_trend")).alias("firm_health"))
+
+
+def firm_health_transitions(summary: DataFrame) -> DataFrame:
+    """Firms moving from last month's health label to this month's, per month.
+
+    The previous month is matched with an equi-join on (firm, month - 1).
+    """
+    month = F.to_date(F.concat("reporting_month", F.lit("-01")))
+    cur = summary.select("firm_id", month.alias("m"), "reporting_month",
+                         F.col("firm_health").alias("to_health"))
+    prev = summary.select("firm_id", F.add_months(month, 1).alias("m"), F.col("firm_health").alias("from_health"))
+    return (cur.join(prev, ["firm_id", "m"], "inner")
+            .groupBy("reporting_month", "from_health", "to_health")
+            .agg(F.count(F.lit(1)).alias("firms")))

@@ -373,3 +373,22 @@ def firm_deactivation_risk_report(spark: SparkSession, data_dir: str, settings:
     from engagekit.operators.risk import firm_deactivation_risk
     return firm_deactivation_risk(engagement_detail(spark, data_dir, settings),
                                   staged_firms(spark, data_dir, settings), settings)
+
+
+# --- movement and adoption ------------------------------------------------------------
+
+def firm_health_transitions_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Firms moving between health labels from one month to the next."""
+    return firms.firm_health_transitions(firm_usage_summary_frame(spark, data_dir, settings))
+
+
+def user_reactivation_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
+                             min_idle_months: int = 2) -> DataFrame:
+    """Users active again after two or more idle months, per month and firm."""
+    return engagement.user_reactivation(engagement_detail(spark, data_dir, settings), min_idle_months)
+
+
+def feature_adoption_by_cohort_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Vault and workflow adoption per activation cohort."""
+    return cohorts.feature_adoption_by_cohort(staged_events(spark, data_dir, settings),
+                                              staged_users(spark, data_dir, settings), settings)

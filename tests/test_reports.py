@@ -56,6 +56,9 @@ JOBS = {
     "freshness_anomalies": reports.freshness_anomalies_report,
     "directory_freshness_anomalies": reports.directory_freshness_anomalies_report,
     "quarantine_events": loads.quarantine_events_job,
+    "firm_health_transitions": reports.firm_health_transitions_report,
+    "user_reactivation": reports.user_reactivation_report,
+    "feature_adoption_by_cohort": reports.feature_adoption_by_cohort_report,
 }
 
 
