@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.operators.joins import salted_left_join
 from engagekit.sources.contracts import ACCEPTED_VALUES
 
 EVENT_TYPES = ACCEPTED_VALUES[("events", "event_type")]
@@ -31,14 +32,15 @@ def quarantine_reason(known_user: Column, repeat: Column, as_of: date) -> Column
 def known_user_flag(events: DataFrame, users: DataFrame) -> DataFrame:
     """Add `_known_user`: whether the (non-NULL) user id exists in the directory.
 
-    Distinct user ids of the events are matched against the directory
-    first, so the large side of the final join carries one flag per user
-    id instead of the directory's columns.
+    The directory side carries one flag per user id, and the join is
+    salted on the session id, so a user id that delivers a large share of
+    all events is spread over many tasks.
     """
-    ids = users.select(F.col("user_id").alias("_uid")).distinct().withColumn("_known", F.lit(True))
-    return (events.join(ids, events["user_id"] == ids["_uid"], "left")
+    ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct() \
+        .withColumn("_known", F.lit(True))
+    return (salted_left_join(events, ids, "user_id", "session_id")
             .withColumn("_known_user", F.coalesce(F.col("_known"), F.lit(False)))
-            .drop("_uid", "_known"))
+            .drop("_known"))
 
 
 def classify_events(events: DataFrame, users: DataFrame, as_of: date) -> DataFrame:

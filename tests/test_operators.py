@@ -204,3 +204,16 @@ def test_contract_enforcement_and_constraints(spark):
         enforce_contract(df, "k boolean, v int")
     assert enforce_contract(df, "k string, v bigint").dtypes == [("k", "string"), ("v", "bigint")]
     assert constraint_violations(df, ["k"], ["v"]) == {"primary_key": 3, "not_null:v": 0}
+
+
+def test_salted_join_equals_plain_left_join(spark):
+    from engagekit.operators.joins import salted_left_join
+    # Made-up rows: one hot user with most rows, a NULL user and an unknown user.
+    big = [(f"s{i}", "hot" if i % 10 else f"u{i % 7}") for i in range(500)] + [("sn", None), ("sx", "ghost")]
+    small = [("hot", 1), ("u0", 2), ("u3", 3)]
+    b = spark.createDataFrame(big, "session_id string, user_id string")
+    s = spark.createDataFrame(small, "user_id string, v int")
+    got = sorted(tuple(r) for r in salted_left_join(b, s, "user_id", "session_id", 8)
+                 .select("session_id", "user_id", "v").collect())
+    want = sorted(tuple(r) for r in b.join(s, "user_id", "left").select("session_id", "user_id", "v").collect())
+    assert got == want
