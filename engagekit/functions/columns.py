@@ -79,9 +79,39 @@ def exact_mean(sum_col, count_col) -> Column:
     return F.try_divide(col_(sum_col).cast("decimal(20,0)"), col_(count_col).cast("decimal(20,0)"))
 
 
+def ntz(value: datetime) -> Column:
+    """A timestamp-without-zone literal, independent of the session and machine time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone.
+
+    Built from the wall-clock fields alone (day number, hour, minute,
+    fractional second), so no session time zone is ever applied; a zone
+    with daylight saving would otherwise shift times inside its gap.
+    """
+    t = col_(c).cast("timestamp_ntz")
+    days = F.datediff(F.to_date(t), F.lit(date(1970, 1, 1))).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000) + (seconds * 1_000_000).cast("long"))
+
+
+def hour_start(c) -> Column:
+    """The start of the hour of a timestamp without zone, as a timestamp without zone."""
+    t = col_(c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def day_of_micros(c) -> Column:
+    """The calendar day of a count of microseconds since 1970-01-01 00:00."""
+    return F.date_add(F.lit(date(1970, 1, 1)), F.floor(col_(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def audit_stamp(run_ts: datetime) -> Column:
     """The `_updated_at` column: the run time without time zone."""
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return ntz(run_ts)
 
 
 def trend(current, prior) -> Column:

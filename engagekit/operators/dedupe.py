@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import epoch_micros
+
 
 DEDUPE_KEY = ["user_id", "event_id", "event_type", "event_name", "number_of_documents",
               "feedback_score"]
@@ -42,7 +44,7 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
         events = first_delivery(events)
     width_us = int(max(bucket_seconds, tolerance_seconds, 1) * 1_000_000)
     tol_us = int(tolerance_seconds * 1_000_000)
-    ts = F.unix_micros(F.col("created_at").cast("timestamp"))
+    ts = epoch_micros("created_at")
     rows = (events.select(*out_cols, F.struct(*key).alias("_key"), ts.alias("_ts"))
             .withColumn("_bucket", F.floor(F.col("_ts") / F.lit(width_us)))
             .withColumn("_carry", F.lit(False)))

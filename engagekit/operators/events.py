@@ -12,8 +12,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import (audit_stamp, day_label, half_up_ratio, month_label,
-                                         surrogate_key)
+from engagekit.functions.columns import (audit_stamp, day_label, epoch_micros, half_up_ratio,
+                                         month_label, surrogate_key)
 from engagekit.operators.spines import day_spine
 from engagekit.operators.staging import events_until
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings
@@ -162,7 +162,7 @@ def late_arrivals_by_month(raw_events: DataFrame, late_after_hours: int = 24,
     A month closes at 00:00 of its last day plus `close_after_days` + 1
     (the third day of the next month by default).
     """
-    delay_s = F.unix_micros(F.col("ingestedat").cast("timestamp")) - F.unix_micros(F.col("eventts").cast("timestamp"))
+    delay_s = epoch_micros("ingestedat") - epoch_micros("eventts")
     closes = F.date_add(F.last_day(F.to_date("eventts")), close_after_days + 1).cast("timestamp_ntz")
     return (raw_events.groupBy(month_label("eventts").alias("activity_month"))
             .agg(F.count(F.lit(1)).alias("event_rows"),

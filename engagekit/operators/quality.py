@@ -15,6 +15,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import day_of_micros, epoch_micros, ntz
+
 US = 1_000_000
 
 
@@ -72,10 +74,10 @@ def source_freshness(table_name: str, df: DataFrame, ts_col: str, check_time: da
                      max_age_hours: float = 24.0) -> DataFrame:
     """Age of the newest value at or before the check time, rows dated after it, and a status."""
     ts = F.col(ts_col)
-    check = F.lit(check_time).cast("timestamp_ntz")
+    check = ntz(check_time)
     g = df.agg(F.max(F.when(ts <= check, ts)).alias("newest_at"),
                F.count_if(ts > check).alias("future_rows"))
-    age = (F.unix_micros(check.cast("timestamp")) - F.unix_micros(F.col("newest_at").cast("timestamp"))) / F.lit(3600.0 * US)
+    age = (epoch_micros(check) - epoch_micros("newest_at")) / F.lit(3600.0 * US)
     return g.select(F.lit(table_name).alias("table_name"), F.col("newest_at").cast("timestamp_ntz"),
                     F.col("future_rows").cast("long"), age.alias("age_hours"),
                     F.when(age <= max_age_hours, "fresh").otherwise("stale").alias("status"))
@@ -93,9 +95,9 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
     partition run over per-hour and per-day tables, whose size is bounded
     by the time span, not by the number of arrivals.
     """
-    end_ts = F.lit(datetime.combine(last_day + timedelta(days=1), datetime.min.time())).cast("timestamp_ntz")
+    end_ts = ntz(datetime.combine(last_day + timedelta(days=1), datetime.min.time()))
     a = (arrivals.select(F.col(ts_col).alias("t")).filter(F.col("t").isNotNull() & (F.col("t") <= end_ts))
-         .withColumn("u", F.unix_micros(F.col("t").cast("timestamp")))
+         .withColumn("u", epoch_micros("t"))
          .withColumn("h", F.floor(F.col("u") / F.lit(3600 * US))))
     w = Window.partitionBy("h").orderBy("u")
     inside = a.withColumn("gap", F.col("u") - F.lag("u").over(w))
@@ -103,7 +105,7 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
                                     F.max("gap").alias("inside_gap"))
     hours = hours.withColumn("cross_gap", F.col("first_u") - F.lag("last_u").over(Window.orderBy("h")))
     per_hour = hours.select(
-        F.to_date(F.timestamp_micros(F.col("first_u")).cast("timestamp_ntz")).alias("d"),
+        day_of_micros("first_u").alias("d"),
         F.greatest(F.col("inside_gap"), F.col("cross_gap")).alias("arrival_gap"),
         "last_u")
     per_day = per_hour.groupBy("d").agg(F.max("arrival_gap").alias("arrival_gap"),
@@ -115,7 +117,7 @@ def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_
     wd = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = (j.withColumn("last_seen", F.max("day_last_u").over(wd))
          .filter(F.col("d").between(F.lit(first_day), F.lit(last_day))))
-    day_end_u = F.unix_micros(F.date_add("d", 1).cast("timestamp"))
+    day_end_u = epoch_micros(F.date_add("d", 1).cast("timestamp_ntz"))
     metric = F.greatest(F.col("arrival_gap"), day_end_u - F.col("last_seen"))
     return j.select(F.col("d").alias("bucket_date"), (metric / F.lit(float(US))).alias("gap_seconds"))
 

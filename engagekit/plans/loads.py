@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import month_label
+from engagekit.functions.columns import month_label, ntz
 from engagekit.operators import validation
 from engagekit.operators.engagement import finish_engagement, fill_user_months, monthly_user_activity
 from engagekit.operators.events import (DAILY_SUMMARY_COLUMNS, EVENT_IDENTITY, daily_event_activity,
@@ -126,7 +126,7 @@ def merge_engagement_deliveries(spark: SparkSession, events: DataFrame, users: D
     """Merge deliveries after the recorded high-water mark (and before `cutoff`) into `table`."""
     state = _read_state(spark, state_path)
     hwm = state.get("high_water_mark")
-    delivered = events if cutoff is None else events.filter(F.col("ingested_at") < F.lit(cutoff))
+    delivered = events if cutoff is None else events.filter(F.col("ingested_at") < ntz(cutoff))
     if hwm is None:
         from engagekit.operators.engagement import monthly_user_engagement
         df = enforce_contract(monthly_user_engagement(delivered, users, settings),
@@ -200,7 +200,7 @@ def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: s
     if batch in _processed_batches(spark, log):
         return
     ing = F.col("ingested_at")
-    delivered = (events if hi is None else events.filter(ing < F.lit(hi))).filter(
+    delivered = (events if hi is None else events.filter(ing < ntz(hi))).filter(
         F.col("activity_date") <= F.lit(settings.as_of))
     try:
         current = spark.read.parquet(table)
@@ -213,7 +213,7 @@ def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: s
                       .withColumn("summary_month", F.date_format("activity_date", "yyyy-MM")),
                       table, partition_by=["summary_month"])
     else:
-        in_batch = delivered if lo is None else delivered.filter(ing >= F.lit(lo))
+        in_batch = delivered if lo is None else delivered.filter(ing >= ntz(lo))
         ident = F.struct(*EVENT_IDENTITY).alias("_id")
         touched = materialize(in_batch.select(ident, "activity_date").distinct(), "daily_touched")
         old_launch = current.select(ident, "event_launch_date").distinct()

@@ -19,7 +19,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import month_label, whole_number
+from engagekit.functions.columns import epoch_micros, hour_start, month_label, ntz, whole_number
 from engagekit.operators import validation
 from engagekit.operators.staging import stage_events
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize
@@ -66,7 +66,7 @@ def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str,
     lo = batch.agg(F.min("ingested_at")).first()[0]
     prev = earlier_batches(spark, sessions_sink, SESSION_DDL, batch_id)
     if lo is not None:
-        prev = prev.filter(F.col("ingested_at") >= F.lit(lo - timedelta(days=horizon_days)))
+        prev = prev.filter(F.col("ingested_at") >= ntz(lo - timedelta(days=horizon_days)))
     seen = prev.select("session_id").distinct().withColumn("_seen", F.lit(True))
     return (first_here.join(seen, "session_id", "left")
             .withColumn("_repeat", (F.col("_rn") > 1) | F.coalesce(F.col("_seen"), F.lit(False)))
@@ -176,9 +176,9 @@ def _daily_counts(partials: DataFrame, pairs: DataFrame) -> DataFrame:
 def _emit_closed_days(spark, part_sink, pair_sink, closed_sink, batch_id, before, after) -> None:
     """Write the final rows of days that closed between the two high-water marks."""
     close_of = F.date_add("activity_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-    newly = close_of <= F.lit(after)
+    newly = close_of <= ntz(after)
     if before is not None:
-        newly = newly & (close_of > F.lit(before))
+        newly = newly & (close_of > ntz(before))
     parts = spark.read.parquet(part_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
     pairs = spark.read.parquet(pair_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
     write_batch(_daily_counts(parts.drop(BATCH_COLUMN), pairs.drop(BATCH_COLUMN)), closed_sink, batch_id)
@@ -209,12 +209,11 @@ def delivery_monitor_stream(spark: SparkSession, landing_dir: str, output_dir: s
     part_sink, pair_sink, cp = _paths(output_dir, "hourly", "hour_sessions", "_checkpoint")
     part_ddl = "hour_start timestamp_ntz, delivered_rows long, max_lag_seconds double, late_rows long"
     pair_ddl = "hour_start timestamp_ntz, sessionid string"
-    lag = (F.unix_micros(F.col("ingestedat").cast("timestamp"))
-           - F.unix_micros(F.col("eventts").cast("timestamp"))) / F.lit(1e6)
+    lag = (epoch_micros("ingestedat") - epoch_micros("eventts")) / F.lit(1e6)
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        b = kept(batch.withColumn("hour_start", F.date_trunc("hour", "ingestedat").cast("timestamp_ntz"))
+        b = kept(batch.withColumn("hour_start", hour_start("ingestedat"))
                  .withColumn("_lag", lag))
         write_batch(b.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("delivered_rows"), F.max("_lag").alias("max_lag_seconds"),

@@ -217,3 +217,24 @@ def test_salted_join_equals_plain_left_join(spark):
                  .select("session_id", "user_id", "v").collect())
     want = sorted(tuple(r) for r in b.join(s, "user_id", "left").select("session_id", "user_id", "v").collect())
     assert got == want
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    from engagekit.functions.columns import epoch_micros, hour_start
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York (daylight saving gap).
+        t = datetime(2024, 3, 10, 2, 30, 15, 250000)
+        df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+        row = df.select(epoch_micros("t").alias("u"), hour_start("t").alias("h"), audit_stamp_col()).first()
+        assert row["u"] == 1710037815250000
+        assert row["h"] == datetime(2024, 3, 10, 2, 0, 0)
+        assert row["a"] == RUN_TS
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def audit_stamp_col():
+    from engagekit.functions.columns import audit_stamp
+    return audit_stamp(RUN_TS).alias("a")
