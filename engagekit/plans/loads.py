@@ -39,7 +39,7 @@ from engagekit.plans.models import publish_model
 from engagekit.plans.schema_checks import assert_raw_schema
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
 from engagekit.sources.contracts import CONTRACTS, enforce_contract
-from engagekit.sources.tables import overwrite_partitions, publish_table
+from engagekit.sources.tables import expose, overwrite_partitions, publish_table
 
 S = DEFAULT_SETTINGS
 EVENT_COLUMNS = [c.split()[0] for c in CONTRACTS["events"].split(", ")]
@@ -252,16 +252,19 @@ def build_all_models_job(spark: SparkSession, data_dir: str, settings: ReportSet
                          output_dir: str | None = None) -> DataFrame:
     """Stage the sources and build every model in dependency order.
 
-    Returns one row per published table with its location and row count.
-    Engagement is published once and read back by the firm summary and
-    the power-user analysis.
+    Every table is written under `output_dir` and exposed in the session
+    as a view named after it (for example `firm_usage_summary`).  Returns
+    one row per published table with its location and row count.
+    Monthly engagement (with the feedback sums its rollups need) is
+    written once and read back by the engagement table, the firm summary
+    and the power-user analysis.
     """
     base = output_dir or new_output_dir(spark, "models")
     built = []
 
     def record(name: str, df: DataFrame, path: str) -> DataFrame:
         built.append((name, path, df.count()))
-        return df
+        return expose(df, name)
 
     for table, raw_name in (("events", "telemetry_events"), ("users", "app_users"), ("firms", "crm_firms")):
         assert_raw_schema(spark, data_dir, raw_name)

@@ -94,3 +94,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def expose(df: DataFrame, alias: str) -> DataFrame:
+    """Make a published table queryable by its alias in this session (a temporary view)."""
+    df.createOrReplaceTempView(alias)
+    return df
