@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import (audit_stamp, day_label, half_up_ratio, month_label,
+from engagekit.functions.columns import (audit_stamp, day_label, half_up_ratio,
                                          null_safe_join_condition, surrogate_key)
 from engagekit.operators.spines import month_spine
 from engagekit.operators.staging import eligible_users, events_until

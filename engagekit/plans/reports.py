@@ -16,10 +16,10 @@ from engagekit.operators import approx, cohorts, engagement, events, firms, hist
 from engagekit.operators import quality, usage
 from engagekit.operators.dedupe import dedupe_events
 from engagekit.plans.inputs import raw, staged_events, staged_firms, staged_users
-from engagekit.plans.models import engagement_detail, publish_model
+from engagekit.plans.models import engagement_detail
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, new_output_dir
 from engagekit.sources.contracts import ACCEPTED_VALUES, NOT_NULL
-from engagekit.sources.raw import FRESHNESS_COLUMNS, RAW_SCHEMAS
+from engagekit.sources.raw import FRESHNESS_COLUMNS
 from engagekit.sources.tables import publish_table
 
 S = DEFAULT_SETTINGS
