@@ -41,11 +41,15 @@ DEFAULT_SETTINGS = ReportSettings()
 
 
 def build_session(app_name: str = "engagekit", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  runtime_broadcast_bytes: int = 10 * 1024 * 1024) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and no web UI.
+    partition coalescing, and no web UI.  Joins are never broadcast on
+    plan-time size estimates: only adaptive execution may broadcast a
+    side, after measuring that its shuffled size is under
+    `runtime_broadcast_bytes`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -57,6 +61,8 @@ def build_session(app_name: str = "engagekit", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(runtime_broadcast_bytes))
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
