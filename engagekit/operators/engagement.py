@@ -110,7 +110,7 @@ def finish_engagement(filled: DataFrame, settings: ReportSettings, detail: bool
     return out.select(*cols)
 
 
-def power_user_flag(engagement: DataFrame | None = None) -> Column:
+def power_user_flag() -> Column:
     """The fixed power-user rule on an engagement row."""
     return ((F.col("total_queries") >= 100) & (F.col("unique_query_types") == 3)
             & (F.col("feedbacks_submitted") > 20) & (F.col("days_since_last_active") <= 5))

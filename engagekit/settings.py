@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,6 @@ class ReportSettings:
     start: date = date(2021, 1, 1)
     # Calendar horizon after as_of, in years.
     years_ahead: int = 50
-    extra: dict = field(default_factory=dict)
 
     @property
     def as_of_month(self) -> date:
