@@ -35,7 +35,7 @@ from engagekit.operators.power_users import power_user_insights
 from engagekit.operators.spines import calendar, day_spine, month_spine
 from engagekit.operators.staging import eligible_users
 from engagekit.plans.inputs import staged_events, staged_firms, staged_users
-from engagekit.plans.models import publish_model
+from engagekit.plans.models import EVENT_PARTITION, publish_model
 from engagekit.plans.schema_checks import assert_raw_schema
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
 from engagekit.sources.contracts import CONTRACTS, enforce_contract
@@ -60,7 +60,9 @@ def quarantine_events_job(spark: SparkSession, data_dir: str, settings: ReportSe
     base = output_dir or new_output_dir(spark, "validated_events")
     classified = materialize(validation.classify_events(events, users, settings.as_of), "classified_events")
     clean_path, quarantine_path = f"{base}/events", f"{base}/quarantine"
-    validation.clean(classified, EVENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    (validation.clean(classified, EVENT_COLUMNS)
+     .withColumn(EVENT_PARTITION, F.date_format("activity_date", "yyyy-MM"))
+     .write.mode("overwrite").partitionBy(EVENT_PARTITION).parquet(clean_path))
     validation.quarantined(classified).write.mode("overwrite").parquet(quarantine_path)
     n_in = events.count()
     n_clean = spark.read.parquet(clean_path).count()
@@ -268,9 +270,10 @@ def build_all_models_job(spark: SparkSession, data_dir: str, settings: ReportSet
 
     for table, raw_name in (("events", "telemetry_events"), ("users", "app_users"), ("firms", "crm_firms")):
         assert_raw_schema(spark, data_dir, raw_name)
-    events = staged_events(spark, data_dir, settings)
-    publish_table(enforce_contract(events, "events"), f"{base}/events")
-    events = record("events", spark.read.parquet(f"{base}/events"), f"{base}/events")
+    events = enforce_contract(staged_events(spark, data_dir, settings), "events")
+    publish_table(events.withColumn(EVENT_PARTITION, F.date_format("activity_date", "yyyy-MM")),
+                  f"{base}/events", partition_by=[EVENT_PARTITION])
+    events = record("events", spark.read.parquet(f"{base}/events").select(*events.columns), f"{base}/events")
     users = record("users", publish_model(staged_users(spark, data_dir, settings), "users",
                                           f"{base}/users", spark), f"{base}/users")
     firms = record("firms", publish_model(staged_firms(spark, data_dir, settings), "firms",

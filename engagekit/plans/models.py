@@ -44,6 +44,9 @@ WRITE_GUARDS: dict[str, list[str]] = {
 # Keys whose NULL parts are values of their own (an event kind without a name).
 NULL_SAFE_KEYS = {"fact_daily_event_summary"}
 
+# Partition column of written event tables (month of the event date).
+EVENT_PARTITION = "event_month"
+
 PARTITIONS: dict[str, list[str]] = {
     "fact_daily_event_summary": ["summary_month"],
     "fact_monthly_user_engagement": ["activity_month"],
@@ -73,8 +76,11 @@ def stage_events_job(spark: SparkSession, data_dir: str, settings: ReportSetting
     assert_raw_schema(spark, data_dir, "telemetry_events")
     df = enforce_contract(staged_events(spark, data_dir, settings), "events")
     path = output_dir or new_output_dir(spark, "events")
+    # Partitioned by event month so later readers prune by date.  Input splits arrive in
+    # delivery order and each covers few months, so no shuffle is needed for few files.
     # Repeated deliveries are kept, so the key is not unique here.
-    return publish_table(df, path, partition_by=None).select(*df.columns)
+    return publish_table(df.withColumn(EVENT_PARTITION, F.date_format("activity_date", "yyyy-MM")),
+                         path, partition_by=[EVENT_PARTITION]).select(*df.columns)
 
 
 def stage_users_job(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
