@@ -186,15 +186,30 @@ def _emit_closed_days(spark, part_sink, pair_sink, closed_sink, batch_id, before
 
 def daily_active_users_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
-    """Distinct users per event day among rows that arrived before the day closed."""
-    pair_sink, cp = _paths(output_dir, "user_days", "_checkpoint")
+    """Distinct users per event day among rows that arrived before the day closed.
+
+    Each day's final count is emitted to the `closed` sink once deliveries
+    pass its closing time.
+    """
+    pair_sink, prog_sink, closed_sink, cp = _paths(output_dir, "user_days", "progress", "closed",
+                                                   "_checkpoint")
     pair_ddl = "activity_date date, userid string"
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
         check_batch_schema(batch)
-        b = _with_closing(batch).filter(F.col("_counted") & F.col("userid").isNotNull())
-        write_batch(_new_keys(spark, b.select("activity_date", "userid"), pair_sink, pair_ddl, batch_id,
+        b = kept(_with_closing(batch))
+        counted = b.filter(F.col("_counted") & F.col("userid").isNotNull())
+        write_batch(_new_keys(spark, counted.select("activity_date", "userid"), pair_sink, pair_ddl, batch_id,
                               ["activity_date"]), pair_sink, batch_id)
+        before, after = _close_days(spark, b, prog_sink, batch_id)
+        if after is not None:
+            close_of = F.date_add("activity_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
+            newly = close_of <= ntz(after)
+            if before is not None:
+                newly = newly & (close_of > ntz(before))
+            pairs = spark.read.parquet(pair_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
+            write_batch(pairs.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("dau")),
+                        closed_sink, batch_id)
 
     run_available(read_event_stream(spark, landing_dir, max_files_per_trigger), cp, process)
     return (read_sink(spark, pair_sink, pair_ddl).groupBy("activity_date")
