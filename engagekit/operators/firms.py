@@ -163,3 +163,32 @@ def firm_health_transitions(summary: DataFrame) -> DataFrame:
     return (cur.join(prev, ["firm_id", "m"], "inner")
             .groupBy("reporting_month", "from_health", "to_health")
             .agg(F.count(F.lit(1)).alias("firms")))
+
+
+def account_expansion_signals(summary: DataFrame, share: tuple[int, int] = (9, 10),
+                              min_months: int = 3) -> DataFrame:
+    """Firm-months whose active users have exceeded `share` of headcount for `min_months` months running.
+
+    A month qualifies when active_users / firm_size > share (compared on
+    integers).  The run length ending at each month is the distance to the
+    firm's last non-qualifying month, from one window per firm (a firm has
+    one row per month).
+    """
+    num, den = share
+    month = F.to_date(F.concat("reporting_month", F.lit("-01")))
+    idx = (F.year(month) * 12 + F.month(month)).cast("long")
+    size = F.col("firm_size")
+    qualifies = (size.isNotNull() & (size > 0)
+                 & (F.col("active_users").cast("decimal(38,0)") * den > size.cast("decimal(38,0)") * num))
+    w = (Window.partitionBy("firm_id").orderBy("_idx")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = (summary.select("reporting_month", "firm_id", "firm_name", "firm_size", "active_users")
+              .withColumn("_idx", idx).withColumn("_q", qualifies))
+    runs = marked.withColumn("_last_bad", F.max(F.when(~F.col("_q"), F.col("_idx"))).over(w)) \
+        .withColumn("_first", F.min("_idx").over(w))
+    streak = F.col("_idx") - F.coalesce(F.col("_last_bad"), F.col("_first") - 1)
+    return (runs.withColumn("months_above", F.when(F.col("_q"), streak).otherwise(0).cast("long"))
+            .filter(F.col("months_above") >= min_months)
+            .select("reporting_month", "firm_id", "firm_name", "firm_size", "active_users",
+                    (F.col("active_users") / F.col("firm_size")).cast("double").alias("adoption_rate"),
+                    "months_above"))

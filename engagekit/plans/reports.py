@@ -392,3 +392,8 @@ def feature_adoption_by_cohort_report(spark: SparkSession, data_dir: str, settin
     """Vault and workflow adoption per activation cohort."""
     return cohorts.feature_adoption_by_cohort(staged_events(spark, data_dir, settings),
                                               staged_users(spark, data_dir, settings), settings)
+
+
+def account_expansion_signals_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Firms whose active users stay above 90% of headcount for three months running."""
+    return firms.account_expansion_signals(firm_usage_summary_frame(spark, data_dir, settings))

@@ -59,6 +59,7 @@ JOBS = {
     "firm_health_transitions": reports.firm_health_transitions_report,
     "user_reactivation": reports.user_reactivation_report,
     "feature_adoption_by_cohort": reports.feature_adoption_by_cohort_report,
+    "account_expansion_signals": reports.account_expansion_signals_report,
 }
 
 
