@@ -169,3 +169,35 @@ def late_arrivals_by_month(raw_events: DataFrame, late_after_hours: int = 24,
                  F.count_if(delay_s > F.lit(late_after_hours * 3600 * 1_000_000)).alias("late_rows"),
                  F.count_if(F.col("ingestedat") > closes).alias("after_close_rows"),
                  (F.max(delay_s) / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours")))
+
+
+def feedback_trend_by_event_kind(events: DataFrame, as_of: date) -> DataFrame:
+    """Monthly event-weighted mean feedback per event id, with its direction against last month.
+
+    Months run gap-free from each id's first month to as_of's month.  A
+    month without feedback has a NULL mean and a NULL direction, and so
+    does the month after it.  Directions compare the exact ratios by
+    cross-multiplying integer sums and counts.
+    """
+    e = events_until(events, as_of)
+    monthly = (e.groupBy("event_id", F.trunc("activity_date", "month").alias("month"))
+               .agg(F.count("feedback_score").alias("feedback_rows"),
+                    F.sum("feedback_score").alias("_fb_sum")))
+    first = monthly.groupBy("event_id").agg(F.min("month").alias("_first"))
+    spine = first.select("event_id", F.explode(F.sequence(
+        "_first", F.lit(as_of.replace(day=1)), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    j = spine.join(monthly, ["event_id", "month"], "left").select(
+        "event_id", "month", F.coalesce("feedback_rows", F.lit(0)).cast("long").alias("feedback_rows"),
+        F.coalesce("_fb_sum", F.lit(0)).cast("long").alias("_fb_sum"))
+    w = Window.partitionBy("event_id").orderBy("month")
+    j = j.withColumn("_p_rows", F.lag("feedback_rows").over(w)).withColumn("_p_sum", F.lag("_fb_sum").over(w))
+    known = (F.col("feedback_rows") > 0) & (F.col("_p_rows") > 0)
+    cur = F.col("_fb_sum").cast("decimal(38,0)") * F.col("_p_rows").cast("decimal(38,0)")
+    pri = F.col("_p_sum").cast("decimal(38,0)") * F.col("feedback_rows").cast("decimal(38,0)")
+    direction = F.when(known & (cur > pri), "upward").when(known & (cur < pri), "downward") \
+        .when(known & (cur == pri), "flat")
+    mean = F.when(F.col("feedback_rows") > 0, F.col("_fb_sum") / F.col("feedback_rows")).cast("double")
+    prior = F.when(F.col("_p_rows") > 0, F.col("_p_sum") / F.col("_p_rows")).cast("double")
+    return j.select("event_id", month_label("month").alias("activity_month"), "feedback_rows",
+                    mean.alias("mean_feedback"), prior.alias("prior_mean_feedback"),
+                    direction.alias("feedback_trend"))

@@ -397,3 +397,9 @@ def feature_adoption_by_cohort_report(spark: SparkSession, data_dir: str, settin
 def account_expansion_signals_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
     """Firms whose active users stay above 90% of headcount for three months running."""
     return firms.account_expansion_signals(firm_usage_summary_frame(spark, data_dir, settings))
+
+
+def feedback_trend_by_event_kind_report(spark: SparkSession, data_dir: str,
+                                        settings: ReportSettings = S) -> DataFrame:
+    """Monthly mean feedback per event kind and its direction against the previous month."""
+    return events.feedback_trend_by_event_kind(staged_events(spark, data_dir, settings), settings.as_of)
