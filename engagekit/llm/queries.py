@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from engagekit.llm.bpe import encode_documents
+from engagekit.llm.decontamination import find_benchmark_items
+from engagekit.llm.language import fit_languages, predict_languages
+from engagekit.llm.line_templates import drop_recurring_lines
+from engagekit.llm.masked_model import fit_masked_model, score_documents
 from engagekit.llm.near_duplicates import near_duplicate_groups
+from engagekit.llm.sampling import training_fold
+from engagekit.llm.toxicity import fit_examples, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +22,42 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate group of every document: five-word shingles, similarity of 0.75 or more."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    learned = training_fold("doc_id")
+    model = fit_languages(docs.where(learned))
+    return (predict_languages(docs.select("doc_id", (~learned).alias("held_out"), "text"), model)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with boilerplate lines taken out."""
+    return drop_recurring_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "n_dropped")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded."""
+    return encode_documents(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and distance."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    learned = training_fold("doc_id")
+    labelled = docs.select("doc_id", "text").join(labels.where(learned).select("doc_id", "toxic"), "doc_id")
+    return (score_toxicity(docs.select("doc_id", (~learned).alias("held_out"), "text"), fit_examples(labelled))
+            .select("doc_id", "held_out", "score", "predicted", "evidence"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked language-model score of every document, with a model of the same documents."""
+    docs = _table(spark, data_dir, "documents")
+    return score_documents(docs, fit_masked_model(docs))

@@ -119,6 +119,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             low = high
 
 
+def fold_accents(texts: Texts) -> Texts:
+    """The texts with the capital letters À to Þ in small form."""
+    data = texts.data.copy()
+    after = np.zeros(len(data), bool)
+    after[1:] = data[:-1] == 0xC3
+    data[after & (data >= 0x80) & (data <= 0x9E) & (data != 0x97)] += 0x20
+    return Texts(data, texts.offsets)
+
+
 def cut(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of bytes flagged `inside`, never across texts: start, end, first run per text."""
     n = len(texts.data)
