@@ -1,11 +1,12 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Labelled texts become TF-IDF vectors over the terms that tell the two labels
-apart.  A text's nearest examples are found by exact cosine similarity with an
+Labelled texts become TF-IDF vectors over the terms that are much more frequent
+in toxic examples.  A text's nearest examples are found by exact cosine similarity with an
 inverted index whose postings are cut into blocks of examples.  Each block
 knows its largest weight per term, so blocks that cannot hold a near enough
 example are skipped without changing the result.  The neighbours vote by
-similarity, and the share of toxic votes is the score.
+similarity.  The share of toxic votes is turned into a score by a rising curve
+that is fitted to the examples, each judged by the others.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BLOCK = 64
 # A term is used if its count among toxic examples is this many standard deviations from chance.
 LEAST_DEVIATION = 4.5
 LEAST_EXAMPLES = 5
+# Part of the examples with the term that must be toxic.
+LEAST_SHARE = 0.4
 # Votes of a neighbour count as similarity to this power.
 SHARPNESS = 8
 # The overall share of toxic examples counts as this many votes.
@@ -70,6 +73,9 @@ class ExampleIndex:
     witness: np.ndarray
     # By term: example numbers, weights, where each block begins, and each block's largest weight.
     postings: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    # Scores at rising shares of toxic votes.
+    calibration: tuple[np.ndarray, np.ndarray] = field(
+        default_factory=lambda: (np.array([0.0, 1.0]), np.array([0.0, 1.0])))
     known: dict[tuple, tuple[float, list[int]]] = field(default_factory=dict)
 
     def nearest(self, terms: list[int], weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -91,21 +97,43 @@ class ExampleIndex:
             found, cosine = found[best], cosine[best]
         return found, cosine
 
+    def votes(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, float, np.ndarray]:
+        """All and toxic votes for a text with these terms, and the voting vectors."""
+        weights = (1 + np.log(counts)) * self.weight[[*terms]]
+        found, cosine = self.nearest([*terms], weights / np.linalg.norm(weights))
+        votes = cosine ** SHARPNESS
+        return float((votes * self.examples[found]).sum()), float((votes * self.toxic[found]).sum()), found
+
+    def share(self, votes: float, toxic: float) -> float:
+        """The toxic part of the votes, drawn towards the overall part if there are few."""
+        return (toxic + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES)
+
     def score(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[int]]:
-        """Share of toxic votes for a text with these terms, and one document per voting vector."""
+        """Calibrated score of a text with these terms, and one document for each of the nearest vectors."""
         key = (terms, counts)
         if key not in self.known:
             if len(self.known) >= 200_000:
                 self.known.clear()
-            weights = (1 + np.log(counts)) * self.weight[[*terms]]
-            found, cosine = self.nearest([*terms], weights / np.linalg.norm(weights))
-            votes = cosine ** SHARPNESS
-            toxic = (votes * self.toxic[found]).sum() + PRIOR_VOTES * self.prior
-            self.known[key] = (float(toxic / ((votes * self.examples[found]).sum() + PRIOR_VOTES)),
+            votes, toxic, found = self.votes(terms, counts)
+            self.known[key] = (float(np.interp(self.share(votes, toxic), *self.calibration)),
                                self.witness[found[:3]].tolist())
         return self.known[key]
 
 
+def rising_means(shares: list[float], labels: list[int], times: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The non-decreasing function of the share that fits the labels best: its points."""
+    blocks: list[list[float]] = []
+    for share, label, count in sorted(zip(shares, labels, times)):
+        blocks.append([share * count, label * count, count])
+        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    if not blocks:
+        return np.array([0.0, 1.0]), np.array([0.0, 1.0])
+    sums = np.array(blocks)
+    return sums[:, 0] / sums[:, 2], sums[:, 1] / sums[:, 2]
+
+
 def fit_examples(labelled: DataFrame, most_rows: int = 20_000, most_terms: int = 2_048) -> ExampleIndex:
     """Index at most about `most_rows` documents of doc_id, text and toxic (0 or 1).
 
@@ -131,9 +159,9 @@ def fit_examples(labelled: DataFrame, most_rows: int = 20_000, most_terms: int =
     spread = max(share * (1 - share), 1e-9) ** 0.5
     chosen = (counts.where("term <> 0").groupBy("term").agg(F.count("*").alias("examples"), F.sum("toxic").alias("toxic"))
               .where(F.col("examples") >= LEAST_EXAMPLES)
-              .withColumn("deviation", F.abs(F.col("toxic") - F.col("examples") * share)
+              .withColumn("deviation", (F.col("toxic") - F.col("examples") * share)
                           / (F.sqrt("examples") * spread))
-              .where(F.col("deviation") >= LEAST_DEVIATION)
+              .where((F.col("deviation") >= LEAST_DEVIATION) & (F.col("toxic") >= LEAST_SHARE * F.col("examples")))
               .orderBy(F.desc("deviation"), "term").limit(most_terms).select("term", "examples").toArrow())
     terms = chosen.column("term").to_numpy().astype(np.int64).view(np.uint64)
     weight = np.log((1 + total) / (1 + chosen.column("examples").to_numpy()))
@@ -165,9 +193,18 @@ def fit_examples(labelled: DataFrame, most_rows: int = 20_000, most_terms: int =
         packed.append((numbers, values, starts,
                        np.array([values[a:b].max(initial=0) for a, b in zip(starts, starts[1:])])))
     groups_of = np.array([group[:2] for _, group in entries]).reshape(-1, 2)
-    return ExampleIndex(terms, weight, share, (empty[1] + PRIOR_VOTES * share) / (empty[0] + PRIOR_VOTES),
-                        groups_of[:, 0], groups_of[:, 1],
-                        np.array([-1 if g[2] is None else g[2] for _, g in entries], np.int64), packed)
+    index = ExampleIndex(terms, weight, share, (empty[1] + PRIOR_VOTES * share) / (empty[0] + PRIOR_VOTES),
+                         groups_of[:, 0], groups_of[:, 1],
+                         np.array([-1 if g[2] is None else g[2] for _, g in entries], np.int64), packed)
+    # Each example is judged by the others, which shows how often a share of votes is right.
+    cases = []
+    for vector, (examples, toxic_ones, _) in entries:
+        votes, toxic_votes, _ = index.votes(*zip(*vector))
+        for label, count in ((1, toxic_ones), (0, examples - toxic_ones)):
+            if count:
+                cases.append((index.share(max(votes - 1, 0), max(toxic_votes - label, 0)), label, count))
+    index.calibration = rising_means(*zip(*cases)) if cases else index.calibration
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:
