@@ -204,14 +204,14 @@ class WordBpe:
 _loaded: dict[str, WordBpe] = {}
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None, keep_texts: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
     `vocabulary` is the path of the vocabulary file on the driver; by default
     it is looked for in the folder that TOKENIZER_DIR names.  Spark copies it
     to the executors.  The digests are of the decimal numbers joined by one
-    space and of the decoded text in UTF-8.  With `keep_texts`, the columns
-    token_ids (array of int) and decoded come along.  A NULL or empty text has no tokens.
+    space and of the decoded text in UTF-8.  With `keep_ids`, the column
+    token_ids (array of int) comes along.  A NULL or empty text has no tokens.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs.sparkSession.sparkContext.addFile(path)
@@ -227,11 +227,10 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, keep_texts:
             "ids_sha256": [hashlib.sha256(row.encode()).hexdigest() for row in numbers],
             "decoded_sha256": [hashlib.sha256(row.encode()).hexdigest() for row in decoded],
         }
-        if keep_texts:
+        if keep_ids:
             columns["token_ids"] = pa.array([[*map(int, row.split())] for row in numbers], pa.list_(pa.int32()))
-            columns["decoded"] = pa.array(decoded, pa.string())
         return pa.record_batch(columns)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(over_texts(encode), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-                           + ", token_ids array<int>, decoded string" * keep_texts)
+                           + ", token_ids array<int>" * keep_ids)

@@ -11,8 +11,12 @@ from engagekit.llm.language import fit_languages, predict_languages
 from engagekit.llm.line_templates import drop_recurring_lines
 from engagekit.llm.masked_model import fit_masked_model, score_documents
 from engagekit.llm.near_duplicates import near_duplicate_groups
+from engagekit.llm.personal_data import find_personal_data, fit_field
 from engagekit.llm.sampling import training_fold
 from engagekit.llm.toxicity import fit_examples, score_toxicity
+from engagekit.llm.vector_search import nearest_vectors
+from engagekit.llm.warc import read_archives, write_archives
+from engagekit.settings import new_output_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +65,21 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked language-model score of every document, with a model of the same documents."""
     docs = _table(spark, data_dir, "documents")
     return score_documents(docs, fit_masked_model(docs))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives in the shared folder, read them back and list the records."""
+    folder = new_output_dir(spark, "web-archive")
+    manifest = write_archives(_table(spark, data_dir, "pages"), folder)
+    return read_archives(manifest, folder).drop("url", "payload")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    docs = _table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_field(docs))
