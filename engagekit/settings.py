@@ -8,7 +8,6 @@ sample data set so that repeated runs give identical tables.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -92,12 +91,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never-used folder under the shared folder for one run."""
-    base = shared_dir(spark)
-    path = f"{base}/engagekit/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh, never-used folder under the shared folder for one run.
+
+    Whoever writes there first creates it, so any file system will do.
+    """
+    return f"{shared_dir(spark)}/engagekit/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, name: str = "intermediate"):
