@@ -40,6 +40,8 @@ UNIVERSE_BITS = 20
 # A pair is left out before the exact test only if its estimate is this far below the threshold:
 # five standard deviations of an estimate from 256 coordinates.
 ESTIMATE_MARGIN = 0.14
+# Size of the bitmap that picks the texts to compare.
+FILTER_BITS = 24
 # Members of one group that a single task compares with the group's first node.
 STAR_SPLIT = 512
 
@@ -213,6 +215,26 @@ def _confirmed(percent: int):
     return run
 
 
+def _holding(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id may be in `wanted`, so that others needn't be moved for a join.
+
+    A bitmap of fixed size stands for the wanted ids; it lets some others through.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).cast("int").alias("slot")
+    held = np.zeros(1 << FILTER_BITS, bool)
+    held[wanted.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
+    bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("slot").to_numpy()
+            kept = bitmap.value[place >> 3] << (place & 7).astype(np.uint8) & 128
+            yield batch.select(["doc_id", "text"]).filter(pa.array(kept > 0))
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .select("doc_id", "text", slot).mapInArrow(pick, "doc_id long, text string"))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
@@ -238,8 +260,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, per
         return made.filter(pa.array(_nodes(hashes, first) == batch.column("node").to_numpy()))
 
     uses = wanted.schema["uses"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (texts.join(wanted, "doc_id").select("node", "uses", "text")
+    return (_holding(docs, wanted).join(wanted, "doc_id").select("node", "uses", "text")
             .mapInArrow(over_texts(sets), f"node long, uses {uses}, shingles binary")
             .select("node", "shingles", F.explode("uses").alias("use"))
             .select("use.a", "use.part", "use.turn", "node", "shingles")
