@@ -34,13 +34,17 @@ LOW_MAX_QUERIES, LOW_MIN_RECENCY_EXCL, LOW_MIN_TYPES = 49, 15, 1
 def monthly_user_activity(events: DataFrame, as_of: date) -> DataFrame:
     """Per (user_id, month): queries, last active date, types, documents and feedback totals."""
     e = events_until(events, as_of).filter(F.col("user_id").isNotNull())
-    return (e.groupBy("user_id", F.trunc("activity_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("total_queries"),
-                 F.max("activity_date").alias("last_active_date"),
-                 F.size(F.collect_set("event_type")).cast("long").alias("unique_query_types"),
-                 F.sum("number_of_documents").alias("total_documents_uploaded"),
-                 F.sum("feedback_score").alias("feedback_sum"),
-                 F.count("feedback_score").alias("feedbacks_submitted")))
+    per_type = (e.groupBy("user_id", F.trunc("activity_date", "month").alias("month"), "event_type")
+                .agg(F.count(F.lit(1)).alias("queries"), F.max("activity_date").alias("last_active_date"),
+                     F.sum("number_of_documents").alias("documents"), F.sum("feedback_score").alias("scores"),
+                     F.count("feedback_score").alias("feedbacks")))
+    return (per_type.groupBy("user_id", "month")
+            .agg(F.sum("queries").alias("total_queries"),
+                 F.max("last_active_date").alias("last_active_date"),
+                 F.count("event_type").alias("unique_query_types"),
+                 F.sum("documents").alias("total_documents_uploaded"),
+                 F.sum("scores").alias("feedback_sum"),
+                 F.sum("feedbacks").alias("feedbacks_submitted")))
 
 
 def activity_recency(month: Column, last_active: Column, as_of: date) -> Column:

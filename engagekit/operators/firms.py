@@ -46,11 +46,12 @@ def firm_month_spine(firms: DataFrame, settings: ReportSettings) -> DataFrame:
 
 
 def firm_monthly_rollup(engagement_detail: DataFrame) -> DataFrame:
-    """Per (firm, month): users (idle ones too), usage sums and the exact sum of user mean scores."""
+    """Per (firm, month): users (idle ones too), users with any query, usage sums and the exact sum of user mean scores."""
     user_mean = F.coalesce(exact_mean("feedback_sum", "feedbacks_submitted"),
                            F.lit(0).cast("decimal(38,18)"))
     return (engagement_detail.groupBy("firm_id", "month")
             .agg(F.count(F.lit(1)).alias("active_users"),
+                 F.count_if(F.col("total_queries") > 0).alias("engaged_users"),
                  F.sum("total_queries").alias("total_queries"),
                  F.sum("total_documents_uploaded").alias("total_documents_uploaded"),
                  F.sum("feedbacks_submitted").alias("feedbacks_submitted"),
@@ -95,6 +96,7 @@ def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
     base = j.select(
         "firm_id", "month", *FIRM_ATTRIBUTES,
         F.coalesce("active_users", zero).alias("active_users"),
+        F.coalesce("engaged_users", zero).alias("engaged_users"),
         F.coalesce("total_queries", zero).cast("long").alias("total_queries"),
         F.coalesce("total_documents_uploaded", zero).cast("long").alias("total_documents_uploaded"),
         F.coalesce("feedbacks_submitted", zero).cast("long").alias("feedbacks_submitted"),
@@ -105,8 +107,11 @@ def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
     w = Window.partitionBy("firm_id").orderBy("month")
     prior = {m: F.coalesce(F.lag(m).over(w), F.lit(0)) for m in TREND_METRICS}
     with_prior = base.select("*", *[prior[m].alias(f"prior_month_{m}") for m in TREND_METRICS])
+    # The feedback mean is a mean of rounded user means, so its last decimals say nothing.
+    exact = {"average_feedback_score": lambda c: F.round(c, 12)}
     trended = with_prior.select(
-        "*", *[trend(F.col(m), F.col(f"prior_month_{m}")).alias(f"{m}_trend") for m in TREND_METRICS])
+        "*", *[trend(*(exact.get(m, F.col)(c) for c in (m, f"prior_month_{m}"))).alias(f"{m}_trend")
+               for m in TREND_METRICS])
     labelled = trended.select(
         "*",
         health_label(F.col("active_users"), F.col("firm_size"),
@@ -169,20 +174,22 @@ def account_expansion_signals(summary: DataFrame, share: tuple[int, int] = (9, 1
                               min_months: int = 3) -> DataFrame:
     """Firm-months whose active users have exceeded `share` of headcount for `min_months` months running.
 
-    A month qualifies when active_users / firm_size > share (compared on
-    integers).  The run length ending at each month is the distance to the
+    `summary` is the firm summary with its exact columns.  Only users with a
+    query in the month (engaged_users) count, so idle users never make a firm
+    a candidate.  A month qualifies when they make up more than `share` of
+    firm_size (compared on integers).  The run length ending at each month is the distance to the
     firm's last non-qualifying month, from one window per firm (a firm has
     one row per month).
     """
     num, den = share
-    month = F.to_date(F.concat("reporting_month", F.lit("-01")))
-    idx = (F.year(month) * 12 + F.month(month)).cast("long")
+    idx = (F.year("month") * 12 + F.month("month")).cast("long")
     size = F.col("firm_size")
     qualifies = (size.isNotNull() & (size > 0)
                  & (F.col("active_users").cast("decimal(38,0)") * den > size.cast("decimal(38,0)") * num))
     w = (Window.partitionBy("firm_id").orderBy("_idx")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = (summary.select("reporting_month", "firm_id", "firm_name", "firm_size", "active_users")
+    marked = (summary.select(month_label("month").alias("reporting_month"), "month", "firm_id", "firm_name", "firm_size",
+                              F.col("engaged_users").alias("active_users"))
               .withColumn("_idx", idx).withColumn("_q", qualifies))
     runs = marked.withColumn("_last_bad", F.max(F.when(~F.col("_q"), F.col("_idx"))).over(w)) \
         .withColumn("_first", F.min("_idx").over(w))

@@ -33,7 +33,8 @@ def firm_usage_features(engagement_detail: DataFrame, firms: DataFrame,
     f = (firms.withColumn("registered_month_start", F.trunc(F.to_date("sys_created_at"), "month"))
          .select("firm_id", "firm_size", "is_active", "registered_month_start"))
     spine = month_spine(f, "registered_month_start", settings.start, settings.as_of)
-    usage = firm_monthly_rollup(engagement_detail).select("firm_id", "month", "active_users", "total_queries")
+    usage = firm_monthly_rollup(engagement_detail).select(
+        "firm_id", "month", F.col("engaged_users").alias("active_users"), "total_queries")
     m = (spine.join(usage, ["firm_id", "month"], "left")
          .select("firm_id", "month", "firm_size", "is_active",
                  F.coalesce("active_users", F.lit(0)).cast("double").alias("users"),

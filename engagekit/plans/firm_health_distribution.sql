@@ -68,8 +68,8 @@ WITH ev AS (
         CASE WHEN total_documents_uploaded > p_docs THEN 'upward'
              WHEN total_documents_uploaded < p_docs THEN 'downward'
              WHEN total_documents_uploaded = p_docs THEN 'flat' END AS total_documents_uploaded_trend,
-        CASE WHEN fb18 > p_fb18 THEN 'upward' WHEN fb18 < p_fb18 THEN 'downward'
-             WHEN fb18 = p_fb18 THEN 'flat' END AS average_feedback_score_trend,
+        CASE WHEN (fb18 + 500000) // 1000000 > (p_fb18 + 500000) // 1000000 THEN 'upward' WHEN (fb18 + 500000) // 1000000 < (p_fb18 + 500000) // 1000000 THEN 'downward'
+             WHEN (fb18 + 500000) // 1000000 = (p_fb18 + 500000) // 1000000 THEN 'flat' END AS average_feedback_score_trend,
         CASE WHEN qpu18 > p_qpu18 THEN 'upward' WHEN qpu18 < p_qpu18 THEN 'downward'
              WHEN qpu18 = p_qpu18 THEN 'flat' END AS average_queries_per_user_trend
     FROM prior

@@ -39,7 +39,7 @@ from engagekit.plans.models import EVENT_PARTITION, publish_model
 from engagekit.plans.schema_checks import assert_raw_schema
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
 from engagekit.sources.contracts import CONTRACTS, enforce_contract
-from engagekit.sources.tables import expose, overwrite_partitions, publish_table
+from engagekit.sources.tables import expose, finish_merge, merge_partitions, publish_table, table_exists
 
 S = DEFAULT_SETTINGS
 EVENT_COLUMNS = [c.split()[0] for c in CONTRACTS["events"].split(", ")]
@@ -75,10 +75,9 @@ def quarantine_events_job(spark: SparkSession, data_dir: str, settings: ReportSe
 # --- incremental engagement ------------------------------------------------------
 
 def _read_state(spark: SparkSession, path: str) -> dict:
-    try:
-        rows = spark.read.json(path).orderBy(F.col("run").desc()).limit(1).collect()
-    except Exception:
+    if not table_exists(spark, path):
         return {}
+    rows = spark.read.json(path).orderBy(F.col("run").desc()).limit(1).collect()
     return rows[0].asDict() if rows else {}
 
 
@@ -109,7 +108,8 @@ def engagement_restatement_merge_job(spark: SparkSession, data_dir: str, setting
     user-months touched by later deliveries, recomputes exactly those
     from all delivered events, and overwrites only the months they fall
     in.  The high-water mark of delivery time is recorded after each run;
-    a rerun finds nothing new and leaves the table unchanged.
+    a rerun restates at most the rows delivered at that very time and
+    leaves the table unchanged.
     """
     base = output_dir or new_output_dir(spark, "engagement_merge")
     table, state_path = f"{base}/fact_monthly_user_engagement", f"{base}/_state"
@@ -135,7 +135,9 @@ def merge_engagement_deliveries(spark: SparkSession, events: DataFrame, users: D
                               "fact_monthly_user_engagement")
         publish_table(df, table, partition_by=["activity_month"], key=["user_id", "activity_month"])
     else:
-        fresh = delivered.filter(F.col("ingested_at") > F.lit(hwm).cast("timestamp_ntz"))
+        finish_merge(spark, table, ["activity_month"])
+        # Rows may still arrive with the mark's own time, so these are taken again; that changes nothing.
+        fresh = delivered.filter(F.col("ingested_at") >= F.lit(hwm).cast("timestamp_ntz"))
         touched = (fresh.filter(F.col("user_id").isNotNull()
                                 & (F.col("activity_date") <= F.lit(settings.as_of)))
                    .select("user_id", F.trunc("activity_date", "month").alias("month")).distinct())
@@ -147,8 +149,8 @@ def merge_engagement_deliveries(spark: SparkSession, events: DataFrame, users: D
         current = spark.read.parquet(table).join(months, "activity_month", "left_semi")
         kept = current.join(updated.select("user_id", "activity_month"), ["user_id", "activity_month"],
                             "left_anti")
-        merged = materialize(kept.unionByName(updated.select(*kept.columns)), "engagement_merged")
-        overwrite_partitions(merged, table, ["activity_month"])
+        merged = kept.unionByName(updated.select(*kept.columns))
+        merge_partitions(merged, table, ["activity_month"])
     new_hwm = delivered.agg(F.max("ingested_at")).first()[0]
     _write_state(spark, state_path, {"run": (state.get("run") or 0) + 1,
                                      "high_water_mark": str(new_hwm)})
@@ -182,10 +184,9 @@ def daily_summary_incremental_job(spark: SparkSession, data_dir: str, settings:
 
 
 def _processed_batches(spark: SparkSession, log: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.schema("batch long").json(log).collect()}
-    except Exception:
+    if not table_exists(spark, log):
         return set()
+    return {r[0] for r in spark.read.schema("batch long").json(log).collect()}
 
 
 def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: str,
@@ -204,17 +205,15 @@ def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: s
     ing = F.col("ingested_at")
     delivered = (events if hi is None else events.filter(ing < ntz(hi))).filter(
         F.col("activity_date") <= F.lit(settings.as_of))
-    try:
-        current = spark.read.parquet(table)
-        current.limit(0).collect()
-    except Exception:
-        current = None
-    if current is None:
+    # A first build that was stopped left no success mark and starts anew.
+    if not table_exists(spark, f"{table}/_SUCCESS"):
         summary = daily_event_summary(delivered.drop("ingested_at"), settings)
         publish_table(enforce_contract(summary, "fact_daily_event_summary")
                       .withColumn("summary_month", F.date_format("activity_date", "yyyy-MM")),
                       table, partition_by=["summary_month"])
     else:
+        finish_merge(spark, table, ["summary_month"])
+        current = spark.read.parquet(table)
         in_batch = delivered if lo is None else delivered.filter(ing >= ntz(lo))
         ident = F.struct(*EVENT_IDENTITY).alias("_id")
         touched = materialize(in_batch.select(ident, "activity_date").distinct(), "daily_touched")
@@ -243,8 +242,8 @@ def merge_daily_batch(spark: SparkSession, events: DataFrame, table: str, log: s
         cur = current.join(months, "summary_month", "left_semi")
         kept = (cur.withColumn("_id", F.struct(*EVENT_IDENTITY))
                 .join(keys, ["_id", "activity_date"], "left_anti").drop("_id"))
-        merged = materialize(kept.unionByName(restated.select(*kept.columns)), "daily_merged")
-        overwrite_partitions(merged, table, ["summary_month"])
+        merged = kept.unionByName(restated.select(*kept.columns))
+        merge_partitions(merged, table, ["summary_month"])
     spark.createDataFrame([(batch,)], "batch long").write.mode("append").json(log)
 
 

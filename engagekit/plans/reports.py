@@ -158,9 +158,10 @@ def orphan_events_report(spark: SparkSession, data_dir: str, settings: ReportSet
 
 # --- firms and power users ------------------------------------------------------
 
-def firm_usage_summary_frame(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+def firm_usage_summary_frame(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
+                             keep_exact: bool = False) -> DataFrame:
     return firms.firm_usage_summary(engagement_detail(spark, data_dir, settings),
-                                    staged_firms(spark, data_dir, settings), settings)
+                                    staged_firms(spark, data_dir, settings), settings, keep_exact)
 
 
 def firm_health_distribution_report(spark: SparkSession, data_dir: str,
@@ -396,7 +397,7 @@ def feature_adoption_by_cohort_report(spark: SparkSession, data_dir: str, settin
 
 def account_expansion_signals_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
     """Firms whose active users stay above 90% of headcount for three months running."""
-    return firms.account_expansion_signals(firm_usage_summary_frame(spark, data_dir, settings))
+    return firms.account_expansion_signals(firm_usage_summary_frame(spark, data_dir, settings, keep_exact=True))
 
 
 def feedback_trend_by_event_kind_report(spark: SparkSession, data_dir: str,

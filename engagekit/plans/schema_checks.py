@@ -38,6 +38,16 @@ def compare_schema(table: str, actual: T.StructType, declared: T.StructType) ->
     return rows
 
 
+def compare_files(spark: SparkSession, table: str, files: list[str], declared: T.StructType) -> list[tuple]:
+    """Compare every file's own schema; a column's first deviation in any file counts for the table."""
+    found: dict[str, tuple] = {}
+    for file in sorted(files):
+        for row in compare_schema(table, spark.read.parquet(file).schema, declared):
+            if row[1] not in found or found[row[1]][4] == "ok":
+                found[row[1]] = row
+    return list(found.values())
+
+
 RAW_SCHEMA_REPORT = ("table_name string, column_name string, expected_type string, "
                      "actual_type string, status string")
 
@@ -46,13 +56,13 @@ def raw_schema_check(spark: SparkSession, data_dir: str, tables: list[str] | Non
     """One row per declared or delivered column of each raw table with its status."""
     rows = []
     for t in tables or list(RAW_SCHEMAS):
-        rows += compare_schema(t, read_as_delivered(spark, data_dir, t).schema, RAW_SCHEMAS[t])
+        rows += compare_files(spark, t, read_as_delivered(spark, data_dir, t).inputFiles(), RAW_SCHEMAS[t])
     return spark.createDataFrame(rows, RAW_SCHEMA_REPORT)
 
 
 def assert_raw_schema(spark: SparkSession, data_dir: str, table: str) -> None:
     """Stop staging when a raw table drifted from its declared schema."""
-    bad = [r for r in compare_schema(table, read_as_delivered(spark, data_dir, table).schema,
-                                     RAW_SCHEMAS[table]) if r[4] != "ok"]
+    bad = [r for r in compare_files(spark, table, read_as_delivered(spark, data_dir, table).inputFiles(),
+                                    RAW_SCHEMAS[table]) if r[4] != "ok"]
     if bad:
         raise SchemaDriftError(f"{table}: {bad}")

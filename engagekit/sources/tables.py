@@ -10,6 +10,8 @@ incremental jobs restate the months that received late rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -85,6 +87,49 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at `path`, on any file system; other errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def merge_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of `path` that occur in `df`, in a way that a stop can't spoil.
+
+    The new partitions are written beside the table and noted in a journal
+    before the table is touched.  If the job stops halfway, `finish_merge`
+    puts them in place from there.
+    """
+    spark = df.sparkSession
+    number = _last_merge(spark, path)[0] + 1
+    pending = f"{path}_pending/{number}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(pending)
+    _note_merge(spark, path, number, pending)
+    overwrite_partitions(spark.read.parquet(pending), path, partition_by)
+    _note_merge(spark, path, number + 1, None)
+
+
+def finish_merge(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Complete a merge into `path` that was stopped; call it before reading the table to change it."""
+    number, pending = _last_merge(spark, path)
+    if pending:
+        overwrite_partitions(spark.read.parquet(pending), path, partition_by)
+        _note_merge(spark, path, number + 1, None)
+
+
+def _last_merge(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    journal = f"{path}_journal"
+    if not table_exists(spark, journal):
+        return 0, None
+    last = spark.read.schema("number long, pending string").json(journal).orderBy(F.desc("number")).first()
+    return (last["number"], last["pending"]) if last else (0, None)
+
+
+def _note_merge(spark: SparkSession, path: str, number: int, pending: str | None) -> None:
+    (spark.createDataFrame([(number, pending)], "number long, pending string").coalesce(1)
+     .write.mode("append").json(f"{path}_journal"))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of `path` that occur in `df` (dynamic overwrite of this write only)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

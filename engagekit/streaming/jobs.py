@@ -14,19 +14,17 @@ have passed that time.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import epoch_micros, hour_start, month_label, ntz, whole_number
 from engagekit.operators import validation
 from engagekit.operators.staging import stage_events
-from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize
+from engagekit.settings import DEFAULT_SETTINGS, ReportSettings
 from engagekit.sources.contracts import CONTRACTS
 from engagekit.sources.raw import RAW_SCHEMAS
-from engagekit.sources.tables import overwrite_partitions
-from engagekit.streaming.microbatch import (BATCH_COLUMN, check_batch_schema, earlier_batches,
+from engagekit.sources.tables import finish_merge, merge_partitions, table_exists
+from engagekit.streaming.microbatch import (BATCH_COLUMN, earlier_batches,
                                             read_event_stream, read_sink, run_available, write_batch)
 
 S = DEFAULT_SETTINGS
@@ -54,19 +52,15 @@ def _new_keys(spark: SparkSession, keys: DataFrame, sink: str, ddl: str, batch_i
     return keys.join(prev, keys.columns, "left_anti")
 
 
-def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str, batch_id: int,
-                      horizon_days: int) -> DataFrame:
+def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str,
+                      batch_id: int) -> DataFrame:
     """Flag `_repeat`: not the earliest delivery of its session id in this or an earlier batch.
 
-    Earlier sessions are read back only within `horizon_days` of this
-    batch's first delivery: re-deliveries come within that horizon.
+    A session counts as seen however long ago it was delivered.
     """
     w = Window.partitionBy("session_id").orderBy("ingested_at")
     first_here = batch.withColumn("_rn", F.row_number().over(w))
-    lo = batch.agg(F.min("ingested_at")).first()[0]
     prev = earlier_batches(spark, sessions_sink, SESSION_DDL, batch_id)
-    if lo is not None:
-        prev = prev.filter(F.col("ingested_at") >= ntz(lo - timedelta(days=horizon_days)))
     seen = prev.select("session_id").distinct().withColumn("_seen", F.lit(True))
     return (first_here.join(seen, "session_id", "left")
             .withColumn("_repeat", (F.col("_rn") > 1) | F.coalesce(F.col("_seen"), F.lit(False)))
@@ -76,17 +70,15 @@ def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str,
 # --- staging with quarantine --------------------------------------------------------
 
 def stage_events_stream(spark: SparkSession, landing_dir: str, users: DataFrame, output_dir: str,
-                        settings: ReportSettings = S, max_files_per_trigger: int = 1,
-                        horizon_days: int = 60) -> DataFrame:
+                        settings: ReportSettings = S, max_files_per_trigger: int = 1) -> DataFrame:
     """Stage the stream: clean rows to `events`, invalid rows to `quarantine` with a reason."""
     clean_sink, q_sink, s_sink, cp = _paths(output_dir, "events", "quarantine", "sessions", "_checkpoint")
     user_ids = users.select("user_id")
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         staged = kept(stage_events(batch, settings.run_ts, keep_ingested_at=True))
         flagged = _first_deliveries(spark, validation.known_user_flag(staged, user_ids),
-                                    s_sink, batch_id, horizon_days)
+                                    s_sink, batch_id)
         classified = kept(flagged.withColumn(
             "reason", validation.quarantine_reason(F.col("_known_user"), F.col("_repeat"), settings.as_of)))
         write_batch(validation.clean(classified, EVENT_COLUMNS), clean_sink, batch_id)
@@ -100,16 +92,15 @@ def stage_events_stream(spark: SparkSession, landing_dir: str, users: DataFrame,
 # --- session dedupe ---------------------------------------------------------------------
 
 def session_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                          max_files_per_trigger: int = 1, horizon_days: int = 60) -> DataFrame:
+                          max_files_per_trigger: int = 1) -> DataFrame:
     """Emit the first delivery of each session id; later deliveries are dropped."""
     sink, s_sink, cp = _paths(output_dir, "sessions_first", "sessions", "_checkpoint")
     raw_ddl = RAW_SCHEMAS["telemetry_events"]
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         b = kept(batch.withColumn("session_id", F.col("sessionid"))
                  .withColumn("ingested_at", F.col("ingestedat")))
-        firsts = _first_deliveries(spark, b, s_sink, batch_id, horizon_days).filter(~F.col("_repeat"))
+        firsts = _first_deliveries(spark, b, s_sink, batch_id).filter(~F.col("_repeat"))
         write_batch(firsts.select(*RAW_COLUMNS), sink, batch_id)
         write_batch(b.select("session_id", "ingested_at"), s_sink, batch_id)
 
@@ -144,7 +135,6 @@ def daily_event_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
     pair_ddl = "event_id string, activity_date date, userid string"
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         b = kept(_with_closing(batch))
         partial = (b.groupBy(F.col("eventid").alias("event_id"), "activity_date")
                    .agg(F.count_if("_counted").alias("event_rows"),
@@ -196,7 +186,6 @@ def daily_active_users_stream(spark: SparkSession, landing_dir: str, output_dir:
     pair_ddl = "activity_date date, userid string"
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         b = kept(_with_closing(batch))
         counted = b.filter(F.col("_counted") & F.col("userid").isNotNull())
         write_batch(_new_keys(spark, counted.select("activity_date", "userid"), pair_sink, pair_ddl, batch_id,
@@ -227,7 +216,6 @@ def delivery_monitor_stream(spark: SparkSession, landing_dir: str, output_dir: s
     lag = (epoch_micros("ingestedat") - epoch_micros("eventts")) / F.lit(1e6)
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         b = kept(batch.withColumn("hour_start", hour_start("ingestedat"))
                  .withColumn("_lag", lag))
         write_batch(b.groupBy("hour_start").agg(
@@ -264,7 +252,6 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
     table, cp = _paths(output_dir, "monthly_user_activity", "_checkpoint")
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        check_batch_schema(batch)
         partial = (batch.filter(F.col("userid").isNotNull())
                    .groupBy(F.col("userid").alias("user_id"), month_label("eventts").alias("activity_month"))
                    .agg(F.count(F.lit(1)).alias("p_rows"), F.max(F.to_date("eventts")).alias("p_last"),
@@ -274,11 +261,9 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
                         F.sum(whole_number("feedbackscore")).alias("p_fb_sum")))
         partial = kept(partial)
         months = partial.select("activity_month").distinct()
-        try:
-            current = spark.read.parquet(table).join(months, "activity_month", "left_semi")
-            current.limit(0).collect()
-        except Exception:
-            current = None
+        finish_merge(spark, table, ["activity_month"])
+        current = (spark.read.parquet(table).join(months, "activity_month", "left_semi")
+                   if table_exists(spark, table) else None)
         if current is None:
             merged = partial.select(
                 "user_id", "activity_month", F.col("p_rows").alias("event_rows"),
@@ -302,7 +287,7 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
                 (F.coalesce("feedbacks_submitted", F.lit(0)) + F.coalesce("p_fb_n", F.lit(0))).alias("feedbacks_submitted"),
                 (F.coalesce("feedback_sum", F.lit(0)) + F.coalesce("p_fb_sum", F.lit(0))).alias("feedback_sum"),
                 F.when(has, F.lit(batch_id).cast("long")).otherwise(F.col("last_batch")).alias("last_batch"))
-        overwrite_partitions(materialize(merged, "stream_merged"), table, ["activity_month"])
+        merge_partitions(merged, table, ["activity_month"])
 
     run_available(read_event_stream(spark, landing_dir, max_files_per_trigger), cp, process)
     t = spark.read.parquet(table)

@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from engagekit.plans.schema_checks import SchemaDriftError, compare_schema
+from engagekit.plans.schema_checks import SchemaDriftError, compare_files
 from engagekit.sources.raw import RAW_SCHEMAS
+from engagekit.sources.tables import table_exists
 
 BATCH_COLUMN = "batch_id"
+FILE_COLUMN = "_landing_file"
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -35,16 +37,14 @@ def read_event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return (spark.readStream.schema(RAW_SCHEMAS["telemetry_events"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
-            .parquet(landing_dir))
+            .parquet(landing_dir)
+            .withColumn(FILE_COLUMN, F.col("_metadata.file_path")))
 
 
 def check_batch_schema(batch: DataFrame, table: str = "telemetry_events") -> None:
     """Reject a micro-batch whose files differ from the declared schema."""
-    files = batch.inputFiles()
-    if not files:
-        return
-    actual = batch.sparkSession.read.parquet(*files).schema
-    bad = [r for r in compare_schema(table, actual, RAW_SCHEMAS[table]) if r[4] != "ok"]
+    files = [row[0] for row in batch.select(FILE_COLUMN).distinct().collect()]
+    bad = [r for r in compare_files(batch.sparkSession, table, files, RAW_SCHEMAS[table]) if r[4] != "ok"]
     if bad:
         raise SchemaDriftError(f"{table}: {bad}")
 
@@ -61,12 +61,9 @@ def earlier_batches(spark: SparkSession, sink: str, schema: T.StructType | str,
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(sink)
-        df.limit(0).collect()
-    except Exception:
+    if not table_exists(spark, sink):
         return spark.createDataFrame([], full)
-    return df.filter(F.col(BATCH_COLUMN) < batch_id)
+    return spark.read.schema(full).parquet(sink).filter(F.col(BATCH_COLUMN) < batch_id)
 
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> DataFrame:
@@ -74,12 +71,9 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> Dat
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(sink)
-        df.limit(0).collect()
-        return df
-    except Exception:
+    if not table_exists(spark, sink):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(sink)
 
 
 class BatchCache:
@@ -113,7 +107,8 @@ def run_available(stream: DataFrame, checkpoint_dir: str,
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         keep = BatchCache()
         try:
-            process(batch, batch_id, keep)
+            check_batch_schema(batch)
+            process(batch.drop(FILE_COLUMN), batch_id, keep)
         finally:
             keep.release()
 

@@ -59,7 +59,6 @@ JOBS = {
     "firm_health_transitions": reports.firm_health_transitions_report,
     "user_reactivation": reports.user_reactivation_report,
     "feature_adoption_by_cohort": reports.feature_adoption_by_cohort_report,
-    "account_expansion_signals": reports.account_expansion_signals_report,
     "feedback_trend_by_event_kind": reports.feedback_trend_by_event_kind_report,
 }
 
