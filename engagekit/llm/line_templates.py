@@ -9,9 +9,9 @@ branch of the tree is held in a task.
 
 Copies and edited copies of one document share lines without those lines being
 boilerplate.  Documents are therefore counted by *family*: copies mostly agree
-in how their lines begin, and a family is the smallest hash of a line's
-beginning.  A template is dropped if it occurs in enough families and these
-make up a fair part of its documents.
+in how their other lines begin, and a family is the two smallest hashes of
+these beginnings.  A template is dropped if it occurs in enough families and
+these make up a fair part of its documents.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def _lines(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray]:
 
 
 def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, template and beginning of every line; lines may have three templates.
+    """Text, line number, template and family of every line; lines may have three templates.
 
     Lines of fewer than LEAST_WORDS words have none, and neither have lines
     that are mostly variable fields, such as a row of numbers.
@@ -73,26 +73,41 @@ def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         found.append((np.flatnonzero(usable & (count >= LONG_LINE)), mix(branch + half + np.uint64(side + 1))))
     at = np.concatenate([lines for lines, _ in found])
     template = np.concatenate([keys[lines] for lines, keys in found])
-    return owner[at], number[at], template, leading[at]
+    return owner[at], number[at], template, _families(owner, mix(leading), count > 0)[at]
+
+
+def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """For each line, the two smallest beginnings among its text's other lines, as one hash."""
+    if not len(owner):
+        return leading
+    lines = np.flatnonzero(counted)
+    lines = lines[np.lexsort((leading[lines], owner[lines]))]
+    text, low = owner[lines], leading[lines]
+    fresh = np.ones(len(lines), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (low[1:] != low[:-1])
+    text, low = np.append(text[fresh], [-1] * 3), np.append(low[fresh], [np.uint64(0)] * 3)
+    begin = np.searchsorted(text[:-3], owner)
+    first, second, third = (np.where(text[begin + i] == owner, low[begin + i], np.uint64(0)) for i in range(3))
+    one = np.where(first == leading, second, first)
+    other = np.where((first == leading) | (second == leading), third, second)
+    return mix(one * np.uint64(0x9E3779B97F4A7C15) ^ other)
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
     """Every line's templates: doc_id, line (from 0), template, family."""
 
     def rows(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        owner, number, template, leading = _templates(texts)
-        family = np.full(len(texts), 0xFFFFFFFFFFFFFFFF, np.uint64)
-        np.minimum.at(family, owner, mix(leading))
+        owner, number, template, family = _templates(texts)
         return pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(owner)),
                                 "line": pa.array(number.astype(np.int32)),
                                 "template": pa.array(template.view(np.int64)),
-                                "family": pa.array(family[owner].view(np.int64))})
+                                "family": pa.array(family.view(np.int64))})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(over_texts(rows), "doc_id long, line int, template long, family long"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float = 0.3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float = 0.4) -> DataFrame:
     """Documents without the lines whose template recurs, and n_dropped, the number of lines taken out.
 
     A template recurs if it occurs in at least `min_families` families of

@@ -11,9 +11,10 @@ The path of the data:
    gives all its pairs.  A large one gives, for each member, the pair with the
    bucket's smallest node and with a few neighbours in an order that differs
    by band, so pairs grow in proportion to members.
-4. Every candidate is confirmed on the full sets.  First each node is compared
-   with its smallest partner; then only pairs that are still in different
-   groups are looked at, which skips the many pairs inside a group.
+4. Candidates are confirmed on the full sets in three rounds.  First each node
+   is compared with the partner it shares most bands with, then one pair for
+   every two groups found so far, then all pairs still in different groups.
+   The many pairs inside a group are never looked at.
 5. Connected components of the confirmed links are the duplicate groups.
 """
 
@@ -171,11 +172,11 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs a < b of nodes that share a band, each once."""
+    """Pairs a < b of nodes that share a band, each once, with the number of bands."""
     rows = nodes.select("node", "signature").mapInArrow(_band_rows, "bucket long, node long")
     # A stable order that differs from bucket to bucket, so that neighbours differ as well.
     in_buckets = rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "node"))
-    return in_buckets.mapInArrow(_bucket_pairs, "a long, b long").where("a < b").distinct()
+    return in_buckets.mapInArrow(_bucket_pairs, "a long, b long").where("a < b").groupBy("a", "b").agg(F.count("*").alias("bands"))
 
 
 def _same_sized(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -314,23 +315,42 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     owners = nodes.select("node", "doc_id").where("doc_id is not null")
     pairs = materialize(candidate_pairs(nodes), "near-duplicate-pairs")
 
-    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = materialize(confirm(nearest, docs, owners, shingle_words, percent), "near-duplicate-links")
-    groups = components(links)
+    def confirmed(chosen: DataFrame) -> DataFrame:
+        return materialize(confirm(chosen, docs, owners, shingle_words, percent), "near-duplicate-links")
+
+    def apart(groups: DataFrame) -> DataFrame:
+        """Pairs of different groups, with their groups."""
+        sides = [groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
+        return (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
+                .select("a", "b", "bands", F.coalesce("root_a", "a").alias("root_a"),
+                        F.coalesce("root_b", "b").alias("root_b")).where("root_a <> root_b"))
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after some more links; only groups that these join are looked at again."""
+        sides = [groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
+        between = (links.join(sides[0], "a", "left").join(sides[1], "b", "left")
+                   .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct())
+        joined = components(between).select(F.col("node").alias("old"), F.col("root").alias("new"))
+        known = groups.select("node", F.col("root").alias("old")).union(
+            links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            .join(groups, "node", "left_anti").select("node", F.col("node").alias("old")))
+        return materialize(known.join(joined, "old", "left")
+                           .select("node", F.coalesce("new", "old").alias("root")), "near-duplicate-groups")
+
+    partner = F.max_by("a", F.struct("bands", "a")).alias("a")
+    both = pairs.select("a", "b", "bands").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "bands"))
+    groups = components(confirmed(both.groupBy("b").agg(partner).select("a", "b")))
+
+    ends = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
+    best = apart(groups).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), F.struct("bands", "a", "b")).alias("pair"))
+    groups = merged(groups, confirmed(best.select("pair.a", "pair.b")))
 
-    def root(side: str) -> DataFrame:
-        return groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-
-    apart = (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
-             .where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
-             .join(nearest, ["a", "b"], "left_anti"))
     marks = nodes.select("node", "signature")
-    likely = (apart.join(marks.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
+    likely = (apart(groups).select("a", "b")
+              .join(marks.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
               .join(marks.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")
               .mapInArrow(lambda batches: _same_sized(batches, percent / 100), "a long, b long"))
-    likely = materialize(likely, "near-duplicate-rest")
-    more = materialize(confirm(likely, docs, owners, shingle_words, percent), "near-duplicate-more-links")
-    groups = components(links.union(more)) if not more.isEmpty() else groups
+    groups = merged(groups, confirmed(materialize(likely, "near-duplicate-rest")))
 
     labelled = (rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))
