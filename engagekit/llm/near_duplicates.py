@@ -9,8 +9,10 @@ The path of the data:
    ranks them.  A coordinate is the smallest rank, kept as one byte.
 3. Nodes that agree in a band of coordinates are candidates.  A small bucket
    gives all its pairs.  A large one gives, for each member, the pair with the
-   bucket's smallest node and with a few neighbours in an order that differs
-   by band, so pairs grow in proportion to members.
+   bucket's first node and with a few neighbours in an order that differs
+   by band, so pairs grow in proportion to members.  Large buckets that still
+   hold several groups after the second round below are split by further
+   coordinates, several times over, so that similar nodes meet in small ones.
 4. Candidates are confirmed on the full sets in three rounds.  First each node
    is compared with the partner it shares most bands with, then one pair for
    every two groups found so far, then all pairs still in different groups.
@@ -35,8 +37,13 @@ BANDS = 64
 BAND_ROWS = 6
 # Buckets up to this size give all their pairs.
 SMALL_BUCKET = 16
-# In larger buckets, partners per member beside the bucket's smallest node.
+# In larger buckets, partners per member beside the bucket's first node.
 NEIGHBOURS = 4
+# A larger bucket that holds several groups is split this many times, by so many further coordinates
+# each time; what is still too large is split again, up to SPLIT_LEVELS levels.
+SPLITS = 3
+SPLIT_ROWS = 4
+SPLIT_LEVELS = 3
 UNIVERSE_BITS = 20
 # A pair is left out before the exact test only if its estimate is this far below the threshold:
 # five standard deviations of an estimate from 256 coordinates.
@@ -135,7 +142,8 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs from rows sorted by bucket; a bucket may span batches.
 
-    Only a bucket's first node and its last few members are carried on, so
+    Members of large buckets are listed as well, as a pair of the node with
+    itself that names the bucket.  Only a bucket's first node and its last few members are carried on, so
     memory does not depend on the bucket's size.
     """
     tail_bucket = tail_node = np.zeros(0, np.int64)
@@ -166,17 +174,68 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         left.append(hubs[run[far]])
         right.append(node[far])
         a, b = np.concatenate(left), np.concatenate(right)
-        yield pa.record_batch({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
+        yield pa.record_batch({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b)),
+                               "bucket": pa.nulls(len(a), pa.int64())})
+        # The member that makes a bucket large brings the earlier ones along.
+        turns = fresh[place[fresh] == SMALL_BUCKET]
+        earlier = (turns[:, None] - np.arange(1, SMALL_BUCKET)).ravel()
+        crowd = np.concatenate([node[far], node[earlier], hubs[run[turns]]])
+        yield pa.record_batch({"a": pa.array(crowd), "b": pa.array(crowd), "bucket": pa.array(
+            np.concatenate([bucket[far], bucket[earlier], bucket[turns]]))})
         keep = np.flatnonzero(run == run[-1])[-(SMALL_BUCKET - 1):]
         tail_bucket, tail_node, tail_place, hub = bucket[keep], node[keep], place[keep], hubs[-1]
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs a < b of nodes that share a band, each once, with the number of bands."""
-    rows = nodes.select("node", "signature").mapInArrow(_band_rows, "bucket long, node long")
+def _meetings(rows: DataFrame) -> DataFrame:
+    """What rows of bucket and node lead to: pairs a < b with their number of buckets, and the
+    members of large buckets (a = b, with the bucket)."""
     # A stable order that differs from bucket to bucket, so that neighbours differ as well.
     in_buckets = rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "node"))
-    return in_buckets.mapInArrow(_bucket_pairs, "a long, b long").where("a < b").groupBy("a", "b").agg(F.count("*").alias("bands"))
+    return (in_buckets.mapInArrow(_bucket_pairs, "a long, b long, bucket long")
+            .where("a < b or bucket is not null").groupBy("a", "b", "bucket").agg(F.count("*").alias("bands")))
+
+
+def band_meetings(nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a band, and the members of large buckets."""
+    return _meetings(nodes.select("node", "signature").mapInArrow(_band_rows, "bucket long, node long"))
+
+
+def _split_rows(level: int):
+    """Put each node of a large bucket into one smaller bucket per split."""
+    draw = np.random.default_rng(1000 + level)
+    splits = [draw.choice(COORDINATES, SPLIT_ROWS, replace=False) for _ in range(SPLITS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1024):
+                part = batch.slice(low, 1024)
+                coordinates = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8)
+                coordinates = coordinates.reshape(-1, COORDINATES)
+                lists = part.column("buckets")
+                row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+                bucket = lists.flatten().to_numpy().view(np.uint64)
+                node = pa.array(part.column("node").to_numpy()[row])
+                for turn, places in enumerate(splits, 1):
+                    key = np.full(part.num_rows, turn, np.uint64)
+                    for place in places:
+                        key = key << np.uint64(8) | coordinates[:, place].astype(np.uint64)
+                    yield pa.record_batch({"bucket": pa.array(mix(bucket ^ mix(key)[row]).view(np.int64)),
+                                           "node": node})
+
+    return run
+
+
+def split_meetings(members: DataFrame, groups: DataFrame, nodes: DataFrame, level: int) -> DataFrame:
+    """Split large buckets whose members belong to several groups, and meet again in the parts."""
+    labelled = (members.join(groups, "node", "left")
+                .select("node", "bucket", F.coalesce("root", "node").alias("root")))
+    mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low <> high").select("bucket"))
+    # A node lies in few buckets, one per band and split, so its list stays short.
+    lists = (labelled.join(mixed, "bucket", "left_semi")
+             .groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
+    return _meetings(lists.join(nodes.select("node", "signature"), "node")
+                     .mapInArrow(_split_rows(level), "bucket long, node long"))
 
 
 def _same_sized(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -313,12 +372,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = materialize(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"),
                                                  F.first("signature").alias("signature")), "near-duplicate-nodes")
     owners = nodes.select("node", "doc_id").where("doc_id is not null")
-    pairs = materialize(candidate_pairs(nodes), "near-duplicate-pairs")
+    met = materialize(band_meetings(nodes), "near-duplicate-pairs")
+    pairs = met.where("a < b").select("a", "b", "bands")
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         return materialize(confirm(chosen, docs, owners, shingle_words, percent), "near-duplicate-links")
 
-    def apart(groups: DataFrame) -> DataFrame:
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of different groups, with their groups."""
         sides = [groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
         return (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
@@ -342,11 +402,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = components(confirmed(both.groupBy("b").agg(partner).select("a", "b")))
 
     ends = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
-    best = apart(groups).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), F.struct("bands", "a", "b")).alias("pair"))
+    best = apart(pairs, groups).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), F.struct("bands", "a", "b")).alias("pair"))
     groups = merged(groups, confirmed(best.select("pair.a", "pair.b")))
 
+    rest = apart(pairs, groups).select("a", "b")
+    for level in range(SPLIT_LEVELS):
+        members = met.where("a = b").select(F.col("a").alias("node"), "bucket")
+        if members.isEmpty():
+            break
+        met = materialize(split_meetings(members, groups, nodes, level), "near-duplicate-splits")
+        rest = rest.union(apart(met.where("a < b"), groups).select("a", "b"))
+
     marks = nodes.select("node", "signature")
-    likely = (apart(groups).select("a", "b")
+    likely = (rest.distinct()
               .join(marks.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
               .join(marks.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")
               .mapInArrow(lambda batches: _same_sized(batches, percent / 100), "a long, b long"))
