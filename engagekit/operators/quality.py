@@ -2,20 +2,17 @@
 
 Every check reads its table once: NULL counts of all columns come from a
 single aggregation, duplicate keys from one grouping on the key, accepted
-values from one grouping on the value.  Freshness checks reduce arrivals
-to hourly buckets before any ordering, so the only global ordering runs
-over a table of at most 24 rows per day.
+values from one grouping on the value.
 """
 
 from __future__ import annotations
 
-from calendar import monthrange
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import day_of_micros, epoch_micros, ntz
+from engagekit.functions.columns import epoch_micros, ntz
 
 US = 1_000_000
 
@@ -81,79 +78,3 @@ def source_freshness(table_name: str, df: DataFrame, ts_col: str, check_time: da
     return g.select(F.lit(table_name).alias("table_name"), F.col("newest_at").cast("timestamp_ntz"),
                     F.col("future_rows").cast("long"), age.alias("age_hours"),
                     F.when(age <= max_age_hours, "fresh").otherwise("stale").alias("status"))
-
-
-def daily_max_gaps(spark: SparkSession, arrivals: DataFrame, ts_col: str, first_day: date,
-                   last_day: date) -> DataFrame:
-    """Per day in [first_day, last_day]: the longest wait without an arrival, in seconds.
-
-    Measured at each arrival (time since the previous arrival, which may
-    be on an earlier day) and at the day's end (time since the last
-    arrival).  Arrivals after the end of `last_day` are ignored.  Gaps
-    inside an hour come from a window per hour; gaps across hours and day
-    ends from the per-hour (first, last) table.  The windows without a
-    partition run over per-hour and per-day tables, whose size is bounded
-    by the time span, not by the number of arrivals.
-    """
-    end_ts = ntz(datetime.combine(last_day + timedelta(days=1), datetime.min.time()))
-    a = (arrivals.select(F.col(ts_col).alias("t")).filter(F.col("t").isNotNull() & (F.col("t") <= end_ts))
-         .withColumn("u", epoch_micros("t"))
-         .withColumn("h", F.floor(F.col("u") / F.lit(3600 * US))))
-    w = Window.partitionBy("h").orderBy("u")
-    inside = a.withColumn("gap", F.col("u") - F.lag("u").over(w))
-    hours = inside.groupBy("h").agg(F.min("u").alias("first_u"), F.max("u").alias("last_u"),
-                                    F.max("gap").alias("inside_gap"))
-    hours = hours.withColumn("cross_gap", F.col("first_u") - F.lag("last_u").over(Window.orderBy("h")))
-    per_hour = hours.select(
-        day_of_micros("first_u").alias("d"),
-        F.greatest(F.col("inside_gap"), F.col("cross_gap")).alias("arrival_gap"),
-        "last_u")
-    per_day = per_hour.groupBy("d").agg(F.max("arrival_gap").alias("arrival_gap"),
-                                        F.max("last_u").alias("day_last_u"))
-    n_days = (last_day - first_day).days
-    days = spark.range(n_days + 1).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("d"))
-    # Days before the window stay in the table: their last arrival carries into its first days.
-    j = days.join(per_day, "d", "full")
-    wd = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = (j.withColumn("last_seen", F.max("day_last_u").over(wd))
-         .filter(F.col("d").between(F.lit(first_day), F.lit(last_day))))
-    day_end_u = epoch_micros(F.date_add("d", 1).cast("timestamp_ntz"))
-    metric = F.greatest(F.col("arrival_gap"), day_end_u - F.col("last_seen"))
-    return j.select(F.col("d").alias("bucket_date"), (metric / F.lit(float(US))).alias("gap_seconds"))
-
-
-def freshness_anomalies(spark: SparkSession, arrivals: DataFrame, ts_col: str, as_of: date,
-                        detection_days: int = 2, training_months: int = 2,
-                        sensitivity: float = 4.0) -> DataFrame:
-    """Flag detection days whose longest arrival gap is a spike against the training days.
-
-    Detection covers the `detection_days` ending at as_of; training the
-    `training_months` before them.  A spike is a gap above the training
-    mean plus `sensitivity` sample standard deviations.  With fewer than
-    two training days the status is 'insufficient_history'.  Severity is
-    warn only: the check never fails a run.
-    """
-    det_first = as_of - timedelta(days=detection_days - 1)
-    train_last = det_first - timedelta(days=1)
-    m = train_last.month - training_months
-    y = train_last.year + (m - 1) // 12
-    m = (m - 1) % 12 + 1
-    train_first = date(y, m, min(train_last.day, monthrange(y, m)[1])) + timedelta(days=1)
-    days = daily_max_gaps(spark, arrivals, ts_col, train_first, as_of)
-    # Training statistics ride along as window aggregates over the (bounded) day table.
-    in_training = (F.col("bucket_date") <= F.lit(train_last)) & F.col("gap_seconds").isNotNull()
-    training_gap = F.when(in_training, F.col("gap_seconds"))
-    everything = Window.partitionBy()
-    j = (days.select("bucket_date", "gap_seconds",
-                     F.count(training_gap).over(everything).alias("n"),
-                     F.avg(training_gap).over(everything).alias("m"),
-                     F.stddev_samp(training_gap).over(everything).alias("s"))
-         .filter(F.col("bucket_date") >= F.lit(det_first)))
-    enough = F.col("n") >= 2
-    mean = F.when(enough, F.col("m"))
-    std = F.when(enough, F.col("s"))
-    anomaly = F.coalesce(enough & (F.col("gap_seconds") > mean + F.lit(sensitivity) * std), F.lit(False))
-    return j.select("bucket_date", "gap_seconds", mean.alias("training_mean"),
-                    std.alias("training_stddev"), anomaly.alias("is_anomaly"),
-                    F.when(~enough, "insufficient_history").when(anomaly, "warn").otherwise("pass")
-                    .alias("status"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import quality
+from engagekit.operators.freshness import freshness_anomalies
 from engagekit.plans.loads import build_all_models_job
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, new_output_dir
 from engagekit.sources.contracts import ACCEPTED_VALUES, NOT_NULL
@@ -74,7 +75,7 @@ def table_tests(spark: SparkSession, name: str, df: DataFrame, settings: ReportS
             out.append(_outcome(name, "accepted_values", c, bad))
     ts = FRESHNESS_TESTS.get(name)
     if ts:
-        fresh = quality.freshness_anomalies(spark, df, ts, settings.as_of)
+        fresh = freshness_anomalies(spark, df, ts, settings.as_of)
         out.append(fresh.agg(
             F.count_if(F.col("is_anomaly")).alias("failures"),
             F.max(F.col("status") == "insufficient_history").alias("_ih")).select(

@@ -7,17 +7,17 @@ project's rules (reporting date, thresholds, tolerances).
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import approx, cohorts, engagement, events, firms, history, power_users
-from engagekit.operators import quality, usage
+from engagekit.operators import freshness, paths, quality, usage
 from engagekit.operators.dedupe import dedupe_events
 from engagekit.plans.inputs import raw, staged_events, staged_firms, staged_users
 from engagekit.plans.models import engagement_detail
-from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, new_output_dir
+from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
 from engagekit.sources.contracts import ACCEPTED_VALUES, NOT_NULL
 from engagekit.sources.raw import FRESHNESS_COLUMNS
 from engagekit.sources.tables import publish_table
@@ -353,7 +353,7 @@ def source_freshness_report(spark: SparkSession, data_dir: str, settings: Report
 
 def freshness_anomalies_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
     """Unusual gaps in event delivery in the last two days (warn only)."""
-    return quality.freshness_anomalies(spark, raw(spark, data_dir, "telemetry_events"), "ingestedat",
+    return freshness.freshness_anomalies(spark, raw(spark, data_dir, "telemetry_events"), "ingestedat",
                                        settings.as_of)
 
 
@@ -362,11 +362,32 @@ def directory_freshness_anomalies_report(spark: SparkSession, data_dir: str,
     """Unusual gaps in updates of the user directory and CRM accounts (warn only)."""
     frames = []
     for t in ("app_users", "crm_firms"):
-        r = quality.freshness_anomalies(spark, raw(spark, data_dir, t), FRESHNESS_COLUMNS[t], settings.as_of)
+        r = freshness.freshness_anomalies(spark, raw(spark, data_dir, t), FRESHNESS_COLUMNS[t], settings.as_of)
         frames.append(r.select(F.lit(t).alias("table_name"), "*"))
     return _union(frames)
 
 
+def freshness_backtest_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
+                              first_run: date = date(2023, 7, 2)) -> DataFrame:
+    """Outcome of the delivery check on each past day, to choose bucket size and direction."""
+    return freshness.freshness_backtest(spark, raw(spark, data_dir, "telemetry_events"), "ingestedat",
+                                        first_run, settings.as_of)
+
+
+# --- behaviour ----------------------------------------------------------------------
+
+def feature_paths_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Which feature users turn to next within a day, how often and how soon."""
+    events = deduplicated_events(spark, data_dir, settings)
+    return paths.feature_paths(materialize(paths.feature_steps(events, settings.as_of), "feature-steps"))
+
+
+def power_user_drivers_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """How much likelier users of each event kind are to become power users the next month."""
+    return paths.power_user_drivers(hybrid_power_users_report(spark, data_dir, settings),
+                                    staged_events(spark, data_dir, settings), settings.as_of)
+
+
 # --- account risk -------------------------------------------------------------------
 
 def firm_deactivation_risk_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
