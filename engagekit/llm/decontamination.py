@@ -5,9 +5,10 @@ first.  The CGK embedding walks over a sequence of words and copies each word
 one or more times, moving on when a random bit of the word says so.  Walks with
 the same bits over two similar sequences soon fall into step again after an
 edit, so their outputs differ in few places.  Windows of each item's length
-are compared at a few sampled places of the walk; several repetitions with
-other bits and places reach the wanted recall.  Candidates are then confirmed
-by exact edit distance over words.
+are compared at a few sampled places of the walk.  Several repetitions with
+other bits and places reach the wanted recall; their walks begin at words spread
+evenly over the window, so edits may sit anywhere in it.  Candidates are then
+confirmed by exact edit distance over words.
 
 Before any walk, windows are dropped that cannot match.  An edit breaks at most
 two pairs of neighbouring words, so a match still holds most of the item's
@@ -16,7 +17,7 @@ pairs close together, which few places of other texts do.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +29,10 @@ from engagekit.llm.textbatch import PLAIN_WORDS, Texts, as_texts, fold_accents,
 
 REPETITIONS = 24
 SAMPLES = 3
-# Walks are followed this far; places are sampled from this part.
+# Steps of a walk, about two a word; places are sampled from these.
 WALK = 24
+# The last repetition's walk begins this many words before the window's end, so it rarely runs past it.
+LAST_WORDS = 16
 # Items are handled in blocks of this many, each sent to every task.
 BLOCK_ITEMS = 5_000
 # Windows walked at a time.
@@ -83,7 +86,7 @@ class ItemIndex:
 
     def keys(self, words: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Hash of the sampled places of each window's walk, one row per repetition."""
-        at = np.tile(start, (REPETITIONS, 1))
+        at = start + np.arange(REPETITIONS)[:, None] * np.maximum(length - LAST_WORDS, 0) // (REPETITIONS - 1)
         key = np.arange(REPETITIONS, dtype=np.uint64)[:, None] << np.uint64(32) | length.astype(np.uint64)
         bit = np.arange(REPETITIONS, dtype=np.uint64)[:, None] * np.uint64(WALK)
         for step in range(WALK):
@@ -116,7 +119,7 @@ class ItemIndex:
             return []
         windows = np.concatenate(found)
         end = np.minimum(windows + length, first[np.searchsorted(first, windows, side="right")])
-        agreed: Counter[tuple[int, int]] = Counter()
+        agreed: set[tuple[int, int]] = set()
         for low in range(0, len(windows), WINDOWS):
             part = slice(low, low + WINDOWS)
             keys = self.keys(words, windows[part], end[part], length[part])
@@ -124,30 +127,56 @@ class ItemIndex:
             last_key = np.searchsorted(self.buckets, keys, side="right")
             for repetition, i in np.argwhere(last_key > first_key).tolist():
                 for item in self.owners[first_key[repetition, i]:last_key[repetition, i]].tolist():
-                    agreed[item, int(windows[low + i])] += 1
+                    agreed.add((item, int(windows[low + i])))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for (number, start), _ in agreed.most_common():
-            text = int(np.searchsorted(first, start, side="right")) - 1
+        for number, text, low, high in self.regions(sorted(agreed), first):
             item = self.items[number].words
-            most = self.allowed(len(item))
-            if best.get((text, number), (most + 1,))[0] == 0:
-                continue
-            distance, length = nearest_prefix(item, words[start:min(start + len(item) + most, int(first[text + 1]))])
-            if distance <= most:
-                found = (distance, start - int(first[text]), start - int(first[text]) + length)
-                best[text, number] = min(best.get((text, number), found), found)
+            distance, begin, stop = nearest_part(item, words[low:high])
+            if distance <= self.allowed(len(item)):
+                offset = low - int(first[text])
+                match = (distance, offset + begin, offset + stop)
+                best[text, number] = min(best.get((text, number), match), match)
         return [(text, number, start, end, distance)
                 for (text, number), (distance, start, end) in sorted(best.items())]
 
+    def regions(self, agreed: list[tuple[int, int]], first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item number, text, first word and end of the parts of texts where agreeing windows place an item.
+
+        Words added or left out before the place of agreement shift a window
+        against its match, so a part reaches further by the allowed edits on
+        both sides.  Parts that overlap are joined.
+        """
+        last: tuple[int, int, int, int] | None = None
+        for number, start in agreed:
+            text = int(np.searchsorted(first, start, side="right")) - 1
+            length = len(self.items[number].words)
+            most = self.allowed(length)
+            low, high = max(start - most, int(first[text])), min(start + length + 2 * most, int(first[text + 1]))
+            if last and last[:2] == (number, text) and low <= last[3]:
+                last = (number, text, last[2], high)
+                continue
+            if last:
+                yield last
+            last = (number, text, low, high)
+        if last:
+            yield last
+
+
+def nearest_part(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Smallest edit distance between the item and any part of the words, and that part's start and end."""
+    distance, end = _nearest_end(item, words, np.zeros(len(words) + 1, np.int64))
+    # Read backwards from its end, the part is a beginning.
+    back = words[max(0, end - len(item) - distance):end][::-1]
+    return distance, end - _nearest_end(item[::-1], back, np.arange(len(back) + 1))[1], end
+
 
-def nearest_prefix(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
-    """Smallest edit distance between the item and a beginning of the window, and that beginning's length."""
-    places = np.arange(len(window) + 1)
-    row = places.copy()
+def _nearest_end(item: np.ndarray, words: np.ndarray, row: np.ndarray) -> tuple[int, int]:
+    """Smallest edit distance and the end it is reached at; `row` is the cost of starting at each place."""
+    places = np.arange(len(words) + 1)
     for i, word in enumerate(item, 1):
         step = np.empty_like(row)
         step[0] = i
-        step[1:] = np.minimum(row[:-1] + (window != word), row[1:] + 1)
+        step[1:] = np.minimum(row[:-1] + (words != word), row[1:] + 1)
         # Insertions: each place may be reached from any place before it, one edit a word.
         row = np.minimum.accumulate(step - places) + places
     return int(row.min()), int(row.argmin())
