@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.sampling import bounded_sample
+from engagekit.llm.sampling import bounded_sample_per_label
 from engagekit.llm.textbatch import Texts, over_texts
 
 UNDETERMINED = "und"
@@ -88,13 +88,14 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, most_rows: int = 20_000) -> LanguageModel:
-    """Learn the filter from text and non-NULL lang of at most about `most_rows` documents.
+    """Learn the filter from text and non-NULL lang of at most about `most_rows` documents a language.
 
+    A language with fewer documents is learned from all of them, however many others there are.
     The n-grams brought to the driver are bounded: at most 1 / LEAST_SHARE
     of them can pass the least share in each language.
     """
-    rows = bounded_sample(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
-                          "doc_id", most_rows)
+    rows = bounded_sample_per_label(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
+                                    "doc_id", "lang", most_rows)
 
     def count(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         codes, owner = _grams(texts)

@@ -21,3 +21,17 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if there <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit(11), key), F.lit(1 << 30)) < int(most / there * (1 << 30)))
+
+
+def bounded_sample_per_label(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """About `most` rows of each label chosen by a hash of `key`; labels with no more rows keep them all.
+
+    Only labels with more rows are brought to the driver.  The same rows are
+    chosen on every run and however the table is split.
+    """
+    large = rows.groupBy(label).count().where(F.col("count") > most).collect()
+    if not large:
+        return rows
+    limits = F.create_map(*[F.lit(v) for name, there in large for v in (name, int(most / there * (1 << 30)))])
+    limit = F.coalesce(limits[F.col(label)], F.lit(1 << 30))
+    return rows.where(F.pmod(F.xxhash64(F.lit(11), key), F.lit(1 << 30)) < limit)
