@@ -11,7 +11,9 @@ Copies and edited copies of one document share lines without those lines being
 boilerplate.  Documents are therefore counted by *family*: copies mostly agree
 in how their other lines begin, and a family is the two smallest hashes of
 these beginnings.  A template is dropped if it occurs in enough families and
-these make up a fair part of its documents.
+these make up a fair part of its documents.  A much-copied document must not save
+a line that recurs elsewhere, so a template also goes if this holds for the
+different texts that have nothing in common with its largest family.
 """
 
 from __future__ import annotations
@@ -52,8 +54,8 @@ def _lines(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray]:
     return np.repeat(np.arange(len(texts)), owned), Words(start, end, hashes, first), np.diff(fields[first])
 
 
-def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, template and family of every line; lines may have three templates.
+def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, line number, template and both hashes of the family of every line; lines may have three templates.
 
     Lines of fewer than LEAST_WORDS words have none, and neither have lines
     that are mostly variable fields, such as a row of numbers.
@@ -73,13 +75,14 @@ def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         found.append((np.flatnonzero(usable & (count >= LONG_LINE)), mix(branch + half + np.uint64(side + 1))))
     at = np.concatenate([lines for lines, _ in found])
     template = np.concatenate([keys[lines] for lines, keys in found])
-    return owner[at], number[at], template, _families(owner, mix(leading), count > 0)[at]
+    one, other = _families(owner, mix(leading), count > 0)
+    return owner[at], number[at], template, one[at], other[at]
 
 
-def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """For each line, the two smallest beginnings among its text's other lines, as one hash."""
+def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the two smallest beginnings among its text's other lines; 0 where there is none."""
     if not len(owner):
-        return leading
+        return leading, leading
     lines = np.flatnonzero(counted)
     lines = lines[np.lexsort((leading[lines], owner[lines]))]
     text, low = owner[lines], leading[lines]
@@ -90,21 +93,44 @@ def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> np
     first, second, third = (np.where(text[begin + i] == owner, low[begin + i], np.uint64(0)) for i in range(3))
     one = np.where(first == leading, second, first)
     other = np.where((first == leading) | (second == leading), third, second)
-    return mix(one * np.uint64(0x9E3779B97F4A7C15) ^ other)
+    return one, other
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """Every line's templates: doc_id, line (from 0), template, family."""
+    """Every line's templates: doc_id, copy (a hash of the text), line (from 0), template, one and other (the family)."""
 
     def rows(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        owner, number, template, family = _templates(texts)
+        owner, number, template, one, other = _templates(texts)
         return pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(owner)),
+                                "copy": batch.column("copy").take(pa.array(owner)),
                                 "line": pa.array(number.astype(np.int32)),
                                 "template": pa.array(template.view(np.int64)),
-                                "family": pa.array(family.view(np.int64))})
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(over_texts(rows), "doc_id long, line int, template long, family long"))
+                                "one": pa.array(one.view(np.int64)), "other": pa.array(other.view(np.int64))})
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        F.xxhash64(F.col("text").cast("string")).alias("copy"))
+            .mapInArrow(over_texts(rows), "doc_id long, copy long, line int, template long, one long, other long"))
+
+
+def _recurring(lines: DataFrame, min_families: int, min_part: float) -> DataFrame:
+    """Templates that recur across unrelated texts."""
+    copies = lines.groupBy("template", "one", "other", "copy").agg(F.count_distinct("doc_id").alias("documents"))
+    families = copies.groupBy("template", "one", "other").agg(F.count("*").alias("texts"), F.sum("documents").alias("documents"))
+    totals = (families.groupBy("template")
+              .agg(F.count("*").alias("families"), F.sum("documents").alias("documents"),
+                   F.max(F.struct("documents", "one", "other")).alias("largest"))
+              .where(F.col("families") >= min_families))
+    varied = F.col("families") >= min_part * F.col("documents")
+    related = F.expr("(one = largest.one and other = largest.other) or (one != 0 and one in (largest.one, largest.other))"
+                     " or (other != 0 and other in (largest.one, largest.other))")
+    # `edited` copies share one of the two hashes.  If edits strike both alike, a quarter of this many copies share none.
+    strays = F.col("edited") * F.col("edited") / F.col("largest.documents")
+    apart = (families.join(totals.where(~varied).select("template", "largest"), "template")
+             .groupBy("template", "largest")
+             .agg(F.count_if(~related).alias("families"), F.sum(F.when(related, 0).otherwise(F.col("texts"))).alias("texts"),
+                  (F.sum(F.when(related, F.col("documents")).otherwise(0)) - F.col("largest.documents")).alias("edited"))
+             .where((F.col("families") >= min_part * F.col("texts")) & (F.col("families") >= min_families + strays)))
+    return totals.where(varied).select("template").union(apart.select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float = 0.4) -> DataFrame:
@@ -112,19 +138,14 @@ def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float
 
     A template recurs if it occurs in at least `min_families` families of
     documents and there is a family for every 1 / `min_part` documents or
-    fewer.  All its lines go, the first one too.  Other lines stay as they
+    fewer, or for as many different texts apart from the largest family.  All its lines go, the first one too.  Other lines stay as they
     are, in order; a NULL or empty text is left alone.  Rows that repeat a
     doc_id lose a line number only if each row's own line recurs.  All other
     columns pass through, except an earlier n_dropped.
     """
     docs = docs.drop("n_dropped")
     lines = materialize(line_templates(docs), "line-templates")
-    per_family = lines.groupBy("template", "family").agg(F.count_distinct("doc_id").alias("documents"))
-    recurring = (per_family.groupBy("template")
-                 .agg(F.count("*").alias("families"), F.sum("documents").alias("documents"))
-                 .where((F.col("families") >= min_families)
-                        & (F.col("families") >= min_part * F.col("documents"))).select("template"))
-    dropped = (lines.select("doc_id", "line", "template").join(recurring, "template")
+    dropped = (lines.select("doc_id", "line", "template").join(_recurring(lines, min_families, min_part), "template")
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     kept = F.expr("array_join(filter(split(d.text, '\\n', -1), (x, i) -> not array_contains(r.dropped, i)), '\\n')")
     columns = [F.when(F.col("r.dropped").isNull(), F.col("d.text")).otherwise(kept).alias("text") if c == "text"
