@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a published vocabulary file.
 
-The encoder backtracks.  An Aho-Corasick automaton finds every vocabulary
-token inside a word in one pass.  From left to right the longest token is
+The encoder backtracks.  An Aho-Corasick automaton gives the longest vocabulary
+token at a place of a word.  From left to right the longest token is
 taken whose pair with the token before it is *compatible*: merging the two
 from scratch gives the same two tokens.  Compatibility is read off the merges
 that build the two tokens and kept in a table.  A sequence whose neighbours
@@ -16,26 +16,32 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
 import unicodedata
+from array import array
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm.textbatch import WHITESPACE, Texts, byte_values, over_texts, split_words
+from engagekit.llm.textbatch import Texts, over_texts
 
 VOCABULARY = "word_bpe_49k.json"
-# Words are remembered with their tokens, up to this many per Python worker.
-MOST_REMEMBERED = 400_000
+# Each Python worker remembers words with their tokens in a table of at most this many bytes.
+TABLE_BYTES = 64 << 20
+# Longer words are encoded each time they occur.
+LONGEST_REMEMBERED = 256
+# Compatible pairs are remembered up to this number.
+MOST_PAIRS = 400_000
+NONE = -1
 
 # How the vocabulary splits text into words, as its file states.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Runs without white space, told apart by case.
-_CHUNKS = byte_values(WHITESPACE, fold_case=False)
 
 
 def _byte_letters() -> list[str]:
@@ -45,20 +51,52 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class Remembered(dict):
-    """Results by key, computed on first use and dropped all at once when there are too many."""
+class Recent(dict):
+    """Results by key, computed on first use, within a bound on the bytes they take.
 
-    def __init__(self, compute, most: int = MOST_REMEMBERED):
+    When the newer half is full it becomes the older half, and results that
+    were not used since the last change are dropped.
+    """
+
+    def __init__(self, compute, most_bytes: int = TABLE_BYTES):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most = compute, most_bytes // 2
+        self.older: dict = {}
+        self.held = 0
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = found = self.compute(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if self.held > self.most:
+                self.older, self.held = dict(self), 0
+                self.clear()
+            self[key] = found
+            # A dictionary takes about 100 bytes an entry beside the key and the result.
+            self.held += 100 + sys.getsizeof(key) + sys.getsizeof(found)
         return found
 
 
+class Spelling:
+    """Texts by number: one blob with a table of offsets.  Each text ends in a space."""
+
+    def __init__(self, texts: list[str]):
+        parts = [f"{text} ".encode() for text in texts]
+        self.blob = np.frombuffer(b"".join(parts), np.uint8)
+        self.sizes = np.array([len(part) for part in parts])
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+
+    def rows(self, numbers: np.ndarray, first: np.ndarray) -> list[memoryview]:
+        """The texts of each row's numbers, joined by spaces; row i has numbers first[i] to first[i + 1]."""
+        sizes = self.sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(self.offsets[numbers] - ends[:-1], sizes)
+        places += np.arange(ends[-1])
+        written, at = memoryview(self.blob[places]), ends[first].tolist()
+        return [written[low:max(low, high - 1)] for low, high in zip(at[:-1], at[1:])]
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary with an end-of-word mark."""
 
@@ -73,25 +111,39 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.words = ahocorasick.Automaton()
+        # Tokens by their letters.  The mark is one more character, which no byte stands for.
+        found: dict[str, int] = {}
         for token, number in self.ids.items():
-            # The mark is one more character, which no byte stands for.
             plain = token.removesuffix(self.mark)
-            ends = token != plain
-            self.words.add_word(plain + "\n" * ends, (len(plain) + ends, token, number))
-        self.words.make_automaton()
+            found[plain + "\n" * (token != plain)] = number
+        for letters, number in found.items():
+            self.words.add_word(letters, number)
+        self.sizes = [0] * (max(found.values()) + 1)
+        # The longest token that begins each path of the automaton, and the next shorter one that begins each token.
+        self.begins: dict[str, int] = {"": NONE}
+        self.shorter = [NONE] * len(self.sizes)
+        for letters in sorted(found):
+            self.sizes[found[letters]] = len(letters)
+            for size in range(1, len(letters) + 1):
+                path = letters[:size]
+                if path not in self.begins:
+                    before = self.begins[path[:-1]]
+                    self.begins[path] = found.get(path, before)
+                    if path in found:
+                        self.shorter[found[path]] = before
+        self.longest = max(self.sizes)
         # Which two tokens each token is merged from, and at which rank.
         self.pieces = {left + right: (left, right, rank) for (left, right), rank in reversed(self.ranks.items())}
-        self.right_edge = Remembered(lambda token: self._edge(token, 1))
-        self.left_edge = Remembered(lambda token: self._edge(token, 0))
+        self.right_edge = Recent(lambda token: self._edge(token, 1))
+        self.left_edge = Recent(lambda token: self._edge(token, 0))
+        # Whether two tokens are compatible, by the left one's number times 65,536 plus the right one's.
+        self.fits: dict[int, bool] = {}
         texts = {**{number: token for token, number in self.ids.items()},
                  **{number: token for token, number in self.special.items()}}
-        parts = [texts.get(number, "") for number in range(max(texts) + 1)]
-        self.blob = " ".join(parts) + " "
-        self.offsets = np.concatenate([[0], np.cumsum([len(part) + 1 for part in parts])]).tolist()
-        self.fits = Remembered(self._fits, 1_000_000)
-        self.known = Remembered(self._word)
-        # By the hash of a chunk, as `encode` finds it.
-        self.chunks: dict[int, tuple[str, str]] = {}
+        self.texts = parts = [texts.get(number, "") for number in range(max(texts) + 1)]
+        self.tokens = Spelling(parts)
+        self.decimals = Spelling([str(number) for number in range(len(parts))])
+        self.known = Recent(self._word)
 
     def _symbols(self, token: str) -> list[str]:
         plain = token.removesuffix(self.mark)
@@ -120,115 +172,126 @@ class WordBpe:
             absorbed = self.pieces[token][2]
             token = self.pieces[token][side]
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
+    def compatible(self, one: str, other: str) -> bool:
         """False if some merge across the border comes before both sides are absorbed by merges of their own.
 
         Of equal merges the leftmost comes first.
         """
         ranks, none = self.ranks, len(self.ranks)
-        for left, left_absorbed in self.right_edge[pair[0]]:
-            for right, right_absorbed in self.left_edge[pair[1]]:
+        for left, left_absorbed in self.right_edge[one]:
+            for right, right_absorbed in self.left_edge[other]:
                 rank = ranks.get((left, right), none)
                 if rank < left_absorbed and rank <= right_absorbed and rank < none:
                     return False
         return True
 
+    def _fits(self, pair: int) -> bool:
+        if len(self.fits) >= MOST_PAIRS:
+            self.fits.clear()
+        self.fits[pair] = found = self.compatible(self.texts[pair >> 16], self.texts[pair & 0xFFFF])
+        return found
+
     def encode_word(self, word: str) -> list[int]:
         """Token numbers of one word, given in stand-in letters."""
         word += "\n"
-        starts: list[list[tuple[int, str, int]]] = [[] for _ in word]
-        for end, found in self.words.iter(word):
-            starts[end + 1 - found[0]].append(found)
-        dead = bytearray(len(word) + 1)
-        path: list[tuple[int, str, int]] = []
-        fits, before, at = self.fits, None, 0
-        while at < len(word):
-            choices = starts[at]
-            while choices:
-                choice = choices.pop()
-                if not dead[at + choice[0]] and (before is None or fits[before, choice[1]]):
-                    path.append(choice)
-                    at += choice[0]
-                    before = choice[1]
-                    break
-            else:
-                if not path:
-                    raise ValueError("the vocabulary lacks a byte of this word")
-                dead[at] = 1
-                at -= path.pop()[0]
-                before = path[-1][1] if path else None
-        return [number for _, _, number in path]
-
-    def _word(self, word: str) -> tuple[str, str]:
-        """Numbers and decoded text of a word, each followed by a space."""
-        numbers = self.encode_word("".join([self.letters[b] for b in word.encode()]))
-        return "".join([f"{number} " for number in numbers]), self.decode(numbers)
-
-    def _chunk(self, chunk: str) -> tuple[str, str]:
-        """The same for a run of characters without white space, which may hold several words."""
-        if "<|" in chunk and (mark := self.special_pattern.search(chunk)):
-            number = self.special[mark[0]]
-            sides = [self._chunk(chunk[:mark.start()]), (f"{number} ", self.decode([number])),
-                     self._chunk(chunk[mark.end():])]
-        else:
-            # Lower case letter by letter: a capital sigma has one small form, wherever it stands.
-            text = chunk.lower() if chunk.isascii() else (
-                unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
-            sides = [self.known[word] for word in _WORD.findall(text)]
-        return sides[0] if len(sides) == 1 else ("".join([s[0] for s in sides]), "".join([s[1] for s in sides]))
-
-    def decode(self, numbers: list[int]) -> str:
-        """The tokens' texts, each followed by a space."""
-        return "".join([self.blob[self.offsets[n]:self.offsets[n + 1]] for n in numbers])
-
-    def encode(self, texts: Texts) -> tuple[list[str], list[str]]:
-        """Each text's numbers and decoded form, both joined by single spaces.
-
-        Every different chunk of the texts is looked up once.
-        """
-        words = split_words(texts, _CHUNKS)
-        hashes, at, places = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.chunks) > MOST_REMEMBERED:
-            self.chunks.clear()
-        numbers, decoded = [], []
-        for key, start, end in zip(hashes.tolist(), words.start[at].tolist(), words.end[at].tolist()):
-            found = self.chunks.get(key)
-            if found is None:
-                found = self.chunks[key] = self._chunk(texts.data[start:end].tobytes().decode())
-            numbers.append(found[0])
-            decoded.append(found[1])
-        rows = [places[low:high].tolist() for low, high in zip(words.first[:-1], words.first[1:])]
-        return tuple(["".join([parts[i] for i in row])[:-1] for row in rows] for parts in (numbers, decoded))
+        reach, begins, sizes, known = self.words.longest_prefix, self.begins, self.sizes, self.fits.get
+        path: list[int] = []
+        dead: set[int] = set()
+        at, end = 0, len(word)
+        while at < end:
+            ahead = word[at:at + self.longest]
+            token = begins[ahead[:reach(ahead)]]
+            while True:
+                if token == NONE:
+                    # No token fits here: give this place up and shorten the token before it.
+                    if not path:
+                        raise ValueError("the vocabulary lacks a byte of this word")
+                    dead.add(at)
+                    token = path.pop()
+                    at -= sizes[token]
+                elif not (dead and at + sizes[token] in dead):
+                    if not path:
+                        break
+                    pair = path[-1] << 16 | token
+                    fits = known(pair)
+                    if fits or fits is None and self._fits(pair):
+                        break
+                token = self.shorter[token]
+            path.append(token)
+            at += sizes[token]
+        return path
+
+    def _word(self, word: str) -> bytes:
+        """Token numbers of a word, four bytes each."""
+        return array("I", self.encode_word("".join([self.letters[b] for b in word.encode()]))).tobytes()
+
+    def _numbers(self, text: str) -> list[bytes]:
+        """Token numbers of a text, word by word."""
+        if "<|" not in text:
+            return self._plain(text)
+        numbers, at = [], 0
+        for mark in self.special_pattern.finditer(text):
+            numbers += self._plain(text[at:mark.start()])
+            numbers.append(array("I", [self.special[mark[0]]]).tobytes())
+            at = mark.end()
+        return numbers + self._plain(text[at:])
+
+    def _plain(self, text: str) -> list[bytes]:
+        # Lower case letter by letter: a capital sigma has one small form, wherever it stands.
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        known = self.known
+        return [known[word] for word in _WORD.findall(text)]
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The token numbers of all texts in a row, and where each text's numbers begin (and the last ends)."""
+        data, at = texts.data.tobytes(), texts.offsets.tolist()
+        rows = [b"".join(self._numbers(data[low:high].decode())) for low, high in zip(at[:-1], at[1:])]
+        return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0] + [len(row) // 4 for row in rows])
 
 
 _loaded: dict[str, WordBpe] = {}
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256.
+def shared_vocabulary(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], WordBpe]:
+    """Copy a vocabulary file to the executors; the result loads it there, once per Python worker.
 
-    `vocabulary` is the path of the vocabulary file on the driver; by default
-    it is looked for in the folder that TOKENIZER_DIR names.  Spark copies it
-    to the executors.  The digests are of the decimal numbers joined by one
-    space and of the decoded text in UTF-8.  With `keep_ids`, the column
-    token_ids (array of int) comes along.  A NULL or empty text has no tokens.
+    `vocabulary` is the file's path on the driver; by default it is looked for
+    in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    docs.sparkSession.sparkContext.addFile(path)
+    spark.sparkContext.addFile(path)
     name = os.path.basename(path)
 
-    def encode(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+    def load() -> WordBpe:
         if name not in _loaded:
             _loaded[name] = WordBpe(SparkFiles.get(name))
-        numbers, decoded = _loaded[name].encode(texts)
+        return _loaded[name]
+
+    return load
+
+
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    `vocabulary` is the path of the vocabulary file, see `shared_vocabulary`.
+    The digests are of the decimal numbers joined by one space and of the
+    decoded text in UTF-8.  With `keep_ids`, the column token_ids (array of
+    int) comes along.  A NULL or empty text has no tokens.  Repeated rows stay,
+    other columns are left out, and an empty table gives an empty one.
+    """
+    load = shared_vocabulary(docs.sparkSession, vocabulary)
+
+    def encode(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+        bpe = load()
+        numbers, first = bpe.encode(texts)
         columns = {
             "doc_id": batch.column("doc_id"),
-            "n_tokens": pa.array([row.count(" ") + 1 if row else 0 for row in numbers], pa.int64()),
-            "ids_sha256": [hashlib.sha256(row.encode()).hexdigest() for row in numbers],
-            "decoded_sha256": [hashlib.sha256(row.encode()).hexdigest() for row in decoded],
+            "n_tokens": pa.array(np.diff(first), pa.int64()),
+            "ids_sha256": [hashlib.sha256(row).hexdigest() for row in bpe.decimals.rows(numbers, first)],
+            "decoded_sha256": [hashlib.sha256(row).hexdigest() for row in bpe.tokens.rows(numbers, first)],
         }
         if keep_ids:
-            columns["token_ids"] = pa.array([[*map(int, row.split())] for row in numbers], pa.list_(pa.int32()))
+            columns["token_ids"] = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(numbers.view("<i4")))
         return pa.record_batch(columns)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.bpe import encode_documents
 from engagekit.llm.decontamination import find_benchmark_items
+from engagekit.llm.infilling import fill_in_middle, restored
 from engagekit.llm.language import fit_languages, predict_languages
 from engagekit.llm.line_templates import drop_recurring_lines
 from engagekit.llm.masked_model import fit_masked_model, score_documents
 from engagekit.llm.near_duplicates import near_duplicate_groups
+from engagekit.llm.packing import pack_sequences, token_pieces
 from engagekit.llm.personal_data import find_personal_data, fit_field
 from engagekit.llm.sampling import training_fold
 from engagekit.llm.toxicity import fit_examples, score_toxicity
@@ -83,3 +85,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, card and phone numbers in every document."""
     docs = _table(spark, data_dir, "documents")
     return find_personal_data(docs, fit_field(docs))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 2,048, packed as tightly as possible."""
+    return pack_sequences(token_pieces(_table(spark, data_dir, "documents")))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document with its middle lines moved to the end, and of the text rebuilt from that."""
+    made = fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
