@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import sys
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -34,8 +34,12 @@ from engagekit.llm.textbatch import Texts, over_texts
 VOCABULARY = "word_bpe_49k.json"
 # Each Python worker remembers words with their tokens in a table of at most this many bytes.
 TABLE_BYTES = 64 << 20
+# What an entry takes beside the letters of its key and result.
+ENTRY_BYTES = 170
 # Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 256
+# Stands for a word's end among characters that stand for bytes.
+WORD_END = chr(256)
 # Compatible pairs are remembered up to this number.
 MOST_PAIRS = 400_000
 NONE = -1
@@ -43,6 +47,9 @@ NONE = -1
 # How the vocabulary splits text into words, as its file states.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
+# The same on bytes, for texts whose letters beyond ASCII are all letters.
+_SIMPLE_WORD = re.compile(rb"'(?:[stmd]|re|ve|ll)|[a-z\x80-\xff]+|[0-9]|[^\sa-z0-9\x80-\xff]+")
+
 
 def _byte_letters() -> list[str]:
     """The printable stand-in of each byte: itself if printable, else the next letter from 256 on."""
@@ -73,8 +80,7 @@ class Recent(dict):
                 self.older, self.held = dict(self), 0
                 self.clear()
             self[key] = found
-            # A dictionary takes about 100 bytes an entry beside the key and the result.
-            self.held += 100 + sys.getsizeof(key) + sys.getsizeof(found)
+            self.held += ENTRY_BYTES + len(key) + len(found)
         return found
 
 
@@ -111,11 +117,12 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.words = ahocorasick.Automaton()
-        # Tokens by their letters.  The mark is one more character, which no byte stands for.
+        # Tokens by their bytes, as characters up to 255.  The mark becomes one more character.
         found: dict[str, int] = {}
+        bytes_of = str.maketrans({letter: chr(byte) for byte, letter in enumerate(self.letters)})
         for token, number in self.ids.items():
             plain = token.removesuffix(self.mark)
-            found[plain + "\n" * (token != plain)] = number
+            found[plain.translate(bytes_of) + WORD_END * (token != plain)] = number
         for letters, number in found.items():
             self.words.add_word(letters, number)
         self.sizes = [0] * (max(found.values()) + 1)
@@ -143,7 +150,7 @@ class WordBpe:
         self.texts = parts = [texts.get(number, "") for number in range(max(texts) + 1)]
         self.tokens = Spelling(parts)
         self.decimals = Spelling([str(number) for number in range(len(parts))])
-        self.known = Recent(self._word)
+        self.known = Recent(self._numbers)
 
     def _symbols(self, token: str) -> list[str]:
         plain = token.removesuffix(self.mark)
@@ -192,8 +199,8 @@ class WordBpe:
         return found
 
     def encode_word(self, word: str) -> list[int]:
-        """Token numbers of one word, given in stand-in letters."""
-        word += "\n"
+        """Token numbers of one word, given as characters that stand for its bytes."""
+        word += WORD_END
         reach, begins, sizes, known = self.words.longest_prefix, self.begins, self.sizes, self.fits.get
         path: list[int] = []
         dead: set[int] = set()
@@ -221,31 +228,35 @@ class WordBpe:
             at += sizes[token]
         return path
 
-    def _word(self, word: str) -> bytes:
-        """Token numbers of a word, four bytes each."""
-        return array("I", self.encode_word("".join([self.letters[b] for b in word.encode()]))).tobytes()
+    def _numbers(self, word: bytes) -> bytes:
+        """Token numbers of one word, four bytes each."""
+        return array("I", self.encode_word(word.decode("latin-1"))).tobytes()
 
-    def _numbers(self, text: str) -> list[bytes]:
-        """Token numbers of a text, word by word."""
+    def _plain(self, text: str) -> list[bytes]:
+        """Token numbers of a text without special tokens, word by word."""
+        known = self.known
+        if not text.isascii():
+            # Lower case letter by letter: a capital sigma has one small form, wherever it stands.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            if not all(letter.isalpha() for letter in set(text) if letter > "\x7f"):
+                return [known[word.encode()] for word in _WORD.findall(text)]
+            return [known[word] for word in _SIMPLE_WORD.findall(text.encode())]
+        return [known[word] for word in _SIMPLE_WORD.findall(text.lower().encode())]
+
+    def _row(self, text: str) -> bytes:
+        """Token numbers of a text, four bytes each."""
         if "<|" not in text:
-            return self._plain(text)
+            return b"".join(self._plain(text))
         numbers, at = [], 0
         for mark in self.special_pattern.finditer(text):
-            numbers += self._plain(text[at:mark.start()])
-            numbers.append(array("I", [self.special[mark[0]]]).tobytes())
+            numbers += [*self._plain(text[at:mark.start()]), array("I", [self.special[mark[0]]]).tobytes()]
             at = mark.end()
-        return numbers + self._plain(text[at:])
-
-    def _plain(self, text: str) -> list[bytes]:
-        # Lower case letter by letter: a capital sigma has one small form, wherever it stands.
-        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        known = self.known
-        return [known[word] for word in _WORD.findall(text)]
+        return b"".join(numbers + self._plain(text[at:]))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token numbers of all texts in a row, and where each text's numbers begin (and the last ends)."""
         data, at = texts.data.tobytes(), texts.offsets.tolist()
-        rows = [b"".join(self._numbers(data[low:high].decode())) for low, high in zip(at[:-1], at[1:])]
+        rows = [self._row(data[low:high].decode()) for low, high in zip(at[:-1], at[1:])]
         return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0] + [len(row) // 4 for row in rows])
 
 
