@@ -45,7 +45,7 @@ def surrogate_key(*parts) -> Column:
 
 def whole_number(c) -> Column:
     """Round to a whole number, halves away from zero (2.5 -> 3, -2.5 -> -3)."""
-    return F.round(col_(c).cast("decimal(38,6)"), 0).cast("long")
+    return F.round(col_(c), 0).cast("long")
 
 
 def half_up_ratio(num, den, scale: int = 2, precision: int = 16) -> Column:

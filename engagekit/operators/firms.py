@@ -81,19 +81,15 @@ def growth_label(users_trend: Column, queries_trend: Column) -> Column:
             .otherwise("declining"))
 
 
-def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
-                       settings: ReportSettings = DEFAULT_SETTINGS,
-                       keep_exact: bool = False) -> DataFrame:
-    """Monthly usage, month-on-month trends, health and growth per active firm.
+def firm_months(usage: DataFrame, firms: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Unrounded monthly metrics of each active firm, zeros in months without users.
 
-    `engagement_detail` is monthly user engagement with its `month` and
-    `feedback_sum` detail columns; `firms` is the staged firm table.
+    `usage` is a `firm_monthly_rollup`.
     """
     spine = firm_month_spine(firms, settings).select("firm_id", "month", *FIRM_ATTRIBUTES)
-    usage = firm_monthly_rollup(engagement_detail)
     j = spine.join(usage, ["firm_id", "month"], "left")
     zero = F.lit(0).cast("long")
-    base = j.select(
+    return j.select(
         "firm_id", "month", *FIRM_ATTRIBUTES,
         F.coalesce("active_users", zero).alias("active_users"),
         F.coalesce("engaged_users", zero).alias("engaged_users"),
@@ -104,20 +100,19 @@ def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
                    F.lit(0).cast("decimal(38,18)")).alias("average_feedback_score"),
         exact_mean("total_queries", "active_users").alias("average_queries_per_user"),
     )
+
+
+def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
+                       settings: ReportSettings = DEFAULT_SETTINGS,
+                       keep_exact: bool = False) -> DataFrame:
+    """Monthly usage, month-on-month trends, health and growth per active firm.
+
+    `engagement_detail` is monthly user engagement with its `month` and
+    `feedback_sum` detail columns; `firms` is the staged firm table.
+    """
+    base = firm_months(firm_monthly_rollup(engagement_detail), firms, settings)
     w = Window.partitionBy("firm_id").orderBy("month")
-    prior = {m: F.coalesce(F.lag(m).over(w), F.lit(0)) for m in TREND_METRICS}
-    with_prior = base.select("*", *[prior[m].alias(f"prior_month_{m}") for m in TREND_METRICS])
-    # The feedback mean is a mean of rounded user means, so its last decimals say nothing.
-    exact = {"average_feedback_score": lambda c: F.round(c, 12)}
-    trended = with_prior.select(
-        "*", *[trend(*(exact.get(m, F.col)(c) for c in (m, f"prior_month_{m}"))).alias(f"{m}_trend")
-               for m in TREND_METRICS])
-    labelled = trended.select(
-        "*",
-        health_label(F.col("active_users"), F.col("firm_size"),
-                     F.col("average_queries_per_user_trend")).alias("firm_health"),
-        growth_label(F.col("active_users_trend"), F.col("total_queries_trend")).alias("firm_growth_trend"),
-    )
+    labelled = with_labels(base.select("*", *[F.lag(m).over(w).alias(f"prior_month_{m}") for m in TREND_METRICS]))
     if keep_exact:
         return labelled
     dec = {c: round_decimal(c) for c in
@@ -132,6 +127,23 @@ def firm_usage_summary(engagement_detail: DataFrame, firms: DataFrame,
             .select(*FIRM_SUMMARY_COLUMNS))
 
 
+def with_labels(months: DataFrame) -> DataFrame:
+    """Add trends, health and growth to firm months that carry their prior month's metrics (NULL counts as 0)."""
+    prior = {f"prior_month_{m}" for m in TREND_METRICS}
+    with_prior = months.select(*[F.coalesce(c, F.lit(0)).alias(c) if c in prior else c for c in months.columns])
+    # The feedback mean is a mean of rounded user means, so its last decimals say nothing.
+    exact = {"average_feedback_score": lambda c: F.round(c, 12)}
+    trended = with_prior.select(
+        "*", *[trend(*(exact.get(m, F.col)(c) for c in (m, f"prior_month_{m}"))).alias(f"{m}_trend")
+               for m in TREND_METRICS])
+    return trended.select(
+        "*",
+        health_label(F.col("active_users"), F.col("firm_size"),
+                     F.col("average_queries_per_user_trend")).alias("firm_health"),
+        growth_label(F.col("active_users_trend"), F.col("total_queries_trend")).alias("firm_growth_trend"),
+    )
+
+
 def firm_health_distribution(summary: DataFrame) -> DataFrame:
     """Firms and their active users per month, health label and growth label."""
     return (summary.groupBy("reporting_month", "firm_health", "firm_growth_trend")

@@ -72,10 +72,10 @@ def bucket_waits(spark: SparkSession, hours: DataFrame, first_day: date, last_da
                     (F.col("gap") / F.lit(float(SECOND))).alias("gap_seconds")))
 
 
-def training_start(last: date, months: int) -> date:
-    """The first of the days of the `months` months that end with `last`."""
-    years, month = divmod(last.year * 12 + last.month - 1 - months, 12)
-    return date(years, month + 1, min(last.day, monthrange(years, month + 1)[1])) + timedelta(days=1)
+def training_start(first_checked: date, months: int) -> date:
+    """The day `months` months before the first checked day; a missing day of the month becomes its last."""
+    years, month = divmod(first_checked.year * 12 + first_checked.month - 1 - months, 12)
+    return date(years, month + 1, min(first_checked.day, monthrange(years, month + 1)[1]))
 
 
 def is_anomaly(gap, mean, stddev, sensitivity: float, direction: str):
@@ -101,7 +101,7 @@ def freshness_anomalies(spark: SparkSession, arrivals: DataFrame, ts_col: str, a
     """
     det_first = as_of - timedelta(days=detection_days - 1)
     train_last = det_first - timedelta(days=1)
-    first = training_start(train_last, training_months)
+    first = training_start(det_first, training_months)
     buckets = bucket_waits(spark, hourly_waits(arrivals, ts_col, first, as_of), first, as_of, bucket_hours)
     # Training statistics ride along as window aggregates over the (bounded) bucket table.
     training_gap = F.when(F.col("bucket_date") <= F.lit(train_last), F.col("gap_seconds"))
@@ -128,7 +128,7 @@ def freshness_backtest(spark: SparkSession, arrivals: DataFrame, ts_col: str, fi
     Waits are worked out once for the whole span.  Each run date then joins
     the buckets of its own days, at most 24 a day.
     """
-    first = training_start(first_run - timedelta(days=detection_days), training_months)
+    first = training_start(first_run - timedelta(days=detection_days - 1), training_months)
     hours = hourly_waits(arrivals, ts_col, first, last_run)
     sized = [bucket_waits(spark, hours, first, last_run, size).where("gap_seconds is not null")
              .select("bucket_date", "gap_seconds", F.lit(size).cast("long").alias("bucket_hours"))
@@ -139,7 +139,7 @@ def freshness_backtest(spark: SparkSession, arrivals: DataFrame, ts_col: str, fi
     run = F.date_add(F.lit(first_run), F.col("id").cast("int"))
     train_last = F.date_sub("run_date", detection_days)
     days = (spark.range((last_run - first_run).days + 1).select(run.alias("run_date"))
-            .select("run_date", F.explode(F.sequence(F.date_add(F.add_months(train_last, -training_months), 1),
+            .select("run_date", F.explode(F.sequence(F.add_months(F.date_add(train_last, 1), -training_months),
                                                      F.col("run_date"))).alias("bucket_date"),
                     train_last.alias("train_last")))
     sizes = F.explode(F.array(*[F.lit(size).cast("long") for size in bucket_hours])).alias("bucket_hours")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import epoch_micros
-from engagekit.operators.ranking import exact_quantile
+from engagekit.operators.ranking import exact_median_by_ranges
 
 SECOND = 1_000_000
 
@@ -37,11 +37,14 @@ def feature_steps(events: DataFrame, as_of: date) -> DataFrame:
 
 
 def feature_paths(steps: DataFrame) -> DataFrame:
-    """Per pair of features: steps, users, share of the steps from the first one, and median seconds."""
+    """Per pair of features: steps, users, share of the steps from the first one, and median seconds.
+
+    `steps` is read several times, so pass a written table.
+    """
     pair = ["from_event_id", "to_event_id"]
     counts = (steps.groupBy(*pair, "user_id").agg(F.count("*").alias("n"))
               .groupBy(*pair).agg(F.sum("n").alias("steps"), F.count("*").alias("users")))
-    median = exact_quantile(steps, pair, "wait", 0.5, out_col="median")
+    median = exact_median_by_ranges(steps, pair, "wait")
     leaving = F.sum("steps").over(Window.partitionBy("from_event_id"))
     return (counts.join(median, pair)
             .select(*pair, "steps", "users", (F.col("steps") / leaving).alias("share"),

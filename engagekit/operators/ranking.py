@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import null_safe_join_condition
+from engagekit.settings import materialize
 
 
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
@@ -51,6 +52,44 @@ def exact_quantile(df: DataFrame, group_cols: list[str], value_col: str, p: floa
     return picked.select(*group_cols, value.alias(out_col))
 
 
+def exact_median_by_ranges(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
+                           bits: int = 12) -> DataFrame:
+    """Per group, the exact median of whole numbers (the mean of the middle two for an even count).
+
+    For groups with so many different values that even these should not meet in one task.  Values are
+    counted by range, at most 2 ** `bits` ranges a group; the ranges that hold the middle values are
+    split again until each is a single value.  `df` is read once per split, so pass a written table.
+    """
+    bounds = df.where(F.col(value_col).isNotNull()).agg(F.min(value_col), F.max(value_col)).first()
+    if bounds[0] is None:
+        return df.select(*group_cols, F.lit(None).cast("double").alias(out_col)).limit(0)
+    low, spread = bounds[0], bounds[1] - bounds[0]
+    group = F.struct(*group_cols)
+    rows = df.where(F.col(value_col).isNotNull()).select(group.alias("_group"), (F.col(value_col) - F.lit(low)).alias("_value"))
+    # Of each group, one or two wanted places: their range so far and how many values of that range come before them.
+    count = F.count("*")
+    wanted = (rows.groupBy("_group").agg(F.array_distinct(F.array(F.floor((count - 1) / 2), F.floor(count / 2))).alias("_places"))
+              .select("_group", F.explode("_places").alias("_place"), F.lit(0).cast("long").alias("_range"))
+              .withColumn("_before", F.col("_place")))
+    shift = max(0, -(-int(spread).bit_length() // bits)) * bits
+    while shift:
+        narrower = shift - bits
+        ranges = wanted.select("_group", "_range").distinct()
+        counts = (rows.select("_group", F.shiftright("_value", shift).alias("_range"), F.shiftright("_value", narrower).alias("_part"))
+                  .join(ranges, ["_group", "_range"], "left_semi").groupBy("_group", "_range", "_part").agg(F.count("*").alias("_rows")))
+        up_to = Window.partitionBy("_group", "_range").orderBy("_part")
+        counts = counts.withColumn("_end", F.sum("_rows").over(up_to))
+        wanted = (wanted.join(counts, ["_group", "_range"])
+                  .where((F.col("_before") < F.col("_end")) & (F.col("_before") >= F.col("_end") - F.col("_rows")))
+                  .select("_group", "_place", F.col("_part").alias("_range"),
+                          (F.col("_before") - F.col("_end") + F.col("_rows")).alias("_before")))
+        # Each split depends on the one before, so its plan is cut here; two rows a group are left.
+        wanted = materialize(wanted, "ranges")
+        shift = narrower
+    return (wanted.groupBy("_group").agg((F.avg("_range") + F.lit(low)).alias(out_col))
+            .select("_group.*", out_col))
+
+
 def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "rank",
               counts: DataFrame | None = None) -> DataFrame:
     """Add the rank of each row's value within its group, highest first (ties share, gaps follow).

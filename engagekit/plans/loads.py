@@ -292,7 +292,7 @@ def build_all_models_job(spark: SparkSession, data_dir: str, settings: ReportSet
            f"{base}/fact_monthly_user_engagement")
     record("fact_user_cohort_analysis",
            publish_model(user_cohort_analysis(events, users, settings), "fact_user_cohort_analysis",
-                         f"{base}/fact_user_cohort_analysis", spark, check_key=False),
+                         f"{base}/fact_user_cohort_analysis", spark),
            f"{base}/fact_user_cohort_analysis")
     record("firm_usage_summary",
            publish_model(firm_usage_summary(detail, firms, settings), "firm_usage_summary",

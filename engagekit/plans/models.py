@@ -41,8 +41,9 @@ WRITE_GUARDS: dict[str, list[str]] = {
     "power_user_insights": ["activity_month", "firm_id"],
 }
 
-# Keys whose NULL parts are values of their own (an event kind without a name).
-NULL_SAFE_KEYS = {"fact_daily_event_summary"}
+# Keys whose NULL parts are values of their own: an event kind without a name, a cohort
+# month without activity, users without a firm.
+NULL_SAFE_KEYS = {"fact_daily_event_summary", "fact_user_cohort_analysis"}
 
 # Partition column of written event tables (month of the event date).
 EVENT_PARTITION = "event_month"
@@ -54,8 +55,7 @@ PARTITIONS: dict[str, list[str]] = {
 }
 
 
-def publish_model(df: DataFrame, name: str, output_dir: str | None, spark: SparkSession,
-                  check_key: bool = True) -> DataFrame:
+def publish_model(df: DataFrame, name: str, output_dir: str | None, spark: SparkSession) -> DataFrame:
     """Enforce the contract of `name`, check constraints and write it; return the written rows."""
     df = enforce_contract(df, name)
     path = output_dir or new_output_dir(spark, name)
@@ -65,7 +65,7 @@ def publish_model(df: DataFrame, name: str, output_dir: str | None, spark: Spark
     if parts == ["summary_month"]:
         to_write = df.withColumn("summary_month", F.date_format("activity_date", "yyyy-MM"))
     written = publish_table(to_write, path, partition_by=parts,
-                            key=KEYS[name] if check_key else None, not_null=WRITE_GUARDS.get(name),
+                            key=KEYS[name], not_null=WRITE_GUARDS.get(name),
                             null_safe_key=name in NULL_SAFE_KEYS)
     return written.select(*columns)
 
@@ -124,10 +124,10 @@ def daily_event_summary_job(spark: SparkSession, data_dir: str,
 def user_cohort_analysis_job(spark: SparkSession, data_dir: str,
                              settings: ReportSettings = DEFAULT_SETTINGS,
                              output_dir: str | None = None) -> DataFrame:
-    """The cohort model as defined (its NULL-month rows repeat no key but carry NULL keys)."""
+    """The cohort model as defined; months without activity and missing firms are NULL parts of its key."""
     df = user_cohort_analysis(staged_events(spark, data_dir, settings),
                               staged_users(spark, data_dir, settings), settings)
-    return publish_model(df, "fact_user_cohort_analysis", output_dir, spark, check_key=False)
+    return publish_model(df, "fact_user_cohort_analysis", output_dir, spark)
 
 
 def engagement_detail(spark: SparkSession, data_dir: str,
@@ -143,13 +143,24 @@ def engagement_detail(spark: SparkSession, data_dir: str,
     return materialize(df, "engagement_detail") if written else df
 
 
+def published_engagement(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
+                         output_dir: str | None = None) -> DataFrame:
+    """Publish monthly engagement by month, with the exact feedback sums beside its columns, and read it back.
+
+    Firm means need the sums: the published means have two decimals.
+    """
+    df = engagement_detail(spark, data_dir, settings, written=False)
+    path = output_dir or new_output_dir(spark, "fact_monthly_user_engagement")
+    return publish_table(df, path, PARTITIONS["fact_monthly_user_engagement"], KEYS["fact_monthly_user_engagement"],
+                         WRITE_GUARDS["fact_monthly_user_engagement"]).select(*df.columns)
+
+
 def firm_usage_summary_job(spark: SparkSession, data_dir: str,
                            settings: ReportSettings = DEFAULT_SETTINGS,
                            output_dir: str | None = None,
                            engagement: DataFrame | None = None) -> DataFrame:
     """Monthly usage, trends, health and growth per active firm, published by month."""
-    eng = engagement if engagement is not None else engagement_detail(spark, data_dir, settings,
-                                                                      written=False)
+    eng = engagement if engagement is not None else published_engagement(spark, data_dir, settings)
     df = firm_usage_summary(eng, staged_firms(spark, data_dir, settings), settings)
     return publish_model(df, "firm_usage_summary", output_dir, spark)
 

@@ -179,7 +179,7 @@ def firm_size_history_job(spark: SparkSession, data_dir: str, settings: ReportSe
     """Write the type-2 headcount history, replacing the previous version of the table."""
     df = size_history(spark, data_dir)
     path = output_dir or new_output_dir(spark, "firm_size_history")
-    return publish_table(df, path, key=["firm_id", "valid_from"], mode="overwrite").select(*df.columns)
+    return publish_table(df, path, key=["firm_id", "valid_from"]).select(*df.columns)
 
 
 def _month_end_sizes(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
@@ -329,15 +329,24 @@ def accepted_value_violations_report(spark: SparkSession, data_dir: str,
                    for (t, c), v in RAW_ACCEPTED.items()])
 
 
-def key_constraint_violations_report(spark: SparkSession, data_dir: str,
-                                     settings: ReportSettings = S) -> DataFrame:
-    """Primary-key and not-null violations of the staged events, users and firms."""
+def key_constraint_violations_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
+                                     output_dir: str | None = None) -> DataFrame:
+    """Primary-key and not-null violations of the staged events, users and firms.
+
+    A staged table without violations is written to its folder under `output_dir`; one with any isn't.
+    """
     staged = {"events": staged_events(spark, data_dir, settings),
               "users": staged_users(spark, data_dir, settings),
               "firms": staged_firms(spark, data_dir, settings)}
     keys = {"events": "session_id", "users": "user_id", "firms": "firm_id"}
-    return _union([quality.key_constraint_violations(t, df, keys[t], NOT_NULL[t])
-                   for t, df in staged.items()])
+    found = materialize(_union([quality.key_constraint_violations(t, df, keys[t], NOT_NULL[t])
+                                for t, df in staged.items()]), "constraint_violations")
+    blocked = {row["table_name"] for row in found.where("violations > 0").select("table_name").distinct().collect()}
+    base = output_dir or new_output_dir(spark, "checked_tables")
+    for t, df in staged.items():
+        if t not in blocked:
+            publish_table(df, f"{base}/{t}", key=[keys[t]], not_null=NOT_NULL[t])
+    return found
 
 
 def _end_of(settings: ReportSettings) -> datetime:

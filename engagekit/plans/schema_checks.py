@@ -7,8 +7,17 @@ metadata), never rows.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from engagekit.sources.raw import RAW_SCHEMAS, read_as_delivered
 
@@ -38,11 +47,46 @@ def compare_schema(table: str, actual: T.StructType, declared: T.StructType) ->
     return rows
 
 
+def stored_schemas(spark: SparkSession, files: list[str]) -> list[tuple[str, T.StructType]]:
+    """The different schemas stored in Parquet files, each with the first file that has it.
+
+    One Spark job reads the files' footers in its tasks.  Files that only
+    Spark's own readers can open are read one by one from the driver.
+    """
+    if not files:
+        return []
+    listed = spark.createDataFrame([(file,) for file in files], "file string")
+    # A footer takes one or two small reads, so a task handles many of them.
+    tasks = max(1, min(len(files), max(spark.sparkContext.defaultParallelism, len(files) // 1000)))
+    read = listed.repartition(tasks).mapInArrow(_read_footers, "file string, stored string")
+    found = {row["stored"]: row["file"] for row in read.groupBy("stored").agg(F.min("file").alias("file")).collect()}
+    schemas = [(file, T.StructType.fromJson(json.loads(stored))) for stored, file in found.items() if stored]
+    if None in found:
+        schemas += [(row["file"], spark.read.parquet(row["file"]).schema)
+                    for row in read.where("stored is null").select("file").toLocalIterator()]
+    return sorted(schemas, key=lambda pair: pair[0])
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stored = []
+        for file in batch.column("file").to_pylist():
+            try:
+                # Local files may be listed with one slash, which the reader doesn't take for a location.
+                files, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+            except (pa.ArrowInvalid, OSError):
+                stored.append(None)
+                continue
+            with files.open_input_file(path) as opened:
+                stored.append(from_arrow_schema(pq.read_schema(opened), prefer_timestamp_ntz=True).json())
+        yield pa.record_batch({"file": batch.column("file"), "stored": pa.array(stored, pa.string())})
+
+
 def compare_files(spark: SparkSession, table: str, files: list[str], declared: T.StructType) -> list[tuple]:
     """Compare every file's own schema; a column's first deviation in any file counts for the table."""
     found: dict[str, tuple] = {}
-    for file in sorted(files):
-        for row in compare_schema(table, spark.read.parquet(file).schema, declared):
+    for _, schema in stored_schemas(spark, files):
+        for row in compare_schema(table, schema, declared):
             if row[1] not in found or found[row[1]][4] == "ok":
                 found[row[1]] = row
     return list(found.values())

@@ -1,7 +1,7 @@
 """Publishing tables: constraint checks, partitioned Parquet writes and merges.
 
-`publish_table` checks a table's key and not-null constraints in one
-aggregation pass and refuses to write when any is violated.  Tables are
+`publish_table` writes a table beside its place, checks its key and
+not-null constraints there, and puts it in place only if they hold.  Tables are
 written as Parquet partitioned by month so later reads prune to the
 months they need.  `overwrite_partitions` replaces only the partitions
 present in a DataFrame (dynamic partition overwrite), which is how
@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 
 class ConstraintError(ValueError):
@@ -57,30 +56,59 @@ def constraint_violations(df: DataFrame, key: list[str] | None, not_null: list[s
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   key: list[str] | None = None, not_null: list[str] | None = None,
-                  mode: str = "overwrite", null_safe_key: bool = False) -> DataFrame:
-    """Check constraints, then write `df` as Parquet at `path`; return the written table.
+                  null_safe_key: bool = False) -> DataFrame:
+    """Write `df` as Parquet at `path` if it keeps its constraints; return the written table.
 
-    The rows are persisted (memory, spilling to disk) between the check
-    and the write so the plan runs once; a lost executor's blocks are
-    recomputed from lineage.
+    The rows go to a folder beside `path` first, and NULLs are counted on the
+    way.  Then only the key columns are read again to find repeated keys.  A
+    violation leaves an older table at `path` as it is.
     """
-    checked = bool(key or not_null)
-    if checked:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    if not key and not not_null:
+        _write(df, path, partition_by)
+        return spark.read.parquet(path)
+    beside = f"{path.rstrip('/')}_pending-{uuid.uuid4().hex[:12]}"
+    nulls = Observation()
+    counted = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in not_null]) if not_null else df
     try:
-        if checked:
-            violations = constraint_violations(df, key, not_null, null_safe_key)
-            failed = {k: v for k, v in violations.items() if v}
-            if failed:
-                raise ConstraintError(f"not written, constraints violated: {failed}")
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        _write(counted, beside, partition_by)
+        violations = dict(nulls.get) if not_null else {}
+        written = spark.read.schema(df.schema).parquet(beside)
+        if key:
+            violations |= constraint_violations(written.select(*key), key, None, null_safe_key)
+        failed = {k: v for k, v in violations.items() if v}
+        if failed:
+            raise ConstraintError(f"not written, constraints violated: {failed}")
+        if table_exists(spark, path):
+            _write(written, path, partition_by)
+        else:
+            _rename(spark, beside, path)
     finally:
-        if checked:
-            df.unpersist()
-    return df.sparkSession.read.parquet(path)
+        _remove_own(spark, beside)
+    return spark.read.parquet(path)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, where = _file_system(spark, target)
+    files.mkdirs(where.getParent())
+    if not files.rename(spark._jvm.org.apache.hadoop.fs.Path(source), where):
+        raise OSError(f"could not move the written table to {target}")
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, if it is still there."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -89,8 +117,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was written at `path`, on any file system; other errors are raised."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+    files, where = _file_system(spark, path)
+    return files.exists(where)
 
 
 def merge_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

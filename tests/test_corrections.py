@@ -1,16 +1,20 @@
 """Cases worked out by hand: flat feedback, idle users, hidden drift, late repeats and stopped merges."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from engagekit.operators.firms import account_expansion_signals, firm_usage_summary
 from engagekit.operators.staging import stage_firms
+from engagekit.plans import models, reports
 from engagekit.plans.schema_checks import SchemaDriftError, assert_raw_schema, raw_schema_check
 from engagekit.settings import ReportSettings, new_output_dir
 from engagekit.sources import tables
 from engagekit.sources.raw import RAW_SCHEMAS
+from engagekit.sources.tables import ConstraintError, table_exists
 from engagekit.streaming.jobs import session_dedupe_stream
 
 SETTINGS = ReportSettings(as_of=date(2024, 3, 31), start=date(2024, 2, 1))
@@ -85,3 +89,37 @@ def test_stopped_merge_is_completed(spark, monkeypatch):
         tables.merge_partitions(spark.createDataFrame([("feb", 2)], "month string, n int"), table, ["month"])
     tables.finish_merge(spark, table, ["month"])
     assert sorted(tuple(r) for r in spark.read.parquet(table).select("month", "n").collect()) == [("feb", 2), ("jan", 1)]
+
+
+def test_training_starts_two_months_before_the_first_checked_day():
+    from engagekit.operators.freshness import training_start
+    assert training_start(date(2024, 3, 1), 2) == date(2024, 1, 1)
+    assert training_start(date(2024, 4, 30), 2) == date(2024, 2, 29)
+    assert training_start(date(2024, 1, 31), 2) == date(2023, 11, 30)
+
+
+def test_tables_with_violations_are_not_written(spark):
+    # Made-up directory rows; one user has no last name.
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, out = new_output_dir(spark, "violations"), new_output_dir(spark, "checked")
+    firms = spark.read.parquet(f"{source}/crm_firms.parquet")
+    text = {f.name: "x" for f in firms.schema if f.dataType.typeName() == "string" and f.name != "id__c"}
+    firms.na.fill(text).na.fill(1.0).withColumn("arr_in_usd__c", F.lit(1).cast("decimal(18,2)")).write.parquet(f"{folder}/crm_firms.parquet")
+    for table in ("app_users", "telemetry_events"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    found = reports.key_constraint_violations_report(spark, folder, output_dir=out)
+    bad = {r.table_name for r in found.where("violations > 0").collect()}
+    assert found.count() == 26 and bad == {"events", "users"}
+    assert table_exists(spark, f"{out}/firms") and not table_exists(spark, f"{out}/users")
+
+
+def test_a_repeated_cohort_key_blocks_the_write(spark):
+    out = new_output_dir(spark, "cohort-test")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = models.user_cohort_analysis_job(spark, source, output_dir=out)
+    count = rows.count()
+    # NULL parts of the key equal each other, so a row with NULLs must not come twice either.
+    double = rows.unionAll(rows.where("reporting_month is null").limit(1))
+    with pytest.raises(ConstraintError):
+        models.publish_model(double, "fact_user_cohort_analysis", out, spark)
+    assert spark.read.parquet(out).count() == count

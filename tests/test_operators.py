@@ -238,3 +238,17 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 def audit_stamp_col():
     from engagekit.functions.columns import audit_stamp
     return audit_stamp(RUN_TS).alias("a")
+
+
+def test_medians_by_ranges_are_exact(spark):
+    from statistics import median
+
+    from engagekit.operators.ranking import exact_median_by_ranges
+    draw = random.Random(21)
+    rows = [(draw.choice(["a", "b", None]), draw.choice([draw.randrange(-50, 50), draw.randrange(10**11)])) for _ in range(4000)]
+    rows += [("one", 7), ("two", 3), ("two", 8), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    expected = {g: median(v for h, v in rows if h == g and v is not None) for g in ("a", "b", None, "one", "two")}
+    for bits in (3, 12):
+        assert {r.g: r.median for r in exact_median_by_ranges(df, ["g"], "v", bits=bits).collect()} == expected
+    assert exact_median_by_ranges(df.where("v is null"), ["g"], "v").count() == 0

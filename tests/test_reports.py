@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from engagekit.plans import loads, models, reports
+from engagekit.plans import attribution, loads, models, reports
 from engagekit.plans.sql import available, load_sql
 from tests.sql_compare import assert_same
 
@@ -55,6 +55,8 @@ JOBS = {
     "source_freshness": reports.source_freshness_report,
     "freshness_anomalies": reports.freshness_anomalies_report,
     "directory_freshness_anomalies": reports.directory_freshness_anomalies_report,
+    "clean_attributed_events": attribution.clean_attributed_events_job,
+    "month_close_restatements": attribution.month_close_restatements_job,
     "quarantine_events": loads.quarantine_events_job,
     "firm_health_transitions": reports.firm_health_transitions_report,
     "user_reactivation": reports.user_reactivation_report,

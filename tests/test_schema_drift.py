@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.plans import models
-from engagekit.plans.schema_checks import SchemaDriftError, raw_schema_check
+from engagekit.plans.schema_checks import SchemaDriftError, compare_files, raw_schema_check, stored_schemas
 from engagekit.settings import new_output_dir
 
 
@@ -28,3 +28,16 @@ def test_drift_is_reported_and_blocks_staging(spark):
     with pytest.raises(SchemaDriftError):
         models.stage_users_job(spark, drifted)
     assert models.stage_firms_job(spark, drifted).count() > 0
+
+
+def test_one_drifted_file_among_many_is_found(spark):
+    folder = new_output_dir(spark, "many-files")
+    # Made-up drift for the test: one file of twenty lacks a column, another stores a number as text.
+    spark.range(2000).select("id", F.lit(1.5).alias("size"), F.current_date().alias("day")).repartition(20).write.parquet(folder)
+    spark.range(5).select("id", F.lit(1.5).alias("size")).coalesce(1).write.mode("append").parquet(folder)
+    spark.range(5).select("id", F.lit("x").alias("size"), F.current_date().alias("day")).coalesce(1).write.mode("append").parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    declared = spark.range(1).select("id", F.lit(1.5).alias("size"), F.current_date().alias("day")).schema
+    assert len(stored_schemas(spark, files)) == 3
+    found = {row[1]: row[4] for row in compare_files(spark, "t", files, declared)}
+    assert found == {"id": "ok", "size": "type_mismatch", "day": "missing"}
