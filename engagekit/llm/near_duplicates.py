@@ -7,17 +7,16 @@ The path of the data:
 2. A circulant MinHash signature describes each node.  One permutation
    scatters the shingles; a second, shifted by one place per coordinate,
    ranks them.  A coordinate is the smallest rank, kept as one byte.
-3. Nodes that agree in a band of coordinates are candidates.  A small bucket
-   gives all its pairs.  A large one gives, for each member, the pair with the
-   bucket's first node and with a few neighbours in an order that differs
-   by band, so pairs grow in proportion to members.  Large buckets that still
-   hold several groups after the second round below are split by further
-   coordinates, several times over, so that similar nodes meet in small ones.
-4. Candidates are confirmed on the full sets in three rounds.  First each node
-   is compared with the partner it shares most bands with, then one pair for
-   every two groups found so far, then all pairs still in different groups.
-   The many pairs inside a group are never looked at.
-5. Connected components of the confirmed links are the duplicate groups.
+3. Nodes that agree in a band of coordinates share a bucket.  Each member is
+   paired with the bucket's first node and with the one before it, in an order
+   that is the same in all bands, so pairs grow in proportion to nodes.
+4. Candidates are confirmed on the full sets: first two pairs per node, then
+   those that still lie in different groups.
+5. A bucket of more than three nodes doesn't give all its pairs.  If it holds
+   several groups after that, an exact join finds the links between them.  It
+   compares the rarest shingles of each set: two sets that are similar enough
+   share one of them, while a template that many documents share is left out.
+6. Connected components of the confirmed links are the duplicate groups.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.textbatch import Texts, mix, over_texts, shingles, split_words
@@ -35,21 +34,12 @@ from engagekit.settings import materialize
 COORDINATES = 256
 BANDS = 64
 BAND_ROWS = 6
-# Buckets up to this size give all their pairs.
-SMALL_BUCKET = 16
-# In larger buckets, partners per member beside the bucket's first node.
-NEIGHBOURS = 4
-# A larger bucket that holds several groups is split this many times, by so many further coordinates
-# each time; what is still too large is split again, up to SPLIT_LEVELS levels.
-SPLITS = 3
-SPLIT_ROWS = 4
-SPLIT_LEVELS = 3
+# A bucket of this many nodes gives all its pairs.
+WHOLE_BUCKET = 3
 UNIVERSE_BITS = 20
 # A pair is left out before the exact test only if its estimate is this far below the threshold:
 # five standard deviations of an estimate from 256 coordinates.
 ESTIMATE_MARGIN = 0.14
-# Size of the bitmap that picks the texts to compare.
-FILTER_BITS = 24
 # Members of one group that a single task compares with the group's first node.
 STAR_SPLIT = 512
 
@@ -140,102 +130,78 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by bucket; a bucket may span batches.
+    """Pairs of each node with the first of its bucket and the one before it, from rows sorted by bucket and node.
 
-    Members of large buckets are listed as well, as a pair of the node with
-    itself that names the bucket.  Only a bucket's first node and its last few members are carried on, so
-    memory does not depend on the bucket's size.
+    `crowded` marks pairs from buckets that have more members than that covers.
     """
-    tail_bucket = tail_node = np.zeros(0, np.int64)
-    tail_place = np.zeros(0, np.int64)
-    hub = 0
+    last_bucket, last_node, hub, place = None, 0, 0, 0
     for batch in batches:
-        bucket = np.concatenate([tail_bucket, batch.column("bucket").to_numpy()])
-        node = np.concatenate([tail_node, batch.column("node").to_numpy()])
-        carried = len(tail_node)
-        if len(bucket) == carried:
+        bucket, node = batch.column("bucket").to_numpy(), batch.column("node").to_numpy()
+        if not len(node):
             continue
-        heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-        run = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(bucket))))
-        place = np.arange(len(bucket)) - heads[run]
-        hubs = node[heads]
-        if carried:
-            place[run == 0] += tail_place[0]
+        heads = np.flatnonzero(np.concatenate([[bucket[0] != last_bucket], bucket[1:] != bucket[:-1]]))
+        # A bucket that began in an earlier batch goes on.
+        starts = heads if len(heads) and heads[0] == 0 else np.concatenate([[0], heads])
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(node))))
+        hubs, places = node[starts], np.arange(len(node)) - starts[run]
+        before = np.concatenate([[last_node], node[:-1]])
+        if len(starts) != len(heads):
             hubs[0] = hub
-        left, right = [], []
-        for back in range(1, SMALL_BUCKET):
-            later = np.arange(max(back, carried), len(bucket))
-            near = later[(run[later] == run[later - back])
-                         & ((place[later] < SMALL_BUCKET) | (back <= NEIGHBOURS))]
-            left.append(node[near - back])
-            right.append(node[near])
-        fresh = np.arange(carried, len(bucket))
-        far = fresh[place[fresh] >= SMALL_BUCKET]
-        left.append(hubs[run[far]])
-        right.append(node[far])
-        a, b = np.concatenate(left), np.concatenate(right)
-        yield pa.record_batch({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b)),
-                               "bucket": pa.nulls(len(a), pa.int64())})
-        # The member that makes a bucket large brings the earlier ones along.
-        turns = fresh[place[fresh] == SMALL_BUCKET]
-        earlier = (turns[:, None] - np.arange(1, SMALL_BUCKET)).ravel()
-        crowd = np.concatenate([node[far], node[earlier], hubs[run[turns]]])
-        yield pa.record_batch({"a": pa.array(crowd), "b": pa.array(crowd), "bucket": pa.array(
-            np.concatenate([bucket[far], bucket[earlier], bucket[turns]]))})
-        keep = np.flatnonzero(run == run[-1])[-(SMALL_BUCKET - 1):]
-        tail_bucket, tail_node, tail_place, hub = bucket[keep], node[keep], place[keep], hubs[-1]
-
-
-def _meetings(rows: DataFrame) -> DataFrame:
-    """What rows of bucket and node lead to: pairs a < b with their number of buckets, and the
-    members of large buckets (a = b, with the bucket)."""
-    # A stable order that differs from bucket to bucket, so that neighbours differ as well.
-    in_buckets = rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "node"))
-    return (in_buckets.mapInArrow(_bucket_pairs, "a long, b long, bucket long")
-            .where("a < b or bucket is not null").groupBy("a", "b", "bucket").agg(F.count("*").alias("bands")))
-
-
-def band_meetings(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band, and the members of large buckets."""
-    return _meetings(nodes.select("node", "signature").mapInArrow(_band_rows, "bucket long, node long"))
-
-
-def _split_rows(level: int):
-    """Put each node of a large bucket into one smaller bucket per split."""
-    draw = np.random.default_rng(1000 + level)
-    splits = [draw.choice(COORDINATES, SPLIT_ROWS, replace=False) for _ in range(SPLITS)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1024):
-                part = batch.slice(low, 1024)
-                coordinates = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8)
-                coordinates = coordinates.reshape(-1, COORDINATES)
-                lists = part.column("buckets")
-                row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
-                bucket = lists.flatten().to_numpy().view(np.uint64)
-                node = pa.array(part.column("node").to_numpy()[row])
-                for turn, places in enumerate(splits, 1):
-                    key = np.full(part.num_rows, turn, np.uint64)
-                    for place in places:
-                        key = key << np.uint64(8) | coordinates[:, place].astype(np.uint64)
-                    yield pa.record_batch({"bucket": pa.array(mix(bucket ^ mix(key)[row]).view(np.int64)),
-                                           "node": node})
-
-    return run
-
+            places[run == 0] += place + 1
+        later = np.flatnonzero(places > 0)
+        far = later[places[later] > 1]
+        a, b = np.concatenate([before[later], hubs[run[far]]]), np.concatenate([node[later], node[far]])
+        crowded = np.concatenate([places[later], places[far]]) >= WHOLE_BUCKET
+        yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "crowded": pa.array(crowded)})
+        last_bucket, last_node, hub, place = bucket[-1], node[-1], hubs[-1], places[-1]
+
+
+def band_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs a < b of nodes that share a band: in how many, and whether any of these buckets was crowded."""
+    return (nodes.select("node", "signature").mapInArrow(_band_rows, "bucket long, node long")
+            .repartition("bucket").sortWithinPartitions("bucket", "node")
+            .mapInArrow(_bucket_pairs, "a long, b long, crowded boolean")
+            .groupBy("a", "b").agg(F.count("*").alias("bands"), F.max("crowded").alias("crowded")))
+
+
+def rare_shingle_pairs(docs: DataFrame, owners: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of nodes in different groups that may be similar enough, by their rarest shingles.
+
+    Shingles are ordered by the number of nodes that hold them.  If two sets are similar enough, one of
+    the first few of the smaller set is among the first few of the larger: after a share of
+    1 - 2t / (1 + t) of the smaller or 1 - t of the larger too few are left to reach the threshold t.
+    `owners` names one document of each node to compare, `groups` each one's group.
+    """
+    share = percent / 100
 
-def split_meetings(members: DataFrame, groups: DataFrame, nodes: DataFrame, level: int) -> DataFrame:
-    """Split large buckets whose members belong to several groups, and meet again in the parts."""
-    labelled = (members.join(groups, "node", "left")
-                .select("node", "bucket", F.coalesce("root", "node").alias("root")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("bucket"))
-    # A node lies in few buckets, one per band and split, so its list stays short.
-    lists = (labelled.join(mixed, "bucket", "left_semi")
-             .groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
-    return _meetings(lists.join(nodes.select("node", "signature"), "node")
-                     .mapInArrow(_split_rows(level), "bucket long, node long"))
+    def sets(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+        hashes, first = distinct_sets(texts, size)
+        counts = np.diff(first)
+        same = _nodes(hashes, first) == batch.column("node").to_numpy()
+        made = pa.record_batch({"node": batch.column("node").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                                "size": pa.array(np.repeat(counts, counts)), "shingle": pa.array(hashes.view(np.int64))})
+        return made.filter(pa.array(np.repeat(same, counts)))
+
+    held = materialize(_texts_of(docs, owners).mapInArrow(over_texts(sets), "node long, size long, shingle long"),
+                       "near-duplicate-shingles")
+    # A shingle of one node leads nowhere; it only takes a place before the others.
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_node = Window.partitionBy("node")
+    # Rounding may add a place but never takes one.
+    first_places = [F.floor(F.col("size") * rest + 1e-6) + 1 for rest in (1 - 2 * share / (1 + share), 1 - share)]
+    ranked = (held.join(shared, "shingle")
+              .select("node", "size", "shingle", (F.col("size") - F.count("*").over(of_node) + F.row_number().over(
+                  of_node.orderBy("holders", "shingle"))).alias("place"))
+              .where(F.col("place") <= first_places[1]).join(groups, "node", "left")
+              .select("node", "size", "shingle", F.coalesce("root", "node").alias("root"),
+                      (F.col("place") <= first_places[0]).alias("rarest")))
+    ranked = materialize(ranked, "near-duplicate-prefixes")
+    small = ranked.where("rarest").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "root")])
+    large = ranked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "root")])
+    return (small.join(large, "shingle")
+            .where((F.col("root_a") != F.col("root_b")) & (F.col("size_a") <= F.col("size_b"))
+                   & (F.col("size_a") * 100 >= F.col("size_b") * percent))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def _same_sized(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -275,24 +241,10 @@ def _confirmed(percent: int):
     return run
 
 
-def _holding(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose doc_id may be in `wanted`, so that others needn't be moved for a join.
-
-    A bitmap of fixed size stands for the wanted ids; it lets some others through.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).cast("int").alias("slot")
-    held = np.zeros(1 << FILTER_BITS, bool)
-    held[wanted.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
-    bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column("slot").to_numpy()
-            kept = bitmap.value[place >> 3] << (place & 7).astype(np.uint8) & 128
-            yield batch.select(["doc_id", "text"]).filter(pa.array(kept > 0))
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .select("doc_id", "text", slot).mapInArrow(pick, "doc_id long, text string"))
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`wanted` with the texts of its doc_ids; other texts aren't moved if the list of ids is short."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
@@ -320,7 +272,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, per
         return made.filter(pa.array(_nodes(hashes, first) == batch.column("node").to_numpy()))
 
     uses = wanted.schema["uses"].dataType.simpleString()
-    return (_holding(docs, wanted).join(wanted, "doc_id").select("node", "uses", "text")
+    return (_texts_of(docs, wanted).select("node", "uses", "text")
             .mapInArrow(over_texts(sets), f"node long, uses {uses}, shingles binary")
             .select("node", "shingles", F.explode("uses").alias("use"))
             .select("use.a", "use.part", "use.turn", "node", "shingles")
@@ -367,63 +319,61 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     group.  A NULL doc_id never names a group that has another id.
     """
     rows = materialize(describe(docs, shingle_words), "near-duplicate-signatures")
-    full = rows.where("n_shingles > 0")
     # Any document of a node will do for its text, so a repeated doc_id is avoided where there is a choice.
-    nodes = materialize(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"),
-                                                 F.first("signature").alias("signature")), "near-duplicate-nodes")
+    nodes = materialize(rows.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "near-duplicate-nodes")
     owners = nodes.select("node", "doc_id").where("doc_id is not null")
-    met = materialize(band_meetings(nodes), "near-duplicate-pairs")
-    pairs = met.where("a < b").select("a", "b", "bands")
+    pairs = materialize(band_pairs(nodes), "near-duplicate-pairs")
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         return materialize(confirm(chosen, docs, owners, shingle_words, percent), "near-duplicate-links")
 
-    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs of different groups, with their groups."""
-        sides = [groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
-        return (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
-                .select("a", "b", "bands", F.coalesce("root_a", "a").alias("root_a"),
-                        F.coalesce("root_b", "b").alias("root_b")).where("root_a <> root_b"))
-
-    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-        """The groups after some more links; only groups that these join are looked at again."""
-        sides = [groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
-        between = (links.join(sides[0], "a", "left").join(sides[1], "b", "left")
-                   .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct())
-        joined = components(between).select(F.col("node").alias("old"), F.col("root").alias("new"))
-        known = groups.select("node", F.col("root").alias("old")).union(
-            links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            .join(groups, "node", "left_anti").select("node", F.col("node").alias("old")))
-        return materialize(known.join(joined, "old", "left")
-                           .select("node", F.coalesce("new", "old").alias("root")), "near-duplicate-groups")
-
-    partner = F.max_by("a", F.struct("bands", "a")).alias("a")
-    both = pairs.select("a", "b", "bands").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "bands"))
-    groups = components(confirmed(both.groupBy("b").agg(partner).select("a", "b")))
-
-    ends = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
-    best = apart(pairs, groups).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), F.struct("bands", "a", "b")).alias("pair"))
-    groups = merged(groups, confirmed(best.select("pair.a", "pair.b")))
-
-    rest = apart(pairs, groups).select("a", "b")
-    for level in range(SPLIT_LEVELS):
-        members = met.where("a = b").select(F.col("a").alias("node"), "bucket")
-        if members.isEmpty():
-            break
-        met = materialize(split_meetings(members, groups, nodes, level), "near-duplicate-splits")
-        rest = rest.union(apart(met.where("a < b"), groups).select("a", "b"))
-
-    marks = nodes.select("node", "signature")
-    likely = (rest.distinct()
-              .join(marks.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
-              .join(marks.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")
-              .mapInArrow(lambda batches: _same_sized(batches, percent / 100), "a long, b long"))
-    groups = merged(groups, confirmed(materialize(likely, "near-duplicate-rest")))
-
-    labelled = (rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-                .withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))
-    smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("low"))
-    return (labelled.join(smallest, "label", "left")
-            .withColumn("component_id", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("low")))
+    # Each node with the one it shares most bands with, and with the first one it meets.
+    partners = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("near"), F.min("a").alias("first"))
+    links = confirmed(partners.select(F.explode(F.array_distinct(F.array("near", "first"))).alias("a"), "b"))
+    groups = materialize(components(links), "near-duplicate-groups")
+
+    apart = materialize(_between_groups(pairs, groups), "near-duplicate-rest")
+    if not apart.isEmpty():
+        more = confirmed(_likely(apart, nodes, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = materialize(components(links), "near-duplicate-groups")
+        mixed = _between_groups(apart.where("crowded"), groups)
+        # Every member of a group may be the one that links it to another.
+        open_groups = materialize(mixed.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct(),
+                                  "near-duplicate-open-groups")
+        if not open_groups.isEmpty():
+            members = (owners.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                       .join(open_groups, "root", "left_semi"))
+            found = rare_shingle_pairs(docs, materialize(members.select("node", "doc_id"), "near-duplicate-members"),
+                                       groups, shingle_words, percent)
+            links = links.union(confirmed(materialize(_likely(found, nodes, percent), "near-duplicate-rare")))
+            groups = materialize(components(links), "near-duplicate-groups")
+
+    # The smallest doc_id of each group, on its nodes; only then do the documents come in.
+    named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = named.groupBy("root").agg(F.min("doc_id").alias("low"))
+    names = named.join(smallest, "root").select("node", "low")
+    return (rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+            .join(names, "node", "left")
+            .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("low")))
             .select("doc_id", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose nodes are in different groups, with these groups."""
+    pairs = pairs.select("a", "b", "crowded")
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return (pairs.select("a", "b", "crowded", *[F.coalesce(f"root_{side}", side).alias(f"root_{side}") for side in "ab"])
+            .where("root_a <> root_b"))
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures don't rule out that they are similar enough."""
+    pairs = pairs.select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"sig_{side}")), side)
+    return pairs.mapInArrow(lambda batches: _same_sized(batches, percent / 100), "a long, b long")
