@@ -33,13 +33,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of the texts; n_chars follows the text."""
     cleaned = drop_recurring_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    A doc_id that comes several times keeps one row if any of its rows is kept.  Rows without
+    a doc_id can't be told apart and stay.
+    """
+    columns = docs.columns
+    ids = materialize(near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id")
+                      .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "corpus-groups")
+    docs = docs.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = ids.where("rows > 1").select("doc_id")
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(
+            docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return docs.select(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
