@@ -145,6 +145,10 @@ def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float
     """
     docs = docs.drop("n_dropped")
     lines = materialize(line_templates(docs), "line-templates")
+    # Nearly all templates occur once or twice; only their hashes are moved to find the others.
+    often = materialize(lines.groupBy("template").count().where(F.col("count") >= min_families).select("template"),
+                        "frequent-templates")
+    lines = materialize(lines.join(often, "template", "left_semi"), "frequent-lines")
     dropped = (lines.select("doc_id", "line", "template").join(_recurring(lines, min_families, min_part), "template")
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     kept = F.expr("array_join(filter(split(d.text, '\\n', -1), (x, i) -> not array_contains(r.dropped, i)), '\\n')")

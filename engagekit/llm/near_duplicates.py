@@ -242,9 +242,13 @@ def _confirmed(percent: int):
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`wanted` with the texts of its doc_ids; other texts aren't moved if the list of ids is short."""
+    """`wanted` with the texts of its doc_ids; other texts aren't moved if the list of ids is short.
+
+    The list is written, so that Spark knows its size when it plans the join.
+    """
+    ids = materialize(wanted.select("doc_id").distinct(), "near-duplicate-ids")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id")
+    return texts.join(ids, "doc_id", "left_semi").join(wanted, "doc_id")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
