@@ -149,8 +149,9 @@ def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float
     often = materialize(lines.groupBy("template").count().where(F.col("count") >= min_families).select("template"),
                         "frequent-templates")
     lines = materialize(lines.join(often, "template", "left_semi"), "frequent-lines")
-    dropped = (lines.select("doc_id", "line", "template").join(_recurring(lines, min_families, min_part), "template")
-               .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
+    # Written, so that Spark knows its size: if it is small, the texts needn't be moved.
+    dropped = materialize(lines.select("doc_id", "line", "template").join(_recurring(lines, min_families, min_part), "template")
+                          .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
     kept = F.expr("array_join(filter(split(d.text, '\\n', -1), (x, i) -> not array_contains(r.dropped, i)), '\\n')")
     columns = [F.when(F.col("r.dropped").isNull(), F.col("d.text")).otherwise(kept).alias("text") if c == "text"
                else F.col(f"d.`{c}`") for c in docs.columns]
