@@ -33,7 +33,7 @@ from engagekit.llm.textbatch import Texts, over_texts
 
 VOCABULARY = "word_bpe_49k.json"
 # Each Python worker remembers words with their tokens in a table of at most this many bytes.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 128 << 20
 # What an entry takes beside the letters of its key and result.
 ENTRY_BYTES = 170
 # Longer words are encoded each time they occur.
