@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import month_label
+from engagekit.operators.engagement import power_user_flag
 from engagekit.operators.staging import events_until, is_eligible_user
 
 PRODUCT_AREAS = ["assistant", "vault", "workflow"]
@@ -135,3 +136,21 @@ def true_recency(engagement_detail: DataFrame, events: DataFrame, as_of: date) -
         "activity_month", "user_id", "last_active_any",
         F.datediff(ref, F.col("last_active_any")).cast("long").alias("days_since_any_activity"),
         "days_since_last_active")
+
+
+def power_user_feedback(events: DataFrame, engagement: DataFrame, as_of: date) -> DataFrame:
+    """How power users rate each feature, beside everyone else's ratings.
+
+    A rating counts for the side that its user is on in that month.  Scores other than 1 to 5 are
+    invalid.  `gap` is negative where power users are less satisfied.
+    """
+    ratings = (events.where(F.col("feedback_score").between(1, 5) & (F.col("activity_date") <= F.lit(as_of)))
+               .groupBy("user_id", month_label("activity_date").alias("activity_month"), "event_id")
+               .agg(F.count("*").alias("ratings"), F.sum("feedback_score").alias("scores")))
+    sides = engagement.select("user_id", "activity_month", F.coalesce(power_user_flag(), F.lit(False)).alias("power"))
+    totals = ratings.join(sides, ["user_id", "activity_month"]).groupBy("event_id").agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(f"{name}_{c}")
+        for name, side in (("power", F.col("power")), ("other", ~F.col("power"))) for c in ("ratings", "scores")])
+    power, other = [F.try_divide(F.col(f"{name}_scores"), F.col(f"{name}_ratings")) for name in ("power", "other")]
+    return totals.select("event_id", "power_ratings", power.alias("power_mean"),
+                         "other_ratings", other.alias("other_mean"), (power - other).alias("gap"))

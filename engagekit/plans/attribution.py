@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import repair, restatements
+from engagekit.operators.cube import usage_cube
 from engagekit.operators.dedupe import dedupe_events
 from engagekit.plans.inputs import staged_events, staged_firms, staged_users
 from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, materialize, new_output_dir
@@ -26,6 +27,11 @@ def clean_attributed_events_job(spark: SparkSession, data_dir: str, settings: Re
         *repair.CLEAN_EVENT_COLUMNS)
 
 
+def usage_cube_report(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Exact usage, users and firms at every level of period, product area and firm group."""
+    return usage_cube(clean_attributed_events_job(spark, data_dir, settings), settings.as_of)
+
+
 def month_close_restatements_job(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
                                  output_dir: str | None = None) -> DataFrame:
     """Close the months before `as_of` that aren't closed yet, and compare all closed figures with today's.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import approx, cohorts, engagement, events, firms, history, power_users
-from engagekit.operators import freshness, paths, quality, usage
+from engagekit.operators import freshness, paths, quality, usage, visits
 from engagekit.operators.dedupe import dedupe_events
 from engagekit.plans.inputs import raw, staged_events, staged_firms, staged_users
 from engagekit.plans.models import engagement_detail
@@ -397,6 +397,18 @@ def power_user_drivers_report(spark: SparkSession, data_dir: str, settings: Repo
                                     staged_events(spark, data_dir, settings), settings.as_of)
 
 
+def user_visits_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S,
+                       idle_minutes: int = 30) -> DataFrame:
+    """Each user's events grouped into visits parted by idle time."""
+    return visits.user_visits(deduplicated_events(spark, data_dir, settings), settings.as_of, idle_minutes)
+
+
+def power_user_feedback_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:
+    """Features that power users rate lower or higher than other users do."""
+    return usage.power_user_feedback(deduplicated_events(spark, data_dir, settings),
+                                     engagement_detail(spark, data_dir, settings, written=False), settings.as_of)
+
+
 # --- account risk -------------------------------------------------------------------
 
 def firm_deactivation_risk_report(spark: SparkSession, data_dir: str, settings: ReportSettings = S) -> DataFrame:

@@ -61,6 +61,9 @@ JOBS = {
     "firm_health_transitions": reports.firm_health_transitions_report,
     "user_reactivation": reports.user_reactivation_report,
     "feature_adoption_by_cohort": reports.feature_adoption_by_cohort_report,
+    "user_visits": reports.user_visits_report,
+    "power_user_feedback": reports.power_user_feedback_report,
+    "usage_cube": attribution.usage_cube_report,
     "feedback_trend_by_event_kind": reports.feedback_trend_by_event_kind_report,
 }
 
