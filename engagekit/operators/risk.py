@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators.firms import firm_monthly_rollup
 from engagekit.operators.spines import month_spine
-from engagekit.settings import DEFAULT_SETTINGS, ReportSettings
+from engagekit.settings import DEFAULT_SETTINGS, ReportSettings, new_output_dir
 
 FEATURES = ["recent_active_users", "recent_queries_per_user", "user_change", "qpu_change",
             "falling_query_months", "recent_adoption", "tenure_months", "idle_share"]
@@ -67,7 +67,11 @@ def firm_usage_features(engagement_detail: DataFrame, firms: DataFrame,
 
 
 def fit_risk_model(features: DataFrame, reg_param: float = 0.1) -> PipelineModel:
-    """Standardize the features and fit a logistic regression on firms with a known CRM state."""
+    """Standardize the features and fit a logistic regression on firms with a known CRM state.
+
+    The model is saved and loaded again, which leaves out its training summary:
+    that refers to the session, which can't be sent to tasks once it has observed metrics.
+    """
     known = features.filter(F.col("is_active").isNotNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
@@ -76,7 +80,9 @@ def fit_risk_model(features: DataFrame, reg_param: float = 0.1) -> PipelineModel
                            probabilityCol="_probability", predictionCol="_prediction",
                            rawPredictionCol="_raw_prediction"),
     ])
-    return pipeline.fit(known)
+    path = new_output_dir(features.sparkSession, "risk-model")
+    pipeline.fit(known).write().save(path)
+    return PipelineModel.load(path)
 
 
 def score_firms(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from engagekit.operators.risk import FEATURES, firm_usage_features, fit_risk_model, score_firms
@@ -82,3 +83,15 @@ def test_risk_model_separates_held_out_firms(spark):
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.9
     assert set(FEATURES) <= set(scored.columns)
+
+
+def test_risk_scores_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up features: every third firm is inactive and idle more often.
+    rows = [(f"f{i}", i % 3 != 0, *[float(i % 5)] * (len(FEATURES) - 1), float(i % 3 == 0), float(i % 3 == 0)) for i in range(30)]
+    features = spark.createDataFrame(
+        rows, "firm_id string, is_active boolean, " + ", ".join(f"{c} double" for c in FEATURES) + ", label double")
+    scores = {r.firm_id: r.risk_score for r in score_firms(fit_risk_model(features), features).collect()}
+    assert len(scores) == 30 and scores["f0"] > 0.5 > scores["f1"]
