@@ -1,8 +1,8 @@
 """Score documents by a masked language model that sees two words to each side.
 
-A small network, trained in numpy, gives every word a probability from the
-words around it.  The vocabulary holds the most frequent words and grows with
-the corpus.  The network first predicts a word's class, then the word among
+A small network, trained in numpy on every word of the corpus, gives each word
+a probability from the words around it.  The vocabulary holds the most frequent
+words and grows with the corpus.  The network first predicts a word's class, then the word among
 those of its class, so the cost of a word grows with the square root of the
 vocabulary and the probabilities still add up to 1.  A word outside the
 vocabulary is predicted as such and then spelled byte by byte.
@@ -11,7 +11,7 @@ vocabulary is predicted as such and then spelled byte by byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,14 @@ from engagekit.settings import materialize
 
 # Places of the words that the network sees, from the predicted one.
 SIDES = (-2, -1, 1, 2)
-# Vocabulary and training windows grow with the cube root of the corpus, which bounds what the
+# The vocabulary and the first training windows grow with the cube root of the corpus, which bounds what the
 # driver holds: at 10 ** 13 words 430,000 words and 22 million windows.
 WORDS_PER_ROOT = 20
 WINDOWS_PER_ROOT = 1_000
 WIDTH, HIDDEN = 16, 32
-BATCH, LEAST_STEPS = 2_048, 400
+BATCH, LEAST_STEPS, RATE = 2_048, 400, 0.01
+# Windows of one step in a task, and the weights that are averaged in one row.
+TASK_BATCH, BLOCK = 1 << 13, 1 << 10
 # Words that are scored at once.
 CHUNK = 1 << 14
 # Number of a word outside the vocabulary.
@@ -128,7 +130,46 @@ def _spelled(texts: Texts, words: Words, chosen: np.ndarray) -> tuple[np.ndarray
     return before * 257 + after, first
 
 
-def train_network(model: MaskedModel, around: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> None:
+def slopes(model: MaskedModel, around: np.ndarray, numbers: np.ndarray) -> dict[str, np.ndarray]:
+    """The slope of the mean negative log-likelihood of the given windows, for each of the model's weights."""
+    weights, classes = model.weights, model.classes
+    kind, place = numbers % classes, numbers // classes
+    seen, inner = model.hidden(around)
+    error = np.exp(_log_softmax(inner @ weights["class"] + weights["class_bias"]))
+    error[np.arange(len(numbers)), kind] -= 1
+    found = {name: np.zeros_like(w) for name, w in weights.items()}
+    found["class"], found["class_bias"] = inner.T @ error, error.sum(axis=0)
+    back = error @ weights["class"].T
+    for one, members in _by_class(kind):
+        error = np.exp(_log_softmax(inner[members] @ weights["member"][one] + weights["member_bias"][one]))
+        error[np.arange(len(members)), place[members]] -= 1
+        found["member"][one], found["member_bias"][one] = inner[members].T @ error, error.sum(axis=0)
+        back[members] += error @ weights["member"][one].T
+    back *= 1 - inner ** 2
+    found["inner"], found["inner_bias"] = seen.T @ back, back.sum(axis=0)
+    np.add.at(found["words"], around.ravel(), (back @ weights["inner"].T).reshape(-1, WIDTH))
+    for slope in found.values():
+        slope /= len(numbers)
+    return found
+
+
+class Adam:
+    """Steps of the Adam method on a model's weights."""
+
+    def __init__(self, model: MaskedModel) -> None:
+        self.model, self.step = model, 0
+        self.means, self.squares = ({name: np.zeros_like(w) for name, w in model.weights.items()} for _ in range(2))
+
+    def learn(self, around: np.ndarray, numbers: np.ndarray, rate: float) -> None:
+        self.step += 1
+        for name, slope in slopes(self.model, around, numbers).items():
+            mean, square = self.means[name], self.squares[name]
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope ** 2 - square)
+            self.model.weights[name] -= rate * mean / (1 - 0.9 ** self.step) / (np.sqrt(square / (1 - 0.99 ** self.step)) + 1e-6)
+
+
+def start_network(model: MaskedModel, around: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> None:
     """Set the model's weights by Adam on the likelihood of the given windows.
 
     `counts` says how often each word occurs; the network starts from these frequencies.
@@ -141,39 +182,60 @@ def train_network(model: MaskedModel, around: np.ndarray, numbers: np.ndarray, c
     share = share.reshape(places, classes).T.copy()
     shapes = {"words": (len(counts) + 1, WIDTH), "inner": (len(SIDES) * WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
               "class": (HIDDEN, classes), "member": (classes, HIDDEN, places)}
-    model.weights = weights = {name: draw.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
-    weights["class_bias"] = np.log(np.exp(share).sum(axis=1))
-    weights["member_bias"] = share
-    means, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
+    model.weights = {name: draw.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    model.weights["class_bias"] = np.log(np.exp(share).sum(axis=1))
+    model.weights["member_bias"] = share
     steps = max(LEAST_STEPS, 2 * len(numbers) // BATCH) if len(numbers) else 0
+    adam = Adam(model)
     for step in range(1, steps + 1):
         rows = draw.integers(0, len(numbers), min(BATCH, len(numbers)))
-        kind, place = numbers[rows] % classes, numbers[rows] // classes
-        seen, inner = model.hidden(around[rows])
-        error = np.exp(_log_softmax(inner @ weights["class"] + weights["class_bias"]))
-        error[np.arange(len(rows)), kind] -= 1
-        slopes = {name: np.zeros_like(w) for name, w in weights.items()}
-        slopes["class"], slopes["class_bias"] = inner.T @ error, error.sum(axis=0)
-        back = error @ weights["class"].T
-        for one, members in _by_class(kind):
-            error = np.exp(_log_softmax(inner[members] @ weights["member"][one] + weights["member_bias"][one]))
-            error[np.arange(len(members)), place[members]] -= 1
-            slopes["member"][one], slopes["member_bias"][one] = inner[members].T @ error, error.sum(axis=0)
-            back[members] += error @ weights["member"][one].T
-        back *= 1 - inner ** 2
-        slopes["inner"], slopes["inner_bias"] = seen.T @ back, back.sum(axis=0)
-        np.add.at(slopes["words"], around[rows].ravel(), (back @ weights["inner"].T).reshape(-1, WIDTH))
-        rate = 0.01 * (1 - 0.9 * step / steps)
-        for name, weight in weights.items():
-            slope = slopes[name] / len(rows)
-            means[name] += 0.1 * (slope - means[name])
-            squares[name] += 0.01 * (slope ** 2 - squares[name])
-            weight -= rate * means[name] / (1 - 0.9 ** step) / (np.sqrt(squares[name] / (1 - 0.99 ** step)) + 1e-6)
+        adam.learn(around[rows], numbers[rows], RATE * (1 - 0.9 * step / steps))
+
+
+def train_on_all(rows: DataFrame, model: MaskedModel) -> None:
+    """Train the model further on every word of every text.
+
+    Each task goes on from the same weights over all of its texts.  The result is the mean
+    of the tasks' weights, each counted by the words that it has learned from.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(shared.value, weights={name: w.copy() for name, w in shared.value.weights.items()})
+        adam, draw, seen = Adam(own), np.random.default_rng(8), 0
+        for _, texts in slices(batches):
+            words = split_words(texts, PLAIN_WORDS)
+            numbers = own.look_up(words)
+            around, order = windows(words, numbers, own.edge), draw.permutation(len(numbers))
+            for part in np.array_split(order, -(-len(order) // TASK_BATCH)) if len(order) else ():
+                adam.learn(around[part], numbers[part], RATE / 10)
+            seen += len(order)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in own.weights.values()])
+            cells = np.pad(flat, (0, -len(flat) % BLOCK))
+            yield pa.record_batch({"block": pa.array(np.arange(len(cells) // BLOCK, dtype=np.int32)),
+                                   "seen": pa.array(np.full(len(cells) // BLOCK, seen, np.int64)),
+                                   "cells": pa.FixedSizeListArray.from_arrays(pa.array(cells), BLOCK).cast(pa.list_(pa.float32()))})
+
+    def mean(block: pa.Table) -> pa.Table:
+        cells = block.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, BLOCK)
+        value = np.average(cells, axis=0, weights=block.column("seen").to_numpy())
+        return pa.table({"block": block.column("block")[:1], "cells": pa.array([value.astype(np.float32)], pa.list_(pa.float32()))})
+
+    learned = (rows.mapInArrow(learn, "block int, seen long, cells array<float>")
+               .groupBy("block").applyInArrow(mean, "block int, cells array<float>").toArrow().sort_by("block"))
+    flat = learned.column("cells").combine_chunks().flatten().to_numpy()
+    at = 0
+    for name, weight in model.weights.items() if len(flat) else ():
+        model.weights[name] = flat[at:at + weight.size].reshape(weight.shape).copy()
+        at += weight.size
 
 
 def fit_masked_model(docs: DataFrame) -> MaskedModel:
-    """Count the words of all documents, then train on windows drawn evenly from all of them.
+    """Count the words of all documents, then train on every word of all of them.
 
+    The network takes its first shape on the driver, from windows drawn evenly from all
+    documents.  If these aren't all windows there are, tasks go on over the whole corpus.
     An empty table gives a model that spells every word.
     """
     rows = docs.select(F.xxhash64("doc_id").alias("row"), F.col("text").cast("string").alias("text")).where("text is not null")
@@ -222,7 +284,9 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
     model.spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel()
     drawn = gathered.where("around is not null").select("around", "number").toArrow().combine_chunks()
     around = drawn.column("around").combine_chunks().flatten().to_numpy().reshape(-1, len(SIDES))
-    train_network(model, around, drawn.column("number").to_numpy(), np.concatenate([[total - times.sum()], times]))
+    start_network(model, around, drawn.column("number").to_numpy(), np.concatenate([[total - times.sum()], times]))
+    if len(around) < total:
+        train_on_all(rows, model)
     return model
 
 

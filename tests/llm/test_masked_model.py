@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from engagekit.llm import masked_model
 from engagekit.llm.masked_model import OTHER, fit_masked_model, score_documents
 from engagekit.llm.textbatch import PLAIN_WORDS, as_texts, split_words
 
@@ -36,6 +37,18 @@ def test_probabilities_add_up_and_beat_word_frequency(spark):
     assert len(words) == len(logs) and logs[known].mean() > np.log(share[unseen[known]]).mean() + 0.8
 
 
+def test_learns_from_every_word_not_only_the_first_windows(spark, monkeypatch):
+    monkeypatch.setattr(masked_model, "WINDOWS_PER_ROOT", 0)
+    texts = _sentences(random.Random(2), 500)
+    docs = spark.createDataFrame([(i, " ".join(texts), None) for i in range(60)], SCHEMA).coalesce(2)
+    model = fit_masked_model(docs)
+    words, logs = model.logs(as_texts(pa.array(texts)))
+    numbers = model.look_up(words)
+    share = np.bincount(numbers) / len(numbers)
+    known = numbers != OTHER
+    assert logs[known].mean() > np.log(share[numbers[known]]).mean() + 0.5
+
+
 def test_odd_texts(spark):
     rows = [(1, None, "x"), (2, "", None), (3, " .\n", "x"), (None, "na1 ve1", "x"), (5, "ZZ", "x"), (5, "zz", "x"),
             (6, "na1 " * 200_000, "x")]
