@@ -5,10 +5,10 @@ NULL) and the later one comes at most `tolerance` after the previous one
 of that key, kept or not.  Ordering a key's whole history in one task
 would put a heavy integration account's rows into a single partition, so
 rows are windowed per (key, time bucket) with buckets at least as wide as
-the tolerance: only the first row of a bucket can have its predecessor
-in another bucket, and then only in the bucket just before (any earlier
-row is more than one bucket width away).  Those predecessors come from a
-small per-(key, bucket) aggregate joined on (key, bucket + 1).
+the tolerance.  Only a bucket's first rows can repeat a row of another
+bucket, and then one from the last moments of the bucket just before.  Rows
+of those moments are copied into the next bucket, so each event is moved once
+and only few are moved twice.
 
 A session id is one interaction.  When the input carries the delivery
 time (`ingested_at`), each session id is first reduced to its earliest
@@ -32,11 +32,7 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
                   key: list[str] | None = None, bucket_seconds: int = 60) -> DataFrame:
     """Staged events without repeats; the columns of the input are kept.
 
-    The key is packed into one struct column, whose equality treats NULL
-    fields as equal, so grouping, partitioning and ordering all use one
-    plain column.  Each (key, bucket) also receives a carry row holding
-    the last time of the same key's previous bucket; the union is windowed
-    once, so the events are shuffled a single time.
+    NULL parts of the key are equal to each other.
     """
     key = key or DEDUPE_KEY
     out_cols = [c for c in events.columns if c != "ingested_at"]
@@ -45,23 +41,18 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
     width_us = int(max(bucket_seconds, tolerance_seconds, 1) * 1_000_000)
     tol_us = int(tolerance_seconds * 1_000_000)
     ts = epoch_micros("created_at")
-    rows = (events.select(*out_cols, F.struct(*key).alias("_key"), ts.alias("_ts"))
-            .withColumn("_bucket", F.floor(F.col("_ts") / F.lit(width_us)))
-            .withColumn("_carry", F.lit(False)))
-    carry = (rows.groupBy("_key", "_bucket").agg(F.max("_ts").alias("_ts"))
-             .select("_key", (F.col("_bucket") + 1).alias("_bucket"), "_ts", F.lit(True).alias("_carry")))
-    both = rows.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy("_key", "_bucket").orderBy("_ts", "_carry", "session_id")
-    prev = F.lag("_ts").over(w)
-    marked = both.withColumn("_prev", prev)
-    kept = marked.filter(~F.col("_carry") & (F.col("_prev").isNull()
-                                             | ((F.col("_ts") - F.col("_prev")) > F.lit(tol_us))))
-    return kept.select(*out_cols)
+    near_end = F.pmod(ts, F.lit(width_us)) >= F.lit(width_us - tol_us)
+    rows = (events.select(*out_cols, F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+                          .alias("_carry"))
+            .withColumn("_bucket", F.floor(ts / F.lit(width_us)) + F.col("_carry")))
+    w = Window.partitionBy(*key, "_bucket").orderBy("created_at", F.desc("_carry"), "session_id")
+    since = ts - F.lag(ts).over(w)
+    return (rows.withColumn("_since", since)
+            .filter((F.col("_carry") == 0) & (F.col("_since").isNull() | (F.col("_since") > F.lit(tol_us))))
+            .select(*out_cols))
 
 
 def first_delivery(events: DataFrame) -> DataFrame:
-    """One row per session id: the earliest delivery (partial aggregation, no sort)."""
-    others = [c for c in events.columns if c != "session_id"]
-    first = (events.groupBy("session_id")
-             .agg(F.min_by(F.struct(*others), F.col("ingested_at")).alias("_r")))
-    return first.select("session_id", *[F.col(f"_r.{c}").alias(c) for c in others]).select(*events.columns)
+    """One row per session id: the earliest delivery.  Rows are moved and sorted once."""
+    w = Window.partitionBy("session_id").orderBy(F.col("ingested_at").asc_nulls_last())
+    return events.withColumn("_later", F.lag(F.lit(True)).over(w)).where("_later is null").drop("_later")

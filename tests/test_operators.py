@@ -21,6 +21,7 @@ from engagekit.operators.power_users import firm_size_category, power_ratio_cate
 from engagekit.operators.ranking import exact_quantile, rank_desc
 from engagekit.operators.spines import calendar, month_spine
 from engagekit.operators.staging import stage_events, stage_users
+from engagekit.plans.inputs import staged_events
 from engagekit.settings import ReportSettings
 from engagekit.sources.contracts import ContractError, enforce_contract
 from engagekit.sources.raw import RAW_SCHEMAS
@@ -160,6 +161,12 @@ def test_dedupe_matches_brute_force_across_bucket_edges(spark):
     assert exact_only == brute_force_dedupe(rows, 0.0)
 
 
+def test_dedupe_moves_events_twice_at_most(spark, sf001, capsys):
+    # Once to bring the deliveries of a session together, once for the near repeats of a key.
+    dedupe_events(staged_events(spark, sf001, keep_ingested_at=True), 3.0).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_streaks_cut_at_month_end(spark):
     days = [date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2), date(2024, 2, 5)]
     rows = [_event(f"s{i}", datetime.combine(d, datetime.min.time()) + timedelta(hours=9))
