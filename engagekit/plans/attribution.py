@@ -20,7 +20,9 @@ def clean_attributed_events_job(spark: SparkSession, data_dir: str, settings: Re
     """Write one clean event table for all reports (`events`), and what could not be repaired (`unresolved`)."""
     base = output_dir or new_output_dir(spark, "clean_events")
     users, firms = staged_users(spark, data_dir, settings), staged_firms(spark, data_dir, settings)
-    events = materialize(dedupe_events(staged_events(spark, data_dir, settings, keep_ingested_at=True)), "deduplicated")
+    events = dedupe_events(staged_events(spark, data_dir, settings, keep_ingested_at=True))
+    # Only what the clean table needs is written and moved.
+    events = materialize(events.select(*[c for c in events.columns if c in repair.CLEAN_EVENT_COLUMNS]), "deduplicated")
     attributed = materialize(repair.attributed_users(events, users, firms), "attributed_users")
     publish_table(repair.unresolved(events, users, firms, attributed), f"{base}/unresolved")
     return publish_table(repair.attribute_events(events, attributed), f"{base}/events", key=["session_id"]).select(
