@@ -29,10 +29,14 @@ DEDUPE_KEY = ["user_id", "event_id", "event_type", "event_name", "number_of_docu
 
 
 def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
-                  key: list[str] | None = None, bucket_seconds: int = 60) -> DataFrame:
+                  key: list[str] | None = None, bucket_seconds: int = 60,
+                  slot: str | None = None) -> DataFrame:
     """Staged events without repeats; the columns of the input are kept.
 
-    NULL parts of the key are equal to each other.
+    NULL parts of the key are equal to each other.  With `slot`, a column of
+    that name numbers the time buckets, and the events of a user's bucket lie
+    in one partition, so work on users' buckets needn't move them again.  The
+    key must then hold `user_id`.
     """
     key = key or DEDUPE_KEY
     out_cols = [c for c in events.columns if c != "ingested_at"]
@@ -45,11 +49,13 @@ def dedupe_events(events: DataFrame, tolerance_seconds: float = 3.0,
     rows = (events.select(*out_cols, F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
                           .alias("_carry"))
             .withColumn("_bucket", F.floor(ts / F.lit(width_us)) + F.col("_carry")))
+    if slot:
+        rows = rows.repartition("user_id", "_bucket")
     w = Window.partitionBy(*key, "_bucket").orderBy("created_at", F.desc("_carry"), "session_id")
     since = ts - F.lag(ts).over(w)
     return (rows.withColumn("_since", since)
             .filter((F.col("_carry") == 0) & (F.col("_since").isNull() | (F.col("_since") > F.lit(tol_us))))
-            .select(*out_cols))
+            .select(*out_cols, *([F.col("_bucket").alias(slot)] if slot else [])))
 
 
 def first_delivery(events: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Physical plans stay on the fast path: no nested-loop or cartesian joins, no Python UDFs."""
 
 import os
+import re
 
 import pytest
 
+from engagekit.operators import paths, visits
 from engagekit.plans import models, reports
 
 LAZY_REPORTS = {
@@ -42,3 +44,20 @@ def test_event_scans_are_pruned_and_filtered(spark):
     plan = reports.dau_mau_report(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<eventts:timestamp_ntz,userid:string>" in plan
     assert "PushedFilters: [IsNotNull(eventts), LessThan(eventts," in plan
+
+
+@pytest.mark.parametrize("name", ["visits"])
+def test_users_events_are_moved_once_after_removing_repeats(spark, name):
+    """Events move by session id, then by user and time; only figures of whole slots move by user alone."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    seconds = {"visits": 1800, "steps": 60}[name]
+    events = reports.deduplicated_events(spark, data_dir, bucket_seconds=seconds, slot="slot")
+    as_of = reports.S.as_of
+    placed = {"visits": lambda: visits.user_visits(events, as_of, 30, "slot"),
+              "steps": lambda: paths.feature_steps(events, as_of, "slot")}[name]()
+    plain = {"visits": lambda: visits.user_visits(events.drop("slot"), as_of, 30),
+             "steps": lambda: paths.feature_steps(events.drop("slot"), as_of)}[name]()
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+    assert len(keys) == 3, keys
+    assert placed.exceptAll(plain).isEmpty() and plain.exceptAll(placed).isEmpty()
