@@ -13,27 +13,30 @@ from engagekit.operators.ranking import exact_median_by_ranges
 SECOND = 1_000_000
 
 
-def feature_steps(events: DataFrame, as_of: date) -> DataFrame:
+def feature_steps(events: DataFrame, as_of: date, minute: str | None = None) -> DataFrame:
     """Each event of a user's day with the one after it: user_id, from_event_id, to_event_id, wait (microseconds).
 
     Events are ordered by time, then session id.  Within a minute a window
     finds the next event; between minutes, a second one over the minutes'
     first and last events does, so a heavy account's day isn't sorted in one task.
+    `minute` names a column that already numbers the minutes.
     """
     at = epoch_micros("created_at")
     rows = (events.where(F.col("user_id").isNotNull() & (F.col("activity_date") <= F.lit(as_of)))
-            .select("user_id", "activity_date", F.floor(at / F.lit(60 * SECOND)).alias("minute"),
+            .select("user_id", "activity_date", (F.col(minute) if minute else F.floor(at / F.lit(60 * SECOND))).alias("minute"),
                     F.struct(at.alias("at"), "session_id", "event_id").alias("here")))
     in_minute = Window.partitionBy("user_id", "activity_date", "minute").orderBy("here")
     placed = rows.select("*", F.lead("here").over(in_minute).alias("next"), F.lag("here").over(in_minute).alias("prior"))
     # A minute's edge events carry on to the next minute; the others already know their successor.
     edges = (placed.where("next is null or prior is null").groupBy("user_id", "activity_date", "minute")
-             .agg(F.min("here").alias("first"), F.max("here").alias("here")))
+             .agg(F.min("here").alias("first"), F.max("here").alias("here"))
+             # Session ids only order events of the same moment, which is over within a minute.
+             .withColumns({c: F.struct(F.col(f"{c}.at"), F.col(f"{c}.event_id")) for c in ("first", "here")}))
     by_minute = Window.partitionBy("user_id", "activity_date").orderBy("minute")
     between = edges.select("user_id", "here", F.lead("first").over(by_minute).alias("next"))
-    return (placed.select("user_id", "here", "next").union(between).where("next is not null")
-            .select("user_id", F.col("here.event_id").alias("from_event_id"),
-                    F.col("next.event_id").alias("to_event_id"), (F.col("next.at") - F.col("here.at")).alias("wait")))
+    step = ["user_id", F.col("here.event_id").alias("from_event_id"), F.col("next.event_id").alias("to_event_id"),
+            (F.col("next.at") - F.col("here.at")).alias("wait")]
+    return placed.where("next is not null").select(*step).union(between.where("next is not null").select(*step))
 
 
 def feature_paths(steps: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_event_scans_are_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(eventts), LessThan(eventts," in plan
 
 
-@pytest.mark.parametrize("name", ["visits"])
+@pytest.mark.parametrize("name", ["visits", "steps"])
 def test_users_events_are_moved_once_after_removing_repeats(spark, name):
     """Events move by session id, then by user and time; only figures of whole slots move by user alone."""
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
