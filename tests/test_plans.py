@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from engagekit.operators import paths, visits
+from engagekit.operators import paths, validation, visits
 from engagekit.plans import models, reports
+from engagekit.plans.inputs import staged_events, staged_users
 
 LAZY_REPORTS = {
     "power_user_insights": models.power_user_insights_report,
@@ -61,3 +62,11 @@ def test_users_events_are_moved_once_after_removing_repeats(spark, name):
     keys = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
     assert len(keys) == 3, keys
     assert placed.exceptAll(plain).isEmpty() and plain.exceptAll(placed).isEmpty()
+
+
+def test_salted_copies_of_the_user_directory_are_not_broadcast(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    events = staged_events(spark, data_dir, keep_ingested_at=True)
+    classified = validation.classify_events(events, staged_users(spark, data_dir), reports.S.as_of)
+    plan = classified._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
