@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators.joins import salted_left_join
+from engagekit.settings import materialize
 from engagekit.sources.contracts import ACCEPTED_VALUES
 
 EVENT_TYPES = ACCEPTED_VALUES[("events", "event_type")]
+# Up to this many user ids are held by every task (about 10 MB).
+FEW_USERS = 100_000
 QUARANTINE_COLUMNS = ["session_id", "reason", "created_at", "ingestedat"]
 
 
@@ -32,15 +35,19 @@ def quarantine_reason(known_user: Column, repeat: Column, as_of: date) -> Column
 def known_user_flag(events: DataFrame, users: DataFrame) -> DataFrame:
     """Add `_known_user`: whether the (non-NULL) user id exists in the directory.
 
-    The directory side carries one flag per user id, and the join is
-    salted on the session id, so a user id that delivers a large share of
-    all events is spread over many tasks.
+    The user ids of the events are looked up first, so that the events only
+    have to be compared with the ids that the directory lacks.  As long as
+    these are few, every task holds them and no event moves.  Otherwise the
+    join is salted on the session id, so a user id that delivers a large share
+    of all events is spread over many tasks.
     """
-    ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
-    return (salted_left_join(events, ids, "user_id", "session_id")
-            .withColumn("_known_user", F.coalesce(F.col("_known"), F.lit(False)))
-            .drop("_known"))
+    known = users.select("user_id")
+    unknown = materialize(events.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+                          .join(known, "user_id", "left_anti"), "unknown_users").withColumn("_unknown", F.lit(True))
+    flagged = (events.join(F.broadcast(unknown), "user_id", "left") if unknown.count() <= FEW_USERS
+               else salted_left_join(events, unknown, "user_id", "session_id"))
+    return (flagged.withColumn("_known_user", F.col("user_id").isNotNull() & F.col("_unknown").isNull())
+            .drop("_unknown"))
 
 
 def classify_events(events: DataFrame, users: DataFrame, as_of: date) -> DataFrame:

@@ -84,7 +84,7 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         else:
             _rename(spark, beside, path)
     finally:
-        _remove_own(spark, beside)
+        remove_own(spark, beside)
     return spark.read.parquet(path)
 
 
@@ -105,7 +105,7 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move the written table to {target}")
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made, if it is still there."""
     files, where = _file_system(spark, path)
     files.delete(where, True)

@@ -31,7 +31,7 @@ S = DEFAULT_SETTINGS
 EVENT_DDL = CONTRACTS["events"]
 EVENT_COLUMNS = [c.split()[0] for c in EVENT_DDL.split(", ")]
 RAW_COLUMNS = [f.name for f in RAW_SCHEMAS["telemetry_events"].fields]
-SESSION_DDL = "session_id string, ingested_at timestamp_ntz"
+SESSION_DDL = "session_id string"
 CLOSE_AFTER_DAYS = 2
 
 
@@ -52,19 +52,17 @@ def _new_keys(spark: SparkSession, keys: DataFrame, sink: str, ddl: str, batch_i
     return keys.join(prev, keys.columns, "left_anti")
 
 
-def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str,
-                      batch_id: int) -> DataFrame:
-    """Flag `_repeat`: not the earliest delivery of its session id in this or an earlier batch.
+def _first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Flag `_repeat`: not the earliest delivery of its session id in this batch, or seen in `earlier`.
 
     A session counts as seen however long ago it was delivered.
     """
     w = Window.partitionBy("session_id").orderBy("ingested_at")
-    first_here = batch.withColumn("_rn", F.row_number().over(w))
-    prev = earlier_batches(spark, sessions_sink, SESSION_DDL, batch_id)
-    seen = prev.select("session_id").distinct().withColumn("_seen", F.lit(True))
+    first_here = batch.withColumn("_again", F.lag(F.lit(True), 1, False).over(w))
+    seen = earlier.select("session_id").distinct().withColumn("_seen", F.lit(True))
     return (first_here.join(seen, "session_id", "left")
-            .withColumn("_repeat", (F.col("_rn") > 1) | F.coalesce(F.col("_seen"), F.lit(False)))
-            .drop("_rn", "_seen"))
+            .withColumn("_repeat", F.col("_again") | F.coalesce(F.col("_seen"), F.lit(False)))
+            .drop("_again", "_seen"))
 
 
 # --- staging with quarantine --------------------------------------------------------
@@ -72,18 +70,19 @@ def _first_deliveries(spark: SparkSession, batch: DataFrame, sessions_sink: str,
 def stage_events_stream(spark: SparkSession, landing_dir: str, users: DataFrame, output_dir: str,
                         settings: ReportSettings = S, max_files_per_trigger: int = 1) -> DataFrame:
     """Stage the stream: clean rows to `events`, invalid rows to `quarantine` with a reason."""
-    clean_sink, q_sink, s_sink, cp = _paths(output_dir, "events", "quarantine", "sessions", "_checkpoint")
+    clean_sink, q_sink, cp = _paths(output_dir, "events", "quarantine", "_checkpoint")
     user_ids = users.select("user_id")
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        staged = kept(stage_events(batch, settings.run_ts, keep_ingested_at=True))
-        flagged = _first_deliveries(spark, validation.known_user_flag(staged, user_ids),
-                                    s_sink, batch_id)
+        staged = stage_events(batch, settings.run_ts, keep_ingested_at=True)
+        # Every earlier row is in one of the two sinks, so together they hold all session ids seen.
+        earlier = [earlier_batches(spark, sink, SESSION_DDL, batch_id) for sink in (clean_sink, q_sink)]
+        flagged = _first_deliveries(validation.known_user_flag(staged, user_ids), earlier[0].unionByName(earlier[1]))
         classified = kept(flagged.withColumn(
-            "reason", validation.quarantine_reason(F.col("_known_user"), F.col("_repeat"), settings.as_of)))
+            "reason", validation.quarantine_reason(F.col("_known_user"), F.col("_repeat"), settings.as_of))
+            .drop("_known_user", "_repeat"))
         write_batch(validation.clean(classified, EVENT_COLUMNS), clean_sink, batch_id)
         write_batch(validation.quarantined(classified), q_sink, batch_id)
-        write_batch(classified.select("session_id", "ingested_at"), s_sink, batch_id)
 
     run_available(read_event_stream(spark, landing_dir, max_files_per_trigger), cp, process)
     return read_sink(spark, clean_sink, EVENT_DDL).select(*EVENT_COLUMNS)
@@ -100,7 +99,7 @@ def session_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str
     def process(batch: DataFrame, batch_id: int, kept) -> None:
         b = kept(batch.withColumn("session_id", F.col("sessionid"))
                  .withColumn("ingested_at", F.col("ingestedat")))
-        firsts = _first_deliveries(spark, b, s_sink, batch_id).filter(~F.col("_repeat"))
+        firsts = _first_deliveries(b, earlier_batches(spark, s_sink, SESSION_DDL, batch_id)).filter(~F.col("_repeat"))
         write_batch(firsts.select(*RAW_COLUMNS), sink, batch_id)
         write_batch(b.select("session_id", "ingested_at"), s_sink, batch_id)
 

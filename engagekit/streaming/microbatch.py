@@ -22,11 +22,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from engagekit.plans.schema_checks import SchemaDriftError, compare_files
+from engagekit.settings import new_output_dir
 from engagekit.sources.raw import RAW_SCHEMAS
-from engagekit.sources.tables import table_exists
+from engagekit.sources.tables import remove_own, table_exists
 
 BATCH_COLUMN = "batch_id"
 FILE_COLUMN = "_landing_file"
@@ -76,36 +76,38 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(full).parquet(sink)
 
 
-class BatchCache:
-    """Intermediates of one micro-batch, persisted while the batch runs and released after.
+class BatchFiles:
+    """Intermediates of one micro-batch, written while the batch runs and removed after.
 
-    A batch can always be recomputed from its landing files, so a lost
-    cached block costs a recomputation, never a wrong result.
+    A written table has as many parts as its size needs.  A cached one keeps
+    every shuffle partition, so each later step of a small batch would run
+    hundreds of almost empty tasks and write as many files.
     """
 
     def __init__(self) -> None:
-        self._frames: list[DataFrame] = []
+        self._written: list[tuple[SparkSession, str]] = []
 
     def __call__(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._frames.append(df)
-        return df
+        spark, path = df.sparkSession, new_output_dir(df.sparkSession, "batch")
+        self._written.append((spark, path))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:
-        for df in self._frames:
-            df.unpersist()
-        self._frames.clear()
+        for spark, path in self._written:
+            remove_own(spark, path)
+        self._written.clear()
 
 
 def run_available(stream: DataFrame, checkpoint_dir: str,
-                  process: Callable[[DataFrame, int, BatchCache], None]) -> None:
+                  process: Callable[[DataFrame, int, BatchFiles], None]) -> None:
     """Process everything currently in the landing folder, batch by batch, then stop.
 
-    `process(batch, batch_id, keep)` may persist intermediates with `keep`;
-    they are released when the batch ends.
+    `process(batch, batch_id, keep)` may write intermediates with `keep`;
+    they are removed when the batch ends.
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        keep = BatchCache()
+        keep = BatchFiles()
         try:
             check_batch_schema(batch)
             process(batch.drop(FILE_COLUMN), batch_id, keep)
