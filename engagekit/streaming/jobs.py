@@ -97,11 +97,11 @@ def session_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str
     raw_ddl = RAW_SCHEMAS["telemetry_events"]
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        b = kept(batch.withColumn("session_id", F.col("sessionid"))
-                 .withColumn("ingested_at", F.col("ingestedat")))
+        b = batch.withColumn("session_id", F.col("sessionid")).withColumn("ingested_at", F.col("ingestedat"))
         firsts = _first_deliveries(b, earlier_batches(spark, s_sink, SESSION_DDL, batch_id)).filter(~F.col("_repeat"))
         write_batch(firsts.select(*RAW_COLUMNS), sink, batch_id)
-        write_batch(b.select("session_id", "ingested_at"), s_sink, batch_id)
+        emitted = read_sink(spark, sink, raw_ddl).filter(F.col(BATCH_COLUMN) == batch_id)
+        write_batch(emitted.select(F.col("sessionid").alias("session_id")), s_sink, batch_id)
 
     run_available(read_event_stream(spark, landing_dir, max_files_per_trigger), cp, process)
     return read_sink(spark, sink, raw_ddl).select(*RAW_COLUMNS)
