@@ -14,7 +14,9 @@ have passed that time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import epoch_micros, hour_start, month_label, ntz, whole_number
@@ -39,16 +41,16 @@ def _paths(output_dir: str, *names: str) -> list[str]:
     return [f"{output_dir.rstrip('/')}/{n}" for n in names]
 
 
-def _new_keys(spark: SparkSession, keys: DataFrame, sink: str, ddl: str, batch_id: int,
-              scope: list[str]) -> DataFrame:
+def _new_keys(spark: SparkSession, keys: DataFrame, sink: str, ddl: str, batch_id: int, period: str) -> DataFrame:
     """Distinct keys of this batch that no earlier batch wrote to `sink`.
 
-    Earlier keys are read only for the scopes (days, hours) this batch
-    touches, so the state read per batch stays bounded by those scopes.
+    Earlier keys are moved only for the periods (days, hours) this batch
+    touches, so the state stays bounded by those.  The periods themselves are
+    few enough for every task to hold them.
     """
     keys = keys.distinct()
     prev = (earlier_batches(spark, sink, ddl, batch_id).drop(BATCH_COLUMN)
-            .join(keys.select(*scope).distinct(), scope, "left_semi"))
+            .join(F.broadcast(keys.select(period).distinct()), period, "left_semi"))
     return keys.join(prev, keys.columns, "left_anti")
 
 
@@ -109,10 +111,13 @@ def session_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str
 
 # --- daily counts with the closing rule -----------------------------------------------------
 
-def _with_closing(batch: DataFrame) -> DataFrame:
-    d = F.to_date("eventts")
-    closes = F.date_add(d, CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-    return batch.withColumn("activity_date", d).withColumn("_counted", F.col("ingestedat") < closes)
+def _user_days(batch: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`, event day and user: rows that count, rows that came too late, and the last delivery."""
+    day = F.to_date("eventts")
+    counted = F.col("ingestedat") < F.date_add(day, CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
+    return (batch.groupBy(*keys, day.alias("activity_date"), "userid")
+            .agg(F.count_if(counted).alias("event_rows"), F.count_if(~counted).alias("dropped_late"),
+                 F.max("ingestedat").alias("ingestedat")))
 
 
 def _close_days(spark: SparkSession, batch: DataFrame, progress_sink: str, batch_id: int) -> tuple:
@@ -121,10 +126,17 @@ def _close_days(spark: SparkSession, batch: DataFrame, progress_sink: str, batch
     before = prev.agg(F.max("high_water")).first()[0]
     here = batch.agg(F.max("ingestedat")).first()[0]
     after = max([t for t in (before, here) if t is not None], default=None)
-    write_batch(spark.createDataFrame([(after,)], "high_water timestamp_ntz"), progress_sink, batch_id)
+    write_batch(spark.createDataFrame([(after,)], "high_water timestamp_ntz").coalesce(1), progress_sink, batch_id)
     return before, after
 
 
+def _newly_closed(before: datetime | None, after: datetime) -> Column:
+    """Whether a day closed between the two marks, as a range of days that file scans can skip by."""
+    open_days = timedelta(days=CLOSE_AFTER_DAYS + 1)
+    newly = F.col("activity_date") <= F.lit(after.date() - open_days)
+    return newly if before is None else newly & (F.col("activity_date") > F.lit(before.date() - open_days))
+
+
 def daily_event_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Rows and distinct users per event kind and day, with late rows counted apart."""
@@ -134,15 +146,13 @@ def daily_event_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
     pair_ddl = "event_id string, activity_date date, userid string"
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        b = kept(_with_closing(batch))
-        partial = (b.groupBy(F.col("eventid").alias("event_id"), "activity_date")
-                   .agg(F.count_if("_counted").alias("event_rows"),
-                        F.count_if(~F.col("_counted")).alias("dropped_late")))
+        b = kept(_user_days(batch.withColumnRenamed("eventid", "event_id"), "event_id"))
+        partial = b.groupBy("event_id", "activity_date").agg(
+            F.sum("event_rows").alias("event_rows"), F.sum("dropped_late").alias("dropped_late"))
         write_batch(partial, part_sink, batch_id)
-        pairs = (b.filter(F.col("_counted") & F.col("userid").isNotNull())
-                 .select(F.col("eventid").alias("event_id"), "activity_date", "userid"))
-        write_batch(_new_keys(spark, pairs, pair_sink, pair_ddl, batch_id, ["event_id", "activity_date"]),
-                    pair_sink, batch_id)
+        pairs = (b.filter((F.col("event_rows") > 0) & F.col("userid").isNotNull())
+                 .select("event_id", "activity_date", "userid"))
+        write_batch(_new_keys(spark, pairs, pair_sink, pair_ddl, batch_id, "activity_date"), pair_sink, batch_id)
         before, after = _close_days(spark, b, prog_sink, batch_id)
         if after is not None:
             _emit_closed_days(spark, part_sink, pair_sink, closed_sink, batch_id, before, after)
@@ -164,10 +174,7 @@ def _daily_counts(partials: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _emit_closed_days(spark, part_sink, pair_sink, closed_sink, batch_id, before, after) -> None:
     """Write the final rows of days that closed between the two high-water marks."""
-    close_of = F.date_add("activity_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-    newly = close_of <= ntz(after)
-    if before is not None:
-        newly = newly & (close_of > ntz(before))
+    newly = _newly_closed(before, after)
     parts = spark.read.parquet(part_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
     pairs = spark.read.parquet(pair_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
     write_batch(_daily_counts(parts.drop(BATCH_COLUMN), pairs.drop(BATCH_COLUMN)), closed_sink, batch_id)
@@ -185,16 +192,13 @@ def daily_active_users_stream(spark: SparkSession, landing_dir: str, output_dir:
     pair_ddl = "activity_date date, userid string"
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        b = kept(_with_closing(batch))
-        counted = b.filter(F.col("_counted") & F.col("userid").isNotNull())
+        b = kept(_user_days(batch))
+        counted = b.filter((F.col("event_rows") > 0) & F.col("userid").isNotNull())
         write_batch(_new_keys(spark, counted.select("activity_date", "userid"), pair_sink, pair_ddl, batch_id,
-                              ["activity_date"]), pair_sink, batch_id)
+                              "activity_date"), pair_sink, batch_id)
         before, after = _close_days(spark, b, prog_sink, batch_id)
         if after is not None:
-            close_of = F.date_add("activity_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-            newly = close_of <= ntz(after)
-            if before is not None:
-                newly = newly & (close_of > ntz(before))
+            newly = _newly_closed(before, after)
             pairs = spark.read.parquet(pair_sink).filter(F.col(BATCH_COLUMN) <= batch_id).filter(newly)
             write_batch(pairs.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("dau")),
                         closed_sink, batch_id)
