@@ -219,13 +219,13 @@ def delivery_monitor_stream(spark: SparkSession, landing_dir: str, output_dir: s
     lag = (epoch_micros("ingestedat") - epoch_micros("eventts")) / F.lit(1e6)
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        b = kept(batch.withColumn("hour_start", hour_start("ingestedat"))
-                 .withColumn("_lag", lag))
+        # Read twice, as each use needs few columns.
+        b = batch.withColumn("hour_start", hour_start("ingestedat")).withColumn("_lag", lag)
         write_batch(b.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("delivered_rows"), F.max("_lag").alias("max_lag_seconds"),
             F.count_if(F.col("_lag") > late_after_hours * 3600).alias("late_rows")), part_sink, batch_id)
         write_batch(_new_keys(spark, b.select("hour_start", "sessionid"), pair_sink, pair_ddl, batch_id,
-                              ["hour_start"]), pair_sink, batch_id)
+                              "hour_start"), pair_sink, batch_id)
 
     run_available(read_event_stream(spark, landing_dir, max_files_per_trigger), cp, process)
     sessions = read_sink(spark, pair_sink, pair_ddl).groupBy("hour_start").agg(
