@@ -255,15 +255,17 @@ def monthly_user_activity_stream(spark: SparkSession, landing_dir: str, output_d
     table, cp = _paths(output_dir, "monthly_user_activity", "_checkpoint")
 
     def process(batch: DataFrame, batch_id: int, kept) -> None:
-        partial = (batch.filter(F.col("userid").isNotNull())
-                   .groupBy(F.col("userid").alias("user_id"), month_label("eventts").alias("activity_month"))
+        # Reduced by event type first: a few rows per user and month are left to collect their types from.
+        by_type = (batch.filter(F.col("userid").isNotNull())
+                   .groupBy(F.col("userid").alias("user_id"), month_label("eventts").alias("activity_month"), "eventtype")
                    .agg(F.count(F.lit(1)).alias("p_rows"), F.max(F.to_date("eventts")).alias("p_last"),
-                        F.collect_set("eventtype").alias("p_types"),
                         F.sum(whole_number("numdocs")).alias("p_docs"),
                         F.count("feedbackscore").alias("p_fb_n"),
                         F.sum(whole_number("feedbackscore")).alias("p_fb_sum")))
-        partial = kept(partial)
-        months = partial.select("activity_month").distinct()
+        partial = kept(by_type.groupBy("user_id", "activity_month").agg(
+            F.max("p_last").alias("p_last"), F.collect_set("eventtype").alias("p_types"),
+            *[F.sum(c).alias(c) for c in ("p_rows", "p_docs", "p_fb_n", "p_fb_sum")]))
+        months = F.broadcast(partial.select("activity_month").distinct())
         finish_merge(spark, table, ["activity_month"])
         current = (spark.read.parquet(table).join(months, "activity_month", "left_semi")
                    if table_exists(spark, table) else None)
