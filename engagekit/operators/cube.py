@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import half_up_ratio, month_label
 from engagekit.settings import materialize
 
-GROUPS = ["event_type", "practice_area", "client_base", "market_segment"]
+FIRM_GROUPS = ["practice_area", "client_base", "market_segment"]
+GROUPS = ["event_type", *FIRM_GROUPS]
 LEVELS = ["period", *GROUPS]
 ALL, UNKNOWN = "all", "unknown"
 
@@ -32,11 +33,20 @@ def _with_subtotals(parts: DataFrame, keys: list[str], totals: list) -> DataFram
     return parts
 
 
+def numbered(usage: DataFrame, column: str) -> DataFrame:
+    """A number for each non-NULL value of `column`, close to those of its own firm group.
+
+    The members of a group then share few bitmaps, however many members there are in all.
+    """
+    ordered = (usage.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(F.struct(*FIRM_GROUPS)).alias("home"))
+               .orderBy("home", column))
+    return ordered.select(column, (F.monotonically_increasing_id() + 1).alias("number"))
+
+
 def distinct_by_level(usage: DataFrame, column: str, name: str) -> DataFrame:
     """The number of different non-NULL values of `column` at each level."""
     # Written, so that the numbers stay the same if a task runs again.
-    numbers = materialize(usage.where(F.col(column).isNotNull()).select(column).distinct()
-                          .select(column, (F.monotonically_increasing_id() + 1).alias("number")), "cube-numbers")
+    numbers = materialize(numbered(usage, column), "cube-numbers")
     parts = (usage.select(*LEVELS, column).distinct().join(numbers, column)
              .groupBy(*LEVELS, F.bitmap_bucket_number("number").alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("members")))

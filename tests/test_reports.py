@@ -77,3 +77,18 @@ def test_every_statement_has_a_job():
 def test_report_matches_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(JOBS[name](spark, data_dir), load_sql(name), data_dir)
+
+
+def test_members_of_a_firm_group_share_bitmaps(spark):
+    from pyspark.sql import functions as F
+
+    from engagekit.operators.cube import numbered
+    # Made-up users of four practice areas in turn: about five bitmaps in all.
+    area = F.concat(F.lit("area "), (F.col("id") % 4).cast("string"))
+    usage = spark.range(150_000).select(F.md5(F.col("id").cast("string")).alias("user_id"), area.alias("practice_area"),
+                                        F.lit("any").alias("client_base"), F.lit("any").alias("market_segment"))
+    numbers = numbered(usage, "user_id").localCheckpoint()
+    assert numbers.select("number").distinct().count() == 150_000
+    bitmaps = numbers.select("user_id", F.bitmap_bucket_number("number").alias("bucket"))
+    pairs = usage.join(bitmaps, "user_id").select("practice_area", "bucket").distinct().count()
+    assert pairs <= bitmaps.select("bucket").distinct().count() + 3
