@@ -19,7 +19,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -93,14 +93,17 @@ class Spelling:
         self.sizes = np.array([len(part) for part in parts])
         self.offsets = np.cumsum(self.sizes) - self.sizes
 
-    def rows(self, numbers: np.ndarray, first: np.ndarray) -> list[memoryview]:
-        """The texts of each row's numbers, joined by spaces; row i has numbers first[i] to first[i + 1]."""
-        sizes = self.sizes[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(self.offsets[numbers] - ends[:-1], sizes)
-        places += np.arange(ends[-1])
-        written, at = memoryview(self.blob[places]), ends[first].tolist()
-        return [written[low:max(low, high - 1)] for low, high in zip(at[:-1], at[1:])]
+    def rows(self, numbers: np.ndarray, first: np.ndarray) -> Iterator[memoryview]:
+        """The texts of each row's numbers, joined by spaces; row i has numbers first[i] to first[i + 1].
+
+        One row at a time: the places of its bytes take eight times the room of the bytes.
+        """
+        for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
+            sizes = self.sizes[numbers[low:high]]
+            ends = np.cumsum(sizes)
+            places = np.repeat(self.offsets[numbers[low:high]] - ends + sizes, sizes)
+            places += np.arange(len(places))
+            yield memoryview(self.blob[places])[:max(0, len(places) - 1)]
 
 
 class WordBpe:

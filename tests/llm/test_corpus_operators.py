@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.llm import personal_data
-from engagekit.llm.bpe import VOCABULARY, WordBpe, encode_documents
+from engagekit.llm.bpe import VOCABULARY, Spelling, WordBpe, encode_documents
 from engagekit.llm.decontamination import find_benchmark_items
 from engagekit.llm.language import fit_languages, predict_languages
 from engagekit.llm.line_templates import drop_recurring_lines
@@ -157,6 +158,17 @@ def test_compatible_pairs_are_those_that_merging_leaves_alone():
         assert bpe.compatible(one, other) == (bpe.merged(symbols) == [one, other])
 
 
+def test_spelling_takes_memory_for_one_row_at_a_time():
+    spelling, numbers = Spelling(["ab", "", "c"]), np.arange(600_000) % 3
+    first = np.array([0, 0, *range(600, 600_001, 600)])
+    tracemalloc.start()
+    found = {bytes(row) for row in spelling.rows(numbers, first)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {b"", b" ".join([b"ab", b"", b"c"] * 200)}
+    assert peak < 1 << 20
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     draw = random.Random(6)
     passage = " ".join(_words(draw, 55))
