@@ -54,8 +54,8 @@ def _lines(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray]:
     return np.repeat(np.arange(len(texts)), owned), Words(start, end, hashes, first), np.diff(fields[first])
 
 
-def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, template and both hashes of the family of every line; lines may have three templates.
+def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, line number, template and family of every line; lines may have three templates.
 
     Lines of fewer than LEAST_WORDS words have none, and neither have lines
     that are mostly variable fields, such as a row of numbers.
@@ -75,8 +75,13 @@ def _templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         found.append((np.flatnonzero(usable & (count >= LONG_LINE)), mix(branch + half + np.uint64(side + 1))))
     at = np.concatenate([lines for lines, _ in found])
     template = np.concatenate([keys[lines] for lines, keys in found])
-    one, other = _families(owner, mix(leading), count > 0)
-    return owner[at], number[at], template, one[at], other[at]
+    one, other = (_half(found) for found in _families(owner, mix(leading), count > 0))
+    return owner[at], number[at], template, (one << np.uint64(32) | other)[at]
+
+
+def _half(hashes: np.ndarray) -> np.ndarray:
+    """The upper 32 bits; only 0 gives 0."""
+    return np.maximum(hashes >> np.uint64(32), (hashes > 0).astype(np.uint64))
 
 
 def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,25 +102,30 @@ def _families(owner: np.ndarray, leading: np.ndarray, counted: np.ndarray) -> tu
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """Every line's templates: doc_id, copy (a hash of the text), line (from 0), template, one and other (the family)."""
+    """Every line's templates: doc_id, copy (a hash of the text), line (from 0), template and family.
+
+    Every line is moved at least once, so the two hashes of a family share one number, 32 bits each.
+    """
 
     def rows(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        owner, number, template, one, other = _templates(texts)
+        owner, number, template, family = _templates(texts)
         return pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(owner)),
                                 "copy": batch.column("copy").take(pa.array(owner)),
                                 "line": pa.array(number.astype(np.int32)),
                                 "template": pa.array(template.view(np.int64)),
-                                "one": pa.array(one.view(np.int64)), "other": pa.array(other.view(np.int64))})
+                                "family": pa.array(family.view(np.int64))})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64(F.col("text").cast("string")).alias("copy"))
-            .mapInArrow(over_texts(rows), "doc_id long, copy long, line int, template long, one long, other long"))
+            .mapInArrow(over_texts(rows), "doc_id long, copy long, line int, template long, family long"))
 
 
 def _recurring(lines: DataFrame, min_families: int, min_part: float) -> DataFrame:
     """Templates that recur across unrelated texts."""
-    copies = lines.groupBy("template", "one", "other", "copy").agg(F.count_distinct("doc_id").alias("documents"))
-    families = copies.groupBy("template", "one", "other").agg(F.count("*").alias("texts"), F.sum("documents").alias("documents"))
+    copies = lines.groupBy("template", "family", "copy").agg(F.count_distinct("doc_id").alias("documents"))
+    families = (copies.groupBy("template", "family").agg(F.count("*").alias("texts"), F.sum("documents").alias("documents"))
+                .select("template", F.shiftrightunsigned("family", 32).alias("one"),
+                        F.col("family").bitwiseAND(0xFFFFFFFF).alias("other"), "texts", "documents"))
     totals = (families.groupBy("template")
               .agg(F.count("*").alias("families"), F.sum("documents").alias("documents"),
                    F.max(F.struct("documents", "one", "other")).alias("largest"))
@@ -145,10 +155,10 @@ def drop_recurring_lines(docs: DataFrame, min_families: int = 3, min_part: float
     """
     docs = docs.drop("n_dropped")
     lines = materialize(line_templates(docs), "line-templates")
-    # Nearly all templates occur once or twice; only their hashes are moved to find the others.
-    often = materialize(lines.groupBy("template").count().where(F.col("count") >= min_families).select("template"),
-                        "frequent-templates")
-    lines = materialize(lines.join(often, "template", "left_semi"), "frequent-lines")
+    # Nearly all templates occur once or twice; only half of their hashes is moved to leave these out.
+    half = F.shiftrightunsigned("template", 32)
+    often = materialize(lines.groupBy(half.alias("half")).count().where(F.col("count") >= min_families).select("half"), "frequent-templates")
+    lines = materialize(lines.join(often, half == F.col("half"), "left_semi"), "frequent-lines")
     dropped = (lines.select("doc_id", "line", "template").join(_recurring(lines, min_families, min_part), "template")
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     kept = F.expr("array_join(filter(split(d.text, '\\n', -1), (x, i) -> not array_contains(r.dropped, i)), '\\n')")

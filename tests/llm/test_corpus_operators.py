@@ -16,7 +16,7 @@ from engagekit.llm import personal_data
 from engagekit.llm.bpe import VOCABULARY, Spelling, WordBpe, encode_documents
 from engagekit.llm.decontamination import find_benchmark_items
 from engagekit.llm.language import fit_languages, predict_languages
-from engagekit.llm.line_templates import drop_recurring_lines
+from engagekit.llm.line_templates import drop_recurring_lines, line_templates
 from engagekit.llm.masked_model import fit_masked_model, score_documents
 from engagekit.llm.near_duplicates import near_duplicate_groups
 from engagekit.llm.toxicity import fit_examples, score_toxicity
@@ -182,6 +182,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert found[100] == found[104] == (copy, 0) and found[200] == (None, 0) and found[201] == ("", 0)
 
 
+def test_both_hashes_of_a_family_share_one_number(spark):
+    texts = ["one two three\nfour five six\nseven eight nine", "one two three\nfour five six", "one two three"]
+    lines = line_templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert lines.columns == ["doc_id", "copy", "line", "template", "family"]
+    halves = {(r.doc_id, r.line): (r.family >> 32 & 0xFFFFFFFF, r.family & 0xFFFFFFFF) for r in lines.collect()}
+    # The line's own beginning is left out; 0 stands where no other line is left.
+    assert all(halves[0, 0]) and len(set(halves[0, 0])) == 2
+    assert halves[1, 0][0] != 0 == halves[1, 0][1] and halves[2, 0] == (0, 0)
+
+
 @pytest.mark.parametrize("edited", [False, True])
 def test_much_copied_documents_do_not_save_recurring_lines(spark, edited):
     draw = random.Random(14)
